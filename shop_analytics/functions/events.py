@@ -26,7 +26,7 @@ def count_type(word: str, event_type: str | Column = "type_of_event") -> Column:
 
 def normalized_type(event_type: str | Column = "type_of_event") -> Column:
     """Trimmed, lower-cased type when that is one of the four types, else NULL."""
-    cleaned = F.lower(F.trim(_col(event_type)))
+    cleaned = F.lower(F.regexp_replace(_col(event_type), r"^\s+|\s+$", ""))
     return F.when(cleaned.isin(*EVENT_TYPES), cleaned)
 
 
