@@ -28,10 +28,11 @@ from pyspark.sql import functions as F
 LOG_FIELDS = ("user_id", "type_of_event", "event_timestamp", "product_id", "product_revenue")
 LOG_HEADER = ",".join(LOG_FIELDS)
 
-# One field: a properly quoted field ending at a comma or the line end,
-# otherwise everything up to the next comma. Each match starts at the line
-# start or at a separating comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# One field after its separating comma: a properly quoted field ending at a
+# comma or the line end, otherwise everything up to the next comma. The line
+# is split with a comma put in front, so every match consumes its comma and
+# an empty first field is not skipped.
+FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
 QUOTED_PATTERN = r'^"(?:[^"]|"")*"$'
 TIMESTAMP_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 AMOUNT_PATTERN = r"^-?\d+(\.\d{1,2})?$"
@@ -53,7 +54,7 @@ def is_blank(line: str | Column) -> Column:
 
 def split_fields(line: str | Column) -> Column:
     """Raw fields of a stripped line, quotes still in place, as array<string>."""
-    return F.regexp_extract_all(_col(line), F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(FIELD_PATTERN), 1)
 
 
 def unquote(field: str | Column) -> Column:

@@ -29,7 +29,7 @@ def read_events(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     ``source_file`` is the log's name: the file itself, or the ``log_...``
     folder that holds the part files of one written log.
     """
-    raw = spark.read.text(paths)
+    raw = spark.read.option("recursiveFileLookup", True).text(paths)
     line = lf.strip_line("value")
     is_header = F.regexp_replace(line, "^" + BYTE_ORDER_MARK, "") == F.lit(lf.LOG_HEADER)
     body = raw.where(~is_header & ~lf.is_blank("value"))

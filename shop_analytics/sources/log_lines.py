@@ -126,7 +126,7 @@ def read_log_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     Each file is read whole and split into numbered lines, so line numbers
     are exact; daily logs are split into files of bounded size.
     """
-    raw = spark.read.option("wholetext", True).text(paths)
+    raw = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(paths)
     body = F.regexp_replace(F.col("value"), r"\n$", "")
     return raw.select(
         F.col("_metadata.file_name").alias("file_name"),

@@ -8,7 +8,7 @@ independently, in DuckDB's SQL.
 _FIELDS = r"""
 data AS (
   SELECT file_name, line_no, line,
-         regexp_extract_all(regexp_replace(line, '\r$', ''), '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS raw
+         regexp_extract_all(',' || regexp_replace(line, '\r$', ''), ',("(?:[^"]|"")*"|[^,]*)', 1) AS raw
   FROM log_lines
   WHERE line_no <> 1 AND NOT regexp_full_match(regexp_replace(line, '\r$', ''), '\s*')
 ),
