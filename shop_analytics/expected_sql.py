@@ -27,6 +27,12 @@ def expected_sql() -> dict[str, str]:
         "report_backfill": r.REPORT_BACKFILL,
         "report_history_query": r.REPORT_HISTORY_QUERY,
         "report_partition_replace": r.REPORT_PARTITION_REPLACE,
+        "product_totals": r.PRODUCT_TOTALS,
+        "interval_totals": r.INTERVAL_TOTALS,
+        "product_pivot": r.PRODUCT_PIVOT,
+        "interval_pivot": r.INTERVAL_PIVOT,
+        "interval_projection": r.INTERVAL_PROJECTION,
+        "priced_events": r.PRICED_EVENTS,
         "daily_net_revenue": a.DAILY_NET_REVENUE,
         "product_return_rate": a.PRODUCT_RETURN_RATE,
         "product_conversion_funnel": a.PRODUCT_CONVERSION_FUNNEL,

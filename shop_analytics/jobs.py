@@ -14,9 +14,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shop_analytics.operators.dated import with_event_date
+from shop_analytics.operators import aggregates
+from shop_analytics.operators.dated import interval_events, with_event_date
 from shop_analytics.operators.dedup import drop_exact_copies
-from shop_analytics.operators.lookup import bounded_broadcast
+from shop_analytics.operators.lookup import bounded_broadcast, with_price
 from shop_analytics.operators.sorts import order_by_key, order_by_revenue
 from shop_analytics.plans import analytics, audits, publish, reports
 from shop_analytics.sources import ingest, log_lines, warehouse
@@ -94,6 +95,39 @@ def product_count_with_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_by_key(report.join(info, on="product_id", how="left"), "product_id", "event_date")
 
 
+# --- report parts -------------------------------------------------------------
+
+
+def product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, net revenue and observed price per product and date."""
+    return aggregates.product_totals(read_shop_log(spark, data_dir))
+
+
+def interval_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and net revenue per six-hour interval and date."""
+    return aggregates.interval_totals(read_shop_log(spark, data_dir))
+
+
+def product_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of each event type per product over the whole log."""
+    return aggregates.type_counts(read_shop_log(spark, data_dir), "product_id")
+
+
+def interval_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of each event type per six-hour interval over the whole log."""
+    return aggregates.type_counts(read_shop_log(spark, data_dir), "time_interval")
+
+
+def interval_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log narrowed to interval, date, type and revenue."""
+    return interval_events(read_shop_log(spark, data_dir))
+
+
+def priced_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event with its catalog price and the revenue that price books."""
+    return with_price(read_shop_log(spark, data_dir), read_catalog(spark, data_dir))
+
+
 # --- analyses ---------------------------------------------------------------
 
 

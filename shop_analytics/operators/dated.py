@@ -20,3 +20,10 @@ def with_event_hour(events: DataFrame) -> DataFrame:
 def with_time_interval(events: DataFrame) -> DataFrame:
     """Adds ``time_interval``, the six-hour label of ``event_timestamp``."""
     return events.withColumn("time_interval", time_interval("event_timestamp"))
+
+
+def interval_events(events: DataFrame) -> DataFrame:
+    """The log narrowed to interval, date, type and revenue."""
+    return with_time_interval(with_event_date(events)).select(
+        "time_interval", "event_date", "type_of_event", "product_revenue"
+    )

@@ -36,3 +36,13 @@ def attach_catalog(
     """
     side = catalog.select("product_id", *columns)
     return events.join(bounded_broadcast(side, row_limit), on="product_id", how="left")
+
+
+def with_price(events: DataFrame, catalog: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Events with ``list_price`` and the revenue that price books for the event type."""
+    from shop_analytics.functions import signed_revenue
+
+    priced = attach_catalog(events, catalog, ("list_price",), row_limit)
+    return priced.select(
+        *events.columns, "list_price", signed_revenue("type_of_event", "list_price").alias("priced_revenue")
+    )

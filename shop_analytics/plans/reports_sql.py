@@ -131,3 +131,31 @@ SELECT window_start, window_start + INTERVAL 6 HOUR AS window_end, {TYPE_COUNTS}
 FROM w
 GROUP BY window_start
 """
+
+PRODUCT_TOTALS = f"""
+SELECT product_id, {UTC_DATE} AS event_date, count(*) AS product_event_count,
+       {money("sum(product_revenue)")} AS total_product_revenue, max(product_revenue) AS product_price
+FROM shop_log GROUP BY 1, 2
+"""
+
+INTERVAL_TOTALS = f"""
+SELECT {TIME_INTERVAL} AS time_interval, {UTC_DATE} AS event_date, count(*) AS total_event_count,
+       {money("sum(product_revenue)")} AS revenue_by_time_interval
+FROM shop_log GROUP BY 1, 2
+"""
+
+PRODUCT_PIVOT = f"SELECT product_id, {TYPE_COUNTS} FROM shop_log GROUP BY 1"
+
+INTERVAL_PIVOT = f"SELECT {TIME_INTERVAL} AS time_interval, {TYPE_COUNTS} FROM shop_log GROUP BY 1"
+
+INTERVAL_PROJECTION = f"""
+SELECT {TIME_INTERVAL} AS time_interval, {UTC_DATE} AS event_date, type_of_event, product_revenue FROM shop_log
+"""
+
+PRICED_EVENTS = """
+SELECT l.user_id, l.type_of_event, l.event_timestamp, l.product_id, l.product_revenue, l.source_file, c.list_price,
+       CAST(CASE WHEN l.type_of_event = 'return' THEN -c.list_price
+                 WHEN l.type_of_event IN ('view', 'cart') THEN 0
+                 ELSE c.list_price END AS DECIMAL(12,2)) AS priced_revenue
+FROM shop_log l LEFT JOIN product_catalog c ON l.product_id = c.product_id
+"""
