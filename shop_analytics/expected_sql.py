@@ -45,6 +45,7 @@ def expected_sql() -> dict[str, str]:
         "product_revenue_running_total": a.PRODUCT_REVENUE_RUNNING_TOTAL,
         "daily_active_users": a.DAILY_ACTIVE_USERS,
         "user_daily_activity": a.USER_DAILY_ACTIVITY,
+        "user_cohort_retention": a.USER_COHORT_RETENTION,
         "product_user_impressions": a.PRODUCT_USER_IMPRESSIONS,
         "interval_event_share": a.INTERVAL_EVENT_SHARE,
         "weekday_interval_profile": a.WEEKDAY_INTERVAL_PROFILE,

@@ -175,6 +175,10 @@ def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.daily_active_users(read_shop_log(spark, data_dir))
 
 
+def user_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.user_cohort_retention(read_shop_log(spark, data_dir))
+
+
 def user_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.user_daily_activity(read_shop_log(spark, data_dir))
 

@@ -383,3 +383,32 @@ def event_volume_forecast(events: DataFrame, horizon_days: int = 7) -> DataFrame
         F.round(revenue_hat, 2).alias("forecast_revenue"),
         "history_days",
     )
+
+
+def user_cohort_retention(events: DataFrame) -> DataFrame:
+    """Users of each first-activity date still active some days later.
+
+    A user's cohort is the first UTC date with any of their events. For each
+    cohort and day offset, ``active_users`` counts the cohort's users with an
+    event on cohort date + offset, and ``retention_rate`` divides that by the
+    cohort's size. Events are first reduced to distinct (user, date) pairs
+    map-side, so a very active account adds one row per day, and the first
+    date is a window minimum over those pairs, not a join.
+    """
+    days = with_event_date(events).where(
+        F.col("user_id").isNotNull() & F.col("event_date").isNotNull()
+    ).select("user_id", "event_date").distinct()
+    first = F.min("event_date").over(Window.partitionBy("user_id"))
+    with_cohort = days.withColumn("cohort_date", first)
+    counts = with_cohort.groupBy(
+        "cohort_date", F.datediff("event_date", "cohort_date").alias("day_offset")
+    ).agg(F.count(F.lit(1)).alias("active_users"))
+    size = F.max(F.when(F.col("day_offset") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_date"))
+    sized = counts.withColumn("cohort_users", size)
+    return sized.select(
+        "cohort_date",
+        "day_offset",
+        "cohort_users",
+        "active_users",
+        (F.col("active_users") / F.col("cohort_users")).cast("double").alias("retention_rate"),
+    )

@@ -144,3 +144,19 @@ SELECT CASE grouping(event_date, type_of_event) WHEN 0 THEN 'type' WHEN 1 THEN '
 FROM (SELECT {UTC_DATE} AS event_date, type_of_event, product_revenue FROM shop_log)
 GROUP BY ROLLUP (event_date, type_of_event)
 """
+
+USER_COHORT_RETENTION = f"""
+WITH d AS (
+  SELECT DISTINCT user_id, {UTC_DATE} AS event_date FROM shop_log
+  WHERE user_id IS NOT NULL AND event_timestamp IS NOT NULL
+),
+c AS (SELECT user_id, min(event_date) AS cohort_date FROM d GROUP BY 1),
+a AS (
+  SELECT c.cohort_date, CAST(d.event_date - c.cohort_date AS INTEGER) AS day_offset, count(*) AS active_users
+  FROM d JOIN c USING (user_id) GROUP BY 1, 2
+),
+s AS (SELECT cohort_date, count(*) AS cohort_users FROM c GROUP BY 1)
+SELECT a.cohort_date, a.day_offset, s.cohort_users, a.active_users,
+       CAST(a.active_users AS DOUBLE) / s.cohort_users AS retention_rate
+FROM a JOIN s USING (cohort_date)
+"""

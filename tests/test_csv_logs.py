@@ -73,3 +73,22 @@ def test_read_day_picks_files_by_name(spark, scratch):
     assert day.count() == 2 and {r.source_file for r in day.collect()} == {"log_2025-05-15.csv"}
     with pytest.raises(FileNotFoundError, match="2025-05-16"):
         read_day(spark, root, "2025-05-16")
+
+
+def test_export_and_read_stay_in_utc_whatever_the_session_zone(spark, scratch):
+    events = events_df(spark, ODD_ROWS, with_source=True)
+    expected = sorted(map(str, (tuple(r) for r in read_events(spark, _export(spark, events, f"{scratch}/utc")).collect())))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        root = _export(spark, events, f"{scratch}/ny")
+        text = [r.line for r in read_log_text(spark, f"{root}/log_2025-05-15.csv").collect()]
+        assert any("2025-05-15 00:00:00" in line for line in text)
+        back = sorted(map(str, (tuple(r) for r in read_events(spark, root).collect())))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert back == expected
+
+
+def _export(spark, events, root):
+    write_daily_logs(events, root)
+    return root
