@@ -66,12 +66,19 @@ def event_count(events: DataFrame, extra_keys: Sequence[str] = (), sort: bool =
     return order_by_revenue(report) if sort else report
 
 
-def discover_types(events: DataFrame) -> list[str | None]:
+# Most distinct event types that become columns, as Spark bounds pivot values.
+MAX_DISCOVERED_TYPES = 10000
+
+
+def discover_types(events: DataFrame, limit: int = MAX_DISCOVERED_TYPES) -> list[str | None]:
     """Distinct event types of the data, sorted, NULL last if present.
 
-    The list is bounded by the event vocabulary, not by the data size.
+    The list is the event vocabulary, not the data; more than ``limit``
+    distinct values would make an unusable schema and is an error.
     """
-    found = [r[0] for r in events.select("type_of_event").distinct().collect()]
+    found = [r[0] for r in events.select("type_of_event").distinct().limit(limit + 1).collect()]
+    if len(found) > limit:
+        raise ValueError(f"more than {limit} distinct event types; pass event_types explicitly")
     named = sorted(t for t in found if t is not None)
     return named + ([None] if None in found else [])
 
@@ -191,3 +198,40 @@ def _batch_scope(
         .select(*key, *count_names, *[F.lit(None).cast(per_day.schema[c].dataType).alias(c) for c in day_columns])
     )
     return matched.unionByName(unmatched)
+
+
+# How partial reports of the same groups combine: grouping columns, columns
+# that add up, and columns that take the largest value.
+REPORT_MERGE = {
+    "event_count": (("event_date", "type_of_event"), ("count_of_event", "event_revenue"), ()),
+    "product_count": (
+        ("product_id", "event_date"),
+        (*EVENT_TYPES, "product_event_count", "total_product_revenue"),
+        ("product_price",),
+    ),
+    "time_events": (
+        ("time_interval", "event_date"),
+        (*EVENT_TYPES, "total_event_count", "revenue_by_time_interval"),
+        (),
+    ),
+}
+REPORT_COLUMNS = {
+    "event_count": EVENT_COUNT_COLUMNS,
+    "product_count": PRODUCT_COUNT_COLUMNS,
+    "time_events": TIME_EVENTS_COLUMNS,
+}
+
+
+def merge_partial_reports(name: str, partials: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
+    """Combines partial reports of disjoint row sets into the report of their union.
+
+    Counts and sums add up and the observed price takes the largest value;
+    all report aggregates combine this way, so merging is exact.
+    """
+    keys, sums, maxes = REPORT_MERGE[name]
+    types = dict(partials.dtypes)
+    merged = partials.groupBy(*extra_keys, *keys).agg(
+        *[F.sum(c).cast(types[c]).alias(c) for c in sums],
+        *[F.max(c).alias(c) for c in maxes],
+    )
+    return merged.select(*extra_keys, *REPORT_COLUMNS[name])

@@ -13,6 +13,7 @@ the batch, so a replayed batch replaces exactly its own output.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,6 +55,13 @@ def lateness_sink(spark: SparkSession, root: str, allowance_seconds: int):
     windows, late, marks = f"{root}/window_counts", f"{root}/late_events", f"{root}/watermarks"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            judge(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def judge(batch: DataFrame, batch_id: int) -> None:
         prev_max = _previous_max(spark, marks, batch_id)
         watermark = None if prev_max is None else prev_max - allowance_seconds
         start = _window_start_seconds()
