@@ -25,7 +25,6 @@ from shop_analytics.sources.csv_log import write_daily_logs
 from shop_analytics.sources.storage import run_dir
 from shop_analytics.sources.synthetic import synth_events
 from shop_analytics.sources.tables import (
-    SHOP_LOG_COLUMNS,
     read_catalog,
     read_log_lines,
     read_shop_log,
@@ -256,7 +255,7 @@ def inactive_catalog_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event date, the three reports' totals; fails if any date disagrees."""
-    checked = publish.report_consistency(read_shop_log(spark, data_dir))
+    checked = publish.report_consistency(read_shop_log(spark, data_dir), spark)
     path = f"{run_dir(spark, 'consistency')}/report_consistency"
     checked.write.mode("overwrite").parquet(path)
     return publish.check_consistency(spark.read.parquet(path))

@@ -11,13 +11,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shop_analytics.plans.audits import file_day
-from shop_analytics.plans.reports import event_count, product_count, time_events
+from shop_analytics.plans.reports import event_count, fine_aggregate, product_count, reports_from_fine, time_events
 from shop_analytics.sources import warehouse as wh
+from shop_analytics.sources.storage import shared_dir
 
 REPORTS = {
     "event_count": event_count,
@@ -26,6 +26,18 @@ REPORTS = {
 }
 
 
+def shared_reports(spark: SparkSession, events: DataFrame, extra_keys: tuple[str, ...] = ()) -> dict[str, DataFrame]:
+    """The three reports from one scan of ``events``.
+
+    The fine aggregate they share is checkpointed to the shared checkpoint
+    folder: it is computed once, survives the loss of executors, and each
+    report rolls up from it.
+    """
+    shared_dir(spark)
+    fine = fine_aggregate(events, extra_keys).checkpoint()
+    return reports_from_fine(fine, extra_keys)
+
+
 def source_day_rows(events: DataFrame, day: dt.date | str) -> DataFrame:
     """Rows delivered by the log file of one day, ``log_YYYY-MM-DD.csv``."""
     d = day if isinstance(day, dt.date) else dt.date.fromisoformat(str(day))
@@ -51,12 +63,9 @@ def refresh_day(
     if day_events.isEmpty():
         raise FileNotFoundError(f"no log rows for day {d.isoformat()}")
     tables = dict(zip(names, wh.ensure_tables(spark, database, root, tables=names)))
-    cached = day_events.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for name in names:
-            wh.replace_partition(spark, REPORTS[name](cached, sort=False), tables[name], d)
-    finally:
-        cached.unpersist()
+    day_reports = shared_reports(spark, day_events)
+    for name in names:
+        wh.replace_partition(spark, day_reports[name], tables[name], d)
     summary = wh.publish_summary(spark, tables)
     return summary.where(F.col("dt") == F.lit(d.isoformat()).cast("date"))
 
@@ -83,9 +92,9 @@ def backfill(
     """
     names = list(reports)
     tables = dict(zip(names, wh.ensure_tables(spark, database, root, tables=names)))
-    by_day = with_source_day(events)
+    by_day = shared_reports(spark, with_source_day(events), extra_keys=("dt",))
     for name in names:
-        wh.replace_partitions(spark, REPORTS[name](by_day, extra_keys=("dt",), sort=False), tables[name])
+        wh.replace_partitions(spark, by_day[name], tables[name])
     return wh.publish_summary(spark, tables)
 
 
@@ -119,27 +128,37 @@ def republish_days(
             wh.replace_partition(spark, day_rows, tables[name], d)
 
 
-def report_consistency(events: DataFrame) -> DataFrame:
-    """Per event date: event and revenue totals of each report, and whether they agree."""
-    by_type = event_count(events, sort=False).groupBy("event_date").agg(
+def report_consistency(events: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Per event date: event and revenue totals of each report, and whether they agree.
+
+    With a session, the three reports come from one scan (``shared_reports``);
+    without, each report is computed directly from ``events``.
+    """
+    if spark is not None:
+        shared = shared_reports(spark, events)
+        ec, pc, te = shared["event_count"], shared["product_count"], shared["time_events"]
+    else:
+        ec, pc, te = event_count(events, sort=False), product_count(events, sort=False), time_events(events, sort=False)
+    by_type = ec.groupBy("event_date").agg(
         F.sum("count_of_event").alias("events_by_type"),
         F.sum("event_revenue").cast("decimal(38,2)").alias("revenue_by_type"),
     )
-    by_product = product_count(events, sort=False).groupBy("event_date").agg(
+    by_product = pc.groupBy("event_date").agg(
         F.sum("product_event_count").alias("events_by_product"),
         F.sum("total_product_revenue").cast("decimal(38,2)").alias("revenue_by_product"),
     )
-    by_interval = time_events(events, sort=False).groupBy("event_date").agg(
+    by_interval = te.groupBy("event_date").agg(
         F.sum("total_event_count").alias("events_by_interval"),
         F.sum("revenue_by_time_interval").cast("decimal(38,2)").alias("revenue_by_interval"),
     )
-    same_date = by_type["event_date"].eqNullSafe(by_product["event_date"])
-    joined = by_type.join(by_product, same_date, "full").select(
-        F.coalesce(by_type["event_date"], by_product["event_date"]).alias("event_date"),
-        "events_by_type", "revenue_by_type", "events_by_product", "revenue_by_product",
+    by_type = by_type.withColumnRenamed("event_date", "date_t")
+    by_product = by_product.withColumnRenamed("event_date", "date_p")
+    by_interval = by_interval.withColumnRenamed("event_date", "date_i")
+    joined = by_type.join(by_product, F.col("date_t").eqNullSafe(F.col("date_p")), "full").join(
+        by_interval, F.coalesce(F.col("date_t"), F.col("date_p")).eqNullSafe(F.col("date_i")), "full"
     )
-    joined = joined.join(by_interval, joined["event_date"].eqNullSafe(by_interval["event_date"]), "full").select(
-        F.coalesce(joined["event_date"], by_interval["event_date"]).alias("event_date"),
+    joined = joined.select(
+        F.coalesce("date_t", "date_p", "date_i").alias("event_date"),
         "events_by_type", "events_by_product", "events_by_interval",
         "revenue_by_type", "revenue_by_product", "revenue_by_interval",
     )

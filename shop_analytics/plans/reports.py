@@ -235,3 +235,48 @@ def merge_partial_reports(name: str, partials: DataFrame, extra_keys: Sequence[s
         *[F.max(c).alias(c) for c in maxes],
     )
     return merged.select(*extra_keys, *REPORT_COLUMNS[name])
+
+
+def fine_aggregate(events: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
+    """Rows, revenue and largest amount per (product, date, interval, type).
+
+    Every report groups by a subset of these keys with counts, sums and a
+    maximum, so all three reports can be rolled up from this one aggregate:
+    one scan and one shuffle of the log instead of three.
+    """
+    dated = with_time_interval(with_event_date(events))
+    return dated.groupBy(*extra_keys, "product_id", "event_date", "time_interval", "type_of_event").agg(
+        _rows().alias("n"),
+        F.sum("product_revenue").alias("revenue"),
+        F.max("product_revenue").alias("max_revenue"),
+    )
+
+
+def reports_from_fine(fine: DataFrame, extra_keys: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """The three day-scope reports rolled up from ``fine_aggregate``."""
+    n = F.col("n")
+
+    def typed(word: str) -> Column:
+        return F.sum(F.when(F.col("type_of_event") == F.lit(word), n).otherwise(F.lit(0))).cast("bigint").alias(word)
+
+    revenue = F.sum("revenue").cast("decimal(22,2)")
+    rows = F.sum(n).cast("bigint")
+    event_count = fine.groupBy(*extra_keys, "event_date", "type_of_event").agg(
+        rows.alias("count_of_event"), revenue.alias("event_revenue")
+    )
+    product = fine.groupBy(*extra_keys, "product_id", "event_date").agg(
+        *[typed(t) for t in EVENT_TYPES],
+        rows.alias("product_event_count"),
+        revenue.alias("total_product_revenue"),
+        F.max("max_revenue").alias("product_price"),
+    )
+    interval = fine.groupBy(*extra_keys, "time_interval", "event_date").agg(
+        *[typed(t) for t in EVENT_TYPES],
+        rows.alias("total_event_count"),
+        revenue.alias("revenue_by_time_interval"),
+    )
+    return {
+        "event_count": event_count.select(*extra_keys, *EVENT_COUNT_COLUMNS),
+        "product_count": product.select(*extra_keys, *PRODUCT_COUNT_COLUMNS),
+        "time_events": interval.select(*extra_keys, *TIME_EVENTS_COLUMNS),
+    }
