@@ -61,7 +61,7 @@ def unquote(field: str | Column) -> Column:
     """A field's value: quotes removed, doubled quotes made single."""
     f = _col(field)
     inner = F.regexp_replace(F.regexp_extract(f, r'^"(.*)"$', 1), '""', '"')
-    return F.when(f.rlike(QUOTED_PATTERN), inner).otherwise(f)
+    return F.when(f.startswith('"') & f.rlike(QUOTED_PATTERN), inner).otherwise(f)
 
 
 def field_value(fields: str | Column, position: int) -> Column:
@@ -71,13 +71,19 @@ def field_value(fields: str | Column, position: int) -> Column:
 
 
 def parse_timestamp(text: str | Column) -> Column:
-    """UTC timestamp of an exact ``YYYY-MM-DD HH:MM:SS`` text, else NULL."""
+    """UTC timestamp of an exact ``YYYY-MM-DD HH:MM:SS`` text, else NULL.
+
+    One pattern check, then fixed-position parts; an impossible date or time
+    (Feb 30, hour 24) gives NULL.
+    """
     t = _col(text)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, TIMESTAMP_PATTERN, i).cast("int")
+    def part(start: int, length: int) -> Column:
+        return F.substring(t, start, length).cast("int")
 
-    made = F.try_make_timestamp(part(1), part(2), part(3), part(4), part(5), part(6), F.lit("UTC"))
+    made = F.try_make_timestamp(
+        part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2), F.lit("UTC")
+    )
     return F.when(t.rlike(TIMESTAMP_PATTERN), made)
 
 
@@ -87,6 +93,49 @@ def parse_amount(text: str | Column) -> Column:
     return F.when(t.rlike(AMOUNT_PATTERN), t.try_cast("decimal(12,2)"))
 
 
+# Names of the text columns holding each field's value before typing.
+TEXT_COLUMNS = tuple(f"{name}_text" for name in LOG_FIELDS)
+
+
+def field_texts(fields: str | Column) -> list[Column]:
+    """Each field's value as text (quotes removed, empty as NULL), plus ``n_fields``."""
+    f = _col(fields)
+    return [F.size(f).alias("n_fields")] + [field_value(f, i).alias(TEXT_COLUMNS[i]) for i in range(len(LOG_FIELDS))]
+
+
+def typed_from_texts() -> list[Column]:
+    """The five typed event columns from the columns of ``field_texts``."""
+    return [
+        F.col(TEXT_COLUMNS[0]).alias("user_id"),
+        F.col(TEXT_COLUMNS[1]).alias("type_of_event"),
+        parse_timestamp(TEXT_COLUMNS[2]).alias("event_timestamp"),
+        F.col(TEXT_COLUMNS[3]).alias("product_id"),
+        parse_amount(TEXT_COLUMNS[4]).alias("product_revenue"),
+    ]
+
+
+def reason_from_typed() -> Column:
+    """``bad_line_reason`` over the columns of ``field_texts`` and ``typed_from_texts``."""
+    return (
+        F.when(F.col("n_fields") != F.lit(len(LOG_FIELDS)), F.lit("field_count"))
+        .when(F.col(TEXT_COLUMNS[2]).isNotNull() & F.col("event_timestamp").isNull(), F.lit("bad_timestamp"))
+        .when(F.col(TEXT_COLUMNS[4]).isNotNull() & F.col("product_revenue").isNull(), F.lit("bad_amount"))
+    )
+
+
+def parse_stages(rows, fields: str, keep: list[str]):
+    """Types the split lines of ``rows`` in stages, each expensive step once.
+
+    Returns ``keep`` columns, the five typed fields, the field texts,
+    ``n_fields`` and ``reason``. Each stage is its own projection: Spark does
+    not merge projections when that would repeat a costly expression, so
+    every field is unquoted once and every timestamp and amount parsed once.
+    """
+    texts = rows.select(*keep, *field_texts(fields))
+    typed = texts.select(*keep, "n_fields", *TEXT_COLUMNS, *typed_from_texts())
+    return typed.withColumn("reason", reason_from_typed())
+
+
 def typed_fields(fields: str | Column) -> list[Column]:
     """The five typed event columns of a split line, named as in the log."""
     f = _col(fields)

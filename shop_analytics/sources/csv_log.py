@@ -34,10 +34,12 @@ def read_events(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     is_header = F.regexp_replace(line, "^" + BYTE_ORDER_MARK, "") == F.lit(lf.LOG_HEADER)
     body = raw.where(~is_header & ~lf.is_blank("value"))
     source = F.regexp_extract(F.col("_metadata.file_path"), r"(log_[^/]+)(?:/[^/]+)?$", 1)
-    return body.select(
-        *lf.typed_fields(lf.split_fields(line)),
+    split = body.select(
+        lf.split_fields(line).alias("fields"),
         F.when(source != "", source).otherwise(F.col("_metadata.file_name")).alias("source_file"),
     )
+    staged = lf.parse_stages(split, "fields", ["source_file"])
+    return staged.select(*lf.LOG_FIELDS, "source_file")
 
 
 def read_day(spark: SparkSession, root: str, day: dt.date | str | None = None) -> DataFrame:

@@ -29,8 +29,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("kind", kind).withColumn("fields", fields)
 
 
-def _typed(classified: DataFrame) -> DataFrame:
-    return classified.select("file_name", "line_no", *lf.typed_fields("fields"))
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """Data lines with their typed fields and ``reason``, NULL for a good line."""
+    classified = classify_lines(lines).where(F.col("kind") == "data")
+    staged = lf.parse_stages(classified, "fields", ["file_name", "line_no", "line"])
+    return staged.select("file_name", "line_no", "line", *lf.LOG_FIELDS, "reason")
 
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
@@ -39,20 +42,7 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     Headers and blank lines are skipped; every other line gives one row,
     repeated lines included.
     """
-    classified = classify_lines(lines).where(F.col("kind") == "data")
-    return _typed(classified)
-
-
-def judge_lines(lines: DataFrame) -> DataFrame:
-    """Data lines with their typed fields and ``reason``, NULL for a good line."""
-    classified = classify_lines(lines).where(F.col("kind") == "data")
-    return classified.select(
-        "file_name",
-        "line_no",
-        "line",
-        *lf.typed_fields("fields"),
-        lf.bad_line_reason("fields").alias("reason"),
-    )
+    return judge_lines(lines).select(*TYPED_COLUMNS)
 
 
 def valid_events(judged: DataFrame) -> DataFrame:
@@ -72,14 +62,15 @@ def file_profile(lines: DataFrame) -> DataFrame:
     pre-aggregates blank lines and copies, then per file.
     """
     classified = classify_lines(lines)
+    staged = lf.parse_stages(classified, "fields", ["file_name", "line", "kind"])
     is_data = F.col("kind") == "data"
-    ts = F.when(is_data, lf.parse_timestamp(lf.field_value("fields", 2)))
-    per_text = classified.groupBy("file_name", "line").agg(
+    ts = F.when(is_data, F.col("event_timestamp"))
+    per_text = staged.groupBy("file_name", "line").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("kind") == "header").alias("h"),
         F.count_if(F.col("kind") == "blank").alias("b"),
         F.count_if(is_data).alias("d"),
-        F.count_if(is_data & lf.bad_line_reason("fields").isNotNull()).alias("bad"),
+        F.count_if(is_data & F.col("reason").isNotNull()).alias("bad"),
         F.min(ts).alias("first_ts"),
         F.max(ts).alias("last_ts"),
     )
