@@ -242,25 +242,35 @@ def event_count_rollup(events: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_active_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per date: exact events and a HyperLogLog++ estimate of distinct users.
+def distinct_estimate(column: str, lg_k: int = 12) -> Column:
+    """Aggregate: HyperLogLog estimate of the distinct non-NULL values of a column.
 
-    Each date's sketch has a fixed size set by ``rsd``, the relative standard
-    error, however many users the date has.
+    A DataSketches HLL sketch with ``2**lg_k`` buckets: its relative standard
+    error is about ``1.04 / sqrt(2**lg_k)`` (1.6% at the default), its memory
+    is bounded by the bucket count whatever the group's size, and small groups
+    stay in a compact list mode that is practically exact.
     """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k))
+
+
+def approx_daily_active_users(events: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Per date: exact events and an estimate of distinct users in fixed memory."""
     return with_event_date(events).groupBy("event_date").agg(
         _rows().alias("events"),
-        F.approx_count_distinct("user_id", rsd).alias("approx_active_users"),
+        distinct_estimate("user_id", lg_k).alias("approx_active_users"),
     )
 
 
-def approx_product_user_impressions(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per product and date: exact view events and estimated distinct viewers."""
+def approx_product_user_impressions(events: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Per product and date: exact view events and estimated distinct viewers.
+
+    The estimate never exceeds the view rows that carry a user.
+    """
     views = with_event_date(events).where(is_type("view"))
     agg = views.groupBy("product_id", "event_date").agg(
         _rows().alias("impressions"),
         F.count("user_id").alias("rows_with_user"),
-        F.approx_count_distinct("user_id", rsd).alias("estimate"),
+        distinct_estimate("user_id", lg_k).alias("estimate"),
     )
     return agg.select(
         "product_id",
