@@ -131,94 +131,117 @@ def priced_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date: events, purchase revenue, return revenue and net revenue."""
     return analytics.daily_net_revenue(read_shop_log(spark, data_dir))
 
 
 def product_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product over all dates: purchases, returns and returns per purchase."""
     return analytics.product_return_rate(read_shop_log(spark, data_dir))
 
 
 def product_conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product and date: views, carts, purchases and their rates to views."""
     return analytics.product_conversion_funnel(read_shop_log(spark, data_dir))
 
 
 def category_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date and catalog category: events and net revenue."""
     return analytics.category_daily_revenue(read_shop_log(spark, data_dir), read_catalog(spark, data_dir))
 
 
 def hourly_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC hour of day over all dates: type counts, events, net revenue."""
     return analytics.hourly_activity_profile(read_shop_log(spark, data_dir))
 
 
 def product_interval_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, date and six-hour interval: events and net revenue."""
     return analytics.product_interval_matrix(read_shop_log(spark, data_dir))
 
 
 def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, the ``k`` products with the highest net revenue."""
     return analytics.top_products_by_revenue(read_shop_log(spark, data_dir), k=10)
 
 
 def weekly_event_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week (Monday start) and event type: events and net revenue."""
     return analytics.weekly_event_rollup(read_shop_log(spark, data_dir))
 
 
 def event_count_day_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date and type: count, the count of the calendar day before, change."""
     return analytics.event_count_day_change(read_shop_log(spark, data_dir))
 
 
 def product_revenue_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product and date: the day's net revenue and the running total so far."""
     return analytics.product_revenue_running_total(read_shop_log(spark, data_dir))
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date: events, distinct users and distinct buying users."""
     return analytics.daily_active_users(read_shop_log(spark, data_dir))
 
 
 def user_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users of each first-activity date still active some days later."""
     return analytics.user_cohort_retention(read_shop_log(spark, data_dir))
 
 
 def user_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and date: type counts and net revenue; NULL users left out."""
     return analytics.user_daily_activity(read_shop_log(spark, data_dir))
 
 
 def product_user_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product and date: view events and distinct viewers."""
     return analytics.product_user_impressions(read_shop_log(spark, data_dir))
 
 
 def interval_event_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date and six-hour interval: events, the day's events and the share."""
     return analytics.interval_event_share(read_shop_log(spark, data_dir))
 
 
 def weekday_interval_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average events per day for each ISO weekday and six-hour interval."""
     return analytics.weekday_interval_profile(read_shop_log(spark, data_dir))
 
 
 def event_count_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and revenue per (date, type), with date subtotals and a grand total."""
     return analytics.event_count_rollup(read_shop_log(spark, data_dir))
 
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date: exact events and an estimate of distinct users in fixed memory."""
     return analytics.approx_daily_active_users(read_shop_log(spark, data_dir))
 
 
 def approx_product_user_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product and date: exact view events and estimated distinct viewers."""
     return analytics.approx_product_user_impressions(read_shop_log(spark, data_dir))
 
 
 def approx_hot_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, the products holding at least ``share`` of the date's events."""
     return analytics.approx_hot_products(read_shop_log(spark, data_dir), share=0.01)
 
 
 def sampled_event_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event_count report estimated from a seeded Bernoulli row sample."""
     return analytics.sampled_event_count(read_shop_log(spark, data_dir), fraction=0.01, seed=7)
 
 
 def approx_purchase_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date: purchases and approximate median, 90th and 99th percentile amounts."""
     return analytics.approx_purchase_value_quantiles(read_shop_log(spark, data_dir))
 
 
 def event_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast daily events and net revenue per event type for the next days."""
     return analytics.event_volume_forecast(read_shop_log(spark, data_dir), horizon_days=7)
 
 
@@ -226,30 +249,37 @@ def event_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source file: rows, undated rows, and rows dated before or after its day."""
     return audits.late_event_audit(read_shop_log(spark, data_dir))
 
 
 def duplicate_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event rows occurring more than once, with their number of copies."""
     return audits.duplicate_event_audit(read_shop_log(spark, data_dir))
 
 
 def unknown_product_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product ids of the log missing from the catalog, with counts and time range."""
     return audits.unknown_product_audit(read_shop_log(spark, data_dir), read_catalog(spark, data_dir))
 
 
 def event_type_vocabulary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct stored event type, its count, and what it stands for."""
     return audits.event_type_vocabulary_audit(read_shop_log(spark, data_dir))
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded purchase and return revenue against catalog prices, per product and date."""
     return audits.revenue_reconciliation(read_shop_log(spark, data_dir), read_catalog(spark, data_dir))
 
 
 def catalog_price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event with the list price of its product, NULL when unknown or unpriced."""
     return audits.catalog_price_lookup(read_shop_log(spark, data_dir), read_catalog(spark, data_dir))
 
 
 def inactive_catalog_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog products with no event at all; ids must match exactly."""
     return audits.inactive_catalog_products(read_shop_log(spark, data_dir), read_catalog(spark, data_dir))
 
 
@@ -284,6 +314,7 @@ def log_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file: line kinds, bad and repeated data lines, span of event times."""
     return log_lines.file_profile(read_log_lines(spark, data_dir))
 
 

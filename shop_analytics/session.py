@@ -20,6 +20,9 @@ RECOMMENDED_CONFIG = {
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # Checkpointed intermediates (such as the aggregate the three reports
+    # share) are removed once no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
