@@ -57,24 +57,30 @@ def read_day(spark: SparkSession, root: str, day: dt.date | str | None = None) -
     return read_events(spark, [m.getPath().toString() for m in matches])
 
 
-def write_daily_logs(events: DataFrame, root: str) -> DataFrame:
+def write_daily_logs(events: DataFrame, root: str, single_file: bool = True) -> DataFrame:
     """Writes one headed CSV log per ``source_file`` under ``root``.
 
-    Rows are range-partitioned by (source file, event time) and sorted in
-    each task, so a large day is written by several tasks, its part files in
-    time order (NULL times first) inside the folder ``root/<source_file>``.
+    With ``single_file`` (the log format: one file per day) rows are
+    hash-partitioned by source file and sorted by event time (NULL times
+    first) inside each task, so every log is written whole by one task and
+    becomes the file ``root/<source_file>``. Without it, rows are
+    range-partitioned by (source file, event time), so a very large day is
+    written by several tasks as time-ordered part files, each with a header,
+    in the folder ``root/<source_file>``.
+
     Timestamps are written in UTC as ``yyyy-MM-dd HH:mm:ss``, amounts with two
     decimals, NULL as an empty field; fields holding a comma or quote are
     quoted with doubled quotes, and white space is kept.
 
     Returns one row per written log: ``file_name`` and ``row_count``.
     """
-    columns = list(lf.LOG_FIELDS)
-    ordered = events.select(*columns, "source_file").repartitionByRange(
-        F.col("source_file"), F.col("event_timestamp").asc_nulls_first()
-    ).sortWithinPartitions(F.col("source_file"), F.col("event_timestamp").asc_nulls_first())
+    columns = [*lf.LOG_FIELDS, "source_file"]
+    by_time = [F.col("source_file"), F.col("event_timestamp").asc_nulls_first()]
+    rows = events.select(*columns)
+    placed = rows.repartition("source_file") if single_file else rows.repartitionByRange(*by_time)
     (
-        ordered.write.mode("overwrite")
+        placed.sortWithinPartitions(*by_time)
+        .write.mode("overwrite")
         .partitionBy("source_file")
         .option("header", True)
         .option("timeZone", "UTC")
@@ -84,15 +90,30 @@ def write_daily_logs(events: DataFrame, root: str) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(root)
     )
-    spark = events.sparkSession
+    _name_logs(events.sparkSession, root, single_file)
+    return events.groupBy(F.col("source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def _name_logs(spark: SparkSession, root: str, single_file: bool) -> None:
+    """Renames the ``source_file=...`` folders just written to the log names.
+
+    In single-file mode the folder's one part file becomes the log file and
+    the emptied folder, made by this write, is removed.
+    """
+    jvm = spark.sparkContext._jvm
     fs, hroot = hadoop_fs(spark, root)
     for status in fs.listStatus(hroot):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("source_file="):
-            target_name = urllib.parse.unquote(name[len("source_file=") :])
-            target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hroot, target_name)
-            if not fs.rename(status.getPath(), target):
-                raise OSError(f"could not rename {status.getPath()} to {target}")
-    return events.groupBy(F.col("source_file").alias("file_name")).agg(
-        F.count(F.lit(1)).alias("row_count")
-    )
+        if not (status.isDirectory() and name.startswith("source_file=")):
+            continue
+        target = jvm.org.apache.hadoop.fs.Path(hroot, urllib.parse.unquote(name[len("source_file=") :]))
+        if single_file:
+            parts = [p.getPath() for p in fs.listStatus(status.getPath()) if p.getPath().getName().startswith("part-")]
+            if len(parts) != 1:
+                raise OSError(f"expected one part file in {status.getPath()}, found {len(parts)}")
+            moved = fs.rename(parts[0], target)
+            fs.delete(status.getPath(), True)
+        else:
+            moved = fs.rename(status.getPath(), target)
+        if not moved:
+            raise OSError(f"could not move {status.getPath()} to {target}")

@@ -92,3 +92,16 @@ def test_export_and_read_stay_in_utc_whatever_the_session_zone(spark, scratch):
 def _export(spark, events, root):
     write_daily_logs(events, root)
     return root
+
+
+def test_one_file_per_source_file_or_parts_for_large_days(spark, scratch):
+    events = events_df(spark, ODD_ROWS, with_source=True)
+    single = f"{scratch}/single"
+    write_daily_logs(events, single)
+    assert all(os.path.isfile(f"{single}/{n}") for n in ("log_2025-05-14.csv", "log_2025-05-15.csv"))
+    parts = f"{scratch}/parts"
+    write_daily_logs(events.repartition(3), parts, single_file=False)
+    assert all(os.path.isdir(f"{parts}/{n}") for n in ("log_2025-05-14.csv", "log_2025-05-15.csv"))
+    assert sorted(map(str, (tuple(r) for r in read_events(spark, single).collect()))) == sorted(
+        map(str, (tuple(r) for r in read_events(spark, parts).collect()))
+    )
