@@ -21,7 +21,7 @@ Rules:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Field names of a log line, in file order, and the header line that names them.
@@ -115,7 +115,14 @@ def typed_from_texts() -> list[Column]:
 
 
 def reason_from_typed() -> Column:
-    """``bad_line_reason`` over the columns of ``field_texts`` and ``typed_from_texts``."""
+    """Why a data line must be quarantined, or NULL for a good line.
+
+    Checked in order over the columns of ``field_texts`` and
+    ``typed_from_texts``: a field count other than five (``field_count``), a
+    non-empty timestamp that does not parse (``bad_timestamp``), a non-empty
+    amount that does not parse (``bad_amount``). Empty fields and unknown
+    event types do not make a line bad.
+    """
     return (
         F.when(F.col("n_fields") != F.lit(len(LOG_FIELDS)), F.lit("field_count"))
         .when(F.col(TEXT_COLUMNS[2]).isNotNull() & F.col("event_timestamp").isNull(), F.lit("bad_timestamp"))
@@ -123,7 +130,7 @@ def reason_from_typed() -> Column:
     )
 
 
-def parse_stages(rows, fields: str, keep: list[str]):
+def parse_stages(rows: DataFrame, fields: str, keep: list[str]) -> DataFrame:
     """Types the split lines of ``rows`` in stages, each expensive step once.
 
     Returns ``keep`` columns, the five typed fields, the field texts,
@@ -134,33 +141,3 @@ def parse_stages(rows, fields: str, keep: list[str]):
     texts = rows.select(*keep, *field_texts(fields))
     typed = texts.select(*keep, "n_fields", *TEXT_COLUMNS, *typed_from_texts())
     return typed.withColumn("reason", reason_from_typed())
-
-
-def typed_fields(fields: str | Column) -> list[Column]:
-    """The five typed event columns of a split line, named as in the log."""
-    f = _col(fields)
-    return [
-        field_value(f, 0).alias("user_id"),
-        field_value(f, 1).alias("type_of_event"),
-        parse_timestamp(field_value(f, 2)).alias("event_timestamp"),
-        field_value(f, 3).alias("product_id"),
-        parse_amount(field_value(f, 4)).alias("product_revenue"),
-    ]
-
-
-def bad_line_reason(fields: str | Column) -> Column:
-    """Why a data line must be quarantined, or NULL for a good line.
-
-    Checked in order: a field count other than five (``field_count``), a
-    non-empty timestamp that does not parse (``bad_timestamp``), a non-empty
-    amount that does not parse (``bad_amount``). Empty fields and unknown
-    event types do not make a line bad.
-    """
-    f = _col(fields)
-    ts_text = field_value(f, 2)
-    amount_text = field_value(f, 4)
-    return (
-        F.when(F.size(f) != F.lit(len(LOG_FIELDS)), F.lit("field_count"))
-        .when(ts_text.isNotNull() & parse_timestamp(ts_text).isNull(), F.lit("bad_timestamp"))
-        .when(amount_text.isNotNull() & parse_amount(amount_text).isNull(), F.lit("bad_amount"))
-    )
