@@ -285,9 +285,10 @@ def inactive_catalog_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event date, the three reports' totals; fails if any date disagrees."""
-    checked = publish.report_consistency(read_shop_log(spark, data_dir), spark)
+    log = read_shop_log(spark, data_dir)
     path = f"{run_dir(spark, 'consistency')}/report_consistency"
-    checked.write.mode("overwrite").parquet(path)
+    with publish.shared_reports(spark, log) as shared:
+        publish.report_consistency(log, shared).write.mode("overwrite").parquet(path)
     return publish.check_consistency(spark.read.parquet(path))
 
 

@@ -9,7 +9,8 @@ are reported in the partition of the file that brought them.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from shop_analytics.plans.audits import file_day
 from shop_analytics.plans.reports import event_count, fine_aggregate, product_count, reports_from_fine, time_events
 from shop_analytics.sources import warehouse as wh
-from shop_analytics.sources.storage import shared_dir
+from shop_analytics.sources.storage import remove_own_folder, run_dir
 
 REPORTS = {
     "event_count": event_count,
@@ -26,16 +27,23 @@ REPORTS = {
 }
 
 
-def shared_reports(spark: SparkSession, events: DataFrame, extra_keys: tuple[str, ...] = ()) -> dict[str, DataFrame]:
-    """The three reports from one scan of ``events``.
+@contextmanager
+def shared_reports(
+    spark: SparkSession, events: DataFrame, extra_keys: tuple[str, ...] = ()
+) -> Iterator[dict[str, DataFrame]]:
+    """The three reports from one scan of ``events``, while the block runs.
 
-    The fine aggregate they share is checkpointed to the shared checkpoint
-    folder: it is computed once, survives the loss of executors, and each
-    report rolls up from it.
+    The fine aggregate they share is written once as a Parquet table in a
+    fresh folder of the shared checkpoint folder - computed once, compact,
+    and safe from the loss of executors - and each report rolls up from it.
+    The folder is removed when the block ends.
     """
-    shared_dir(spark)
-    fine = fine_aggregate(events, extra_keys).checkpoint()
-    return reports_from_fine(fine, extra_keys)
+    staging = run_dir(spark, "shared-aggregate")
+    fine_aggregate(events, extra_keys).write.parquet(staging)
+    try:
+        yield reports_from_fine(spark.read.parquet(staging), extra_keys)
+    finally:
+        remove_own_folder(spark, staging)
 
 
 def source_day_rows(events: DataFrame, day: dt.date | str) -> DataFrame:
@@ -63,9 +71,9 @@ def refresh_day(
     if day_events.isEmpty():
         raise FileNotFoundError(f"no log rows for day {d.isoformat()}")
     tables = dict(zip(names, wh.ensure_tables(spark, database, root, tables=names)))
-    day_reports = shared_reports(spark, day_events)
-    for name in names:
-        wh.replace_partition(spark, day_reports[name], tables[name], d)
+    with shared_reports(spark, day_events) as day_reports:
+        for name in names:
+            wh.replace_partition(spark, day_reports[name], tables[name], d)
     summary = wh.publish_summary(spark, tables)
     return summary.where(F.col("dt") == F.lit(d.isoformat()).cast("date"))
 
@@ -92,9 +100,9 @@ def backfill(
     """
     names = list(reports)
     tables = dict(zip(names, wh.ensure_tables(spark, database, root, tables=names)))
-    by_day = shared_reports(spark, with_source_day(events), extra_keys=("dt",))
-    for name in names:
-        wh.replace_partitions(spark, by_day[name], tables[name])
+    with shared_reports(spark, with_source_day(events), extra_keys=("dt",)) as by_day:
+        for name in names:
+            wh.replace_partitions(spark, by_day[name], tables[name])
     return wh.publish_summary(spark, tables)
 
 
@@ -128,14 +136,13 @@ def republish_days(
             wh.replace_partition(spark, day_rows, tables[name], d)
 
 
-def report_consistency(events: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def report_consistency(events: DataFrame, shared: dict[str, DataFrame] | None = None) -> DataFrame:
     """Per event date: event and revenue totals of each report, and whether they agree.
 
-    With a session, the three reports come from one scan (``shared_reports``);
-    without, each report is computed directly from ``events``.
+    ``shared`` may hold the three reports already computed (as by
+    ``shared_reports``); otherwise each is computed directly from ``events``.
     """
-    if spark is not None:
-        shared = shared_reports(spark, events)
+    if shared is not None:
         ec, pc, te = shared["event_count"], shared["product_count"], shared["time_events"]
     else:
         ec, pc, te = event_count(events, sort=False), product_count(events, sort=False), time_events(events, sort=False)

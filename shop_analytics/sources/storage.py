@@ -46,3 +46,10 @@ def hadoop_fs(spark: SparkSession, path: str):
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs, hpath
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a folder this job created earlier in the same run (staging)."""
+    fs, hpath = hadoop_fs(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
