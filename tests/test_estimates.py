@@ -134,3 +134,48 @@ def test_forecast_covers_each_type_for_the_horizon(log):
     per_type = {r.type_of_event: r["count"] for r in got.groupBy("type_of_event").count().collect()}
     assert set(per_type.values()) == {7}
     assert got.where("forecast_events < 0").count() == 0
+
+
+def test_forecast_beats_the_flat_mean_on_a_held_out_week(spark, data_root):
+    from shop_analytics.functions import utc_date
+
+    dated = read_shop_log(spark, f"{data_root}/sf0.1").withColumn("d", utc_date("event_timestamp"))
+    known = dated.where(F.col("type_of_event").isin("view", "cart", "purchase", "return"))
+    train = known.where("d BETWEEN DATE'2025-05-01' AND DATE'2025-05-21'")
+    held_out = known.where("d BETWEEN DATE'2025-05-22' AND DATE'2025-05-28'")
+    actual = {(r.type_of_event, r.d): r["count"] for r in held_out.groupBy("type_of_event", "d").count().collect()}
+    forecast = {
+        (r.type_of_event, r.forecast_date): r.forecast_events
+        for r in analytics.event_volume_forecast(train.drop("d"), horizon_days=7).collect()
+    }
+    means = {
+        r.type_of_event: r.m
+        for r in train.groupBy("type_of_event", "d").count().groupBy("type_of_event").agg(F.avg("count").alias("m")).collect()
+    }
+    total = sum(actual.values())
+    forecast_error = sum(abs(forecast[k] - v) for k, v in actual.items()) / total
+    mean_error = sum(abs(means[k[0]] - v) for k, v in actual.items()) / total
+    assert forecast_error < mean_error and forecast_error < 0.1
+
+
+def test_discovered_type_columns_count_every_stored_type(spark, data_root):
+    from collections import Counter
+
+    from shop_analytics.functions import utc_date
+    from shop_analytics.plans import reports
+
+    log = read_shop_log(spark, f"{data_root}/odd")
+    report = reports.product_count(log, event_types=None)
+    type_columns = report.columns[1:report.columns.index("event_date")]
+    rows = log.select("product_id", utc_date("event_timestamp").alias("d"), "type_of_event").collect()
+    expected = Counter((r.product_id, r.d, r.type_of_event) for r in rows)
+    names = ["null" if t is None else t for t in {r.type_of_event for r in rows}]
+    assert sorted(type_columns) == sorted(names)
+    checked = 0
+    for row in report.collect():
+        values = tuple(row)
+        for i, name in enumerate(type_columns, start=1):
+            stored = None if name == "null" else name
+            assert values[i] == expected.get((row.product_id, row.event_date, stored), 0)
+            checked += 1
+    assert checked == report.count() * len(type_columns)
