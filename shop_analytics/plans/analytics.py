@@ -248,16 +248,23 @@ def distinct_estimate(column: str, lg_k: int = 12) -> Column:
     A DataSketches HLL sketch with ``2**lg_k`` buckets: its relative standard
     error is about ``1.04 / sqrt(2**lg_k)`` (1.6% at the default), its memory
     is bounded by the bucket count whatever the group's size, and small groups
-    stay in a compact list mode that is practically exact.
+    stay in a compact list mode that is practically exact - the right sketch
+    for very many small groups. Its estimate can change slightly with how
+    rows are split into partial sketches.
     """
     return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k))
 
 
-def approx_daily_active_users(events: DataFrame, lg_k: int = 12) -> DataFrame:
-    """Per date: exact events and an estimate of distinct users in fixed memory."""
+def approx_daily_active_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Per date: exact events and a fixed-memory estimate of distinct users.
+
+    HyperLogLog++ keeps only register maxima, so the estimate is the same for
+    the same input however it is partitioned; ``rsd`` is its relative
+    standard error, and each date's sketch has a fixed size set by it.
+    """
     return with_event_date(events).groupBy("event_date").agg(
         _rows().alias("events"),
-        distinct_estimate("user_id", lg_k).alias("approx_active_users"),
+        F.approx_count_distinct("user_id", rsd).alias("approx_active_users"),
     )
 
 
