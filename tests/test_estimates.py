@@ -183,6 +183,6 @@ def test_discovered_type_columns_count_every_stored_type(spark, data_root):
 
 def test_daily_user_estimates_do_not_depend_on_partitioning(spark, data_root):
     log = read_shop_log(spark, f"{data_root}/sf0.01")
-    one = sorted(map(tuple, analytics.approx_daily_active_users(log.repartition(1)).collect()))
-    many = sorted(map(tuple, analytics.approx_daily_active_users(log.repartition(13, "user_id")).collect()))
+    one = sorted(map(str, analytics.approx_daily_active_users(log.repartition(1)).collect()))
+    many = sorted(map(str, analytics.approx_daily_active_users(log.repartition(13, "user_id")).collect()))
     assert one == many
