@@ -232,7 +232,8 @@ def approx_hot_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_event_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event_count report estimated from a seeded Bernoulli row sample."""
-    return analytics.sampled_event_count(read_shop_log(spark, data_dir), fraction=0.01, seed=7)
+    keyed, row_key = analytics.file_row_key(read_shop_log(spark, data_dir))
+    return analytics.sampled_event_count(keyed, fraction=0.01, seed=7, row_key=row_key)
 
 
 def approx_purchase_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

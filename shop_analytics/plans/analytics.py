@@ -8,6 +8,8 @@ per task - and then counted per group.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -305,14 +307,41 @@ def approx_hot_products(events: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
-def sampled_event_count(events: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+def bernoulli_sample(rows: DataFrame, fraction: float, seed: int, row_key: Sequence[str]) -> DataFrame:
+    """Each row kept independently with probability ``fraction``.
+
+    The draw is a hash of the seed and the row's key columns (such as a file
+    name and the row's index in it), so the same seed keeps the same rows
+    however the input is split into tasks.
+    """
+    scale = 1 << 53
+    u = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in row_key]), F.lit(scale)) / F.lit(float(scale))
+    return rows.where(u < F.lit(fraction))
+
+
+def file_row_key(scan: DataFrame) -> tuple[DataFrame, list[str]]:
+    """A Parquet scan with a stable row identity: file name and row index in the file."""
+    keyed = scan.withColumn("_row_file", F.col("_metadata.file_name")).withColumn(
+        "_row_index", F.col("_metadata.row_index")
+    )
+    return keyed, ["_row_file", "_row_index"]
+
+
+def sampled_event_count(
+    events: DataFrame, fraction: float = 0.01, seed: int = 7, row_key: Sequence[str] | None = None
+) -> DataFrame:
     """The event_count report estimated from a seeded Bernoulli row sample.
 
     Each row is kept independently with probability ``fraction``; counts and
-    revenue are scaled up by ``1 / fraction``. The same seed over the same
-    input files gives the same sample.
+    revenue are scaled up by ``1 / fraction``. With ``row_key`` (see
+    ``file_row_key``) the sample depends only on the seed and the rows;
+    without it, ``DataFrame.sample`` is used, which repeats for the same seed
+    over the same input splits.
     """
-    sample = events.sample(withReplacement=False, fraction=fraction, seed=seed)
+    if row_key:
+        sample = bernoulli_sample(events, fraction, seed, row_key)
+    else:
+        sample = events.sample(withReplacement=False, fraction=fraction, seed=seed)
     agg = with_event_date(sample).groupBy("event_date", "type_of_event").agg(
         _rows().alias("sampled_rows"), F.sum("product_revenue").alias("revenue")
     )

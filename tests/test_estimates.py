@@ -186,3 +186,28 @@ def test_daily_user_estimates_do_not_depend_on_partitioning(spark, data_root):
     one = sorted(map(str, analytics.approx_daily_active_users(log.repartition(1)).collect()))
     many = sorted(map(str, analytics.approx_daily_active_users(log.repartition(13, "user_id")).collect()))
     assert one == many
+
+
+def test_row_keyed_sample_does_not_depend_on_partitioning(spark, data_root):
+    from shop_analytics import jobs
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        small_splits = sorted(map(str, jobs.sampled_event_count(spark, f"{data_root}/sf0.01").collect()))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    default_splits = sorted(map(str, jobs.sampled_event_count(spark, f"{data_root}/sf0.01").collect()))
+    assert small_splits == default_splits
+    log = read_shop_log(spark, f"{data_root}/sf0.01")
+    kept = sum(r.sampled_rows for r in jobs.sampled_event_count(spark, f"{data_root}/sf0.01").collect())
+    n = log.count()
+    assert abs(kept - 0.01 * n) <= 5 * math.sqrt(n * 0.01 * 0.99)
+
+
+def test_row_keyed_sample_meets_the_error_bound(spark, data_root):
+    catalog = read_catalog(spark, f"{data_root}/sf0.01")
+    big = synth_events(spark, 400_000, dt.date(2025, 5, 1), catalog, seed=5).withColumn("k", F.monotonically_increasing_id())
+    exact = {r.type_of_event: r["count"] for r in big.groupBy("type_of_event").count().collect()}
+    for r in analytics.sampled_event_count(big, fraction=0.01, seed=7, row_key=["k"]).collect():
+        n = exact[r.type_of_event]
+        assert abs(r.estimated_count - n) <= 5 * math.sqrt(n * 0.99 / 0.01)
