@@ -53,6 +53,7 @@ def py_expected(fields: list[str]):
     return typed, reason
 
 
+# Field values made up for the test, valid and deliberately corrupted.
 TIMESTAMPS = st.sampled_from(
     ["2025-05-03 10:11:12", "2025-02-30 10:00:00", "2025-05-03T10:11:12Z", "05/03/2025 10:11",
      "2025-05-03 10:11:12.250", "2024-02-29 23:59:59", "2025-05-03 24:00:00", "", "not-a-time"]
@@ -92,6 +93,7 @@ def test_lines_parse_as_the_rules_say(spark, cases):
 
 
 def test_headers_blank_lines_and_coverage(spark):
+    # Lines made up for the test, with deliberately corrupted fields.
     text = "\n".join([
         "﻿user_id,type_of_event,event_timestamp,product_id,product_revenue",
         "u1,view,2025-05-03 10:11:12,prod_1,0",

@@ -14,6 +14,7 @@ from tests.helpers import events_df
 
 DAY_A, DAY_B = dt.date(2024, 3, 1), dt.date(2024, 3, 2)
 
+# Events made up for the test.
 DAY_A_ROWS = [
     ("u01", "view", "2024-03-01 00:00:00", "prod_00", "0", "log_2024-03-01.csv"),
     ("u02", "purchase", "2024-03-01 05:59:59", "prod_00", "2399", "log_2024-03-01.csv"),
