@@ -299,8 +299,8 @@ def report_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw log lines parsed into typed events, written as a Parquet table."""
     path = f"{run_dir(spark, 'log_csv_ingest')}/events"
-    log_lines.parse_log_lines(read_log_lines(spark, data_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    log_lines.write_typed_events(log_lines.parse_log_lines(read_log_lines(spark, data_dir)), path)
+    return log_lines.read_typed_events(spark, path)
 
 
 def log_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,7 +310,7 @@ def log_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = f"{root}/judged"
     judged.write.mode("overwrite").parquet(staged)
     judged = spark.read.parquet(staged)
-    log_lines.valid_events(judged).write.mode("overwrite").parquet(f"{root}/events")
+    log_lines.write_typed_events(log_lines.valid_events(judged), f"{root}/events")
     log_lines.quarantined_lines(judged).write.mode("overwrite").parquet(f"{root}/quarantine")
     return spark.read.parquet(f"{root}/quarantine")
 

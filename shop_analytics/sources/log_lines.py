@@ -123,3 +123,26 @@ def read_log_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         F.col("_metadata.file_name").alias("file_name"),
         F.posexplode(F.split(body, "\n")).alias("pos", "line"),
     ).select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+
+
+def file_name_day(file_name: str | Column = "file_name") -> Column:
+    """The day in a log file name ``log_YYYY-MM-DD...``, NULL if it has none."""
+    c = F.col(file_name) if isinstance(file_name, str) else file_name
+    text = F.regexp_extract(c, r"^log_(\d{4}-\d{2}-\d{2})", 1)
+    return F.when(text != "", F.try_to_date(text, "yyyy-MM-dd"))
+
+
+def write_typed_events(typed: DataFrame, path: str) -> None:
+    """Writes typed events as Parquet partitioned by ``dt``, the day in the file name.
+
+    A job reading one day then lists and reads only that day's folder.
+    """
+    typed.withColumn("dt", file_name_day("file_name")).write.mode("overwrite").partitionBy("dt").parquet(path)
+
+
+def read_typed_events(spark: SparkSession, path: str, day: dt.date | str | None = None) -> DataFrame:
+    """Typed events written by ``write_typed_events``, optionally of one day only."""
+    typed = spark.read.parquet(path)
+    if day is not None:
+        typed = typed.where(F.col("dt") == F.lit(str(day)).cast("date"))
+    return typed.select(*TYPED_COLUMNS)

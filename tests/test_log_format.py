@@ -141,3 +141,20 @@ def test_day_selection_by_file_name(spark):
     assert sorted(r.file_name for r in chosen.collect()) == ["log_2025-05-14_000.csv", "log_2025-05-14_001.csv"]
     with pytest.raises(FileNotFoundError, match="2025-05-20"):
         select_day(lines, dt.date(2025, 5, 20))
+
+
+def test_typed_events_are_stored_by_file_day(spark, scratch):
+    from shop_analytics.sources.log_lines import read_typed_events, write_typed_events
+
+    header = "user_id,type_of_event,event_timestamp,product_id,product_revenue\n"
+    lines = lines_df(spark, {
+        "log_2025-05-14_000.csv": header + "u,view,2025-05-12 10:00:00,p,0",
+        "log_2025-05-15_000.csv": header + "u,cart,2025-05-15 10:00:00,p,0",
+        "other.csv": header + "u,cart,2025-05-15 11:00:00,p,0",
+    })
+    path = f"{scratch}/typed"
+    write_typed_events(parse_log_lines(lines), path)
+    day = read_typed_events(spark, path, "2025-05-14")
+    assert [r.file_name for r in day.collect()] == ["log_2025-05-14_000.csv"]
+    assert "PartitionFilters: [isnotnull(dt" in day._jdf.queryExecution().executedPlan().toString()
+    assert read_typed_events(spark, path).count() == 3
