@@ -53,6 +53,14 @@ def _previous_max(spark: SparkSession, marks: str, batch_id: int) -> int | None:
 
 def lateness_sink(spark: SparkSession, root: str, allowance_seconds: int):
     windows, late, marks = f"{root}/window_counts", f"{root}/late_events", f"{root}/watermarks"
+    # The running maximum after the last batch this process handled; the
+    # watermark table stays the source of truth after a restart or replay.
+    last = {"batch_id": None, "max": None}
+
+    def previous_max(batch_id: int) -> int | None:
+        if last["batch_id"] == batch_id - 1:
+            return last["max"]
+        return _previous_max(spark, marks, batch_id)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -62,7 +70,7 @@ def lateness_sink(spark: SparkSession, root: str, allowance_seconds: int):
             batch.unpersist()
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        prev_max = _previous_max(spark, marks, batch_id)
+        prev_max = previous_max(batch_id)
         watermark = None if prev_max is None else prev_max - allowance_seconds
         start = _window_start_seconds()
         too_late = F.lit(False) if watermark is None else (start + F.lit(WINDOW_SECONDS) <= F.lit(watermark))
@@ -86,6 +94,7 @@ def lateness_sink(spark: SparkSession, root: str, allowance_seconds: int):
         spark.createDataFrame([(batch_id, new_max)], WATERMARK_SCHEMA).write.mode("overwrite").parquet(
             f"{marks}/batch_id={batch_id}"
         )
+        last["batch_id"], last["max"] = batch_id, new_max
 
     return handle
 
