@@ -42,6 +42,60 @@ def overwrite_sink(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def partition_upsert_sink(path: str, keys: list[str], partition: str) -> Callable[[DataFrame, int], None]:
+    """A micro-batch sink for update output mode: rewrites only touched partitions.
+
+    Each batch holds the groups whose aggregates changed, with their current
+    values. For the partitions (values of ``partition``) the batch touches,
+    the rows already stored are merged with the batch - a changed group
+    replaces its old row - staged in a folder of the batch, and then written
+    over just those partitions. Work per batch follows the touched
+    partitions, not the whole result, and a replayed batch writes the same
+    rows again.
+    """
+    from pyspark import StorageLevel
+    from pyspark.sql import functions as F
+
+    from shop_analytics.sources.storage import hadoop_fs, remove_own_folder
+
+    def touched_filter(values: list) -> "F.Column":
+        named = [v for v in values if v is not None]
+        cond = F.col(partition).isin(*named) if named else F.lit(False)
+        return cond | F.col(partition).isNull() if None in values else cond
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        changed = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            values = [r[0] for r in changed.select(partition).distinct().collect()]
+            if not values:
+                return
+            merged = changed
+            fs, hpath = hadoop_fs(spark, path)
+            if fs.exists(hpath):
+                stored = spark.read.schema(changed.schema).parquet(path).where(touched_filter(values))
+                same_key = [stored[k].eqNullSafe(changed[k]) for k in keys]
+                condition = same_key[0]
+                for c in same_key[1:]:
+                    condition = condition & c
+                kept = stored.join(changed.select(*keys), condition, "left_anti")
+                merged = kept.unionByName(changed)
+            staging = f"{path.rstrip('/')}_staging/batch_id={batch_id}"
+            merged.write.mode("overwrite").parquet(staging)
+            (
+                spark.read.schema(changed.schema).parquet(staging)
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(partition)
+                .parquet(path)
+            )
+            remove_own_folder(spark, staging)
+        finally:
+            changed.unpersist()
+
+    return write
+
+
 def epoch_sink(path: str) -> Callable[[DataFrame, int], None]:
     """A micro-batch sink that writes each batch to ``path/batch_id=<id>``.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shop_analytics.functions import EVENT_TYPES, count_type, is_type
 from shop_analytics.operators.dated import with_event_date
 from shop_analytics.plans.reports import event_count, product_count
-from shop_analytics.streaming.core import overwrite_sink, run_to_end
+from shop_analytics.streaming.core import overwrite_sink, partition_upsert_sink, run_to_end
 
 
 def event_count_stream(stream: DataFrame) -> DataFrame:
@@ -75,10 +75,29 @@ def daily_user_stream(stream: DataFrame) -> DataFrame:
 
 
 def maintain_report(result: DataFrame, table: str, checkpoint: str) -> None:
-    """Runs a streaming report over all available rows into ``table``."""
+    """Runs a streaming report over all available rows into ``table`` (complete mode).
+
+    Each trigger rewrites the whole report: right for small reports such as
+    daily users or time windows.
+    """
     run_to_end(result, overwrite_sink(table), checkpoint, output_mode="complete")
 
 
+def maintain_dated_report(result: DataFrame, keys: list[str], table: str, checkpoint: str) -> None:
+    """Runs a streaming report keyed by ``keys`` into ``table``, partitioned by event date.
+
+    Update output mode hands each trigger only the groups that changed, and
+    only their event-date partitions are rewritten, so the cost of a trigger
+    follows the rows that arrived, not the size of the report.
+    """
+    run_to_end(result, partition_upsert_sink(table, keys, "event_date"), checkpoint, output_mode="update")
+
+
+# Grouping keys of the dated streaming reports.
+EVENT_COUNT_KEYS = ["event_date", "type_of_event"]
+PRODUCT_COUNT_KEYS = ["product_id", "event_date"]
+
+
 def daily_active_users_table(spark, events_table: str, users_table: str) -> DataFrame:
     """Joins the two daily-user stream outputs into one row per event date."""
     events = spark.read.parquet(events_table)

@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shop_analytics.plans.reports import EVENT_COUNT_COLUMNS, PRODUCT_COUNT_COLUMNS
 from shop_analytics.sources import warehouse as wh
 from shop_analytics.sources.storage import run_dir
 from shop_analytics.sources.tables import LOG_LINES_SCHEMA, SHOP_LOG_SCHEMA
@@ -35,14 +36,22 @@ def _report(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
     return spark.read.parquet(f"{root}/report")
 
 
+def _dated_report(spark: SparkSession, data_dir: str, name: str, build, keys: list[str], columns) -> DataFrame:
+    root = run_dir(spark, name)
+    sr.maintain_dated_report(build(shop_log_stream(spark, data_dir)), keys, f"{root}/report", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/report").select(*columns)
+
+
 def streaming_event_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event_count report, maintained by a stateful stream."""
-    return _report(spark, data_dir, "stream_event_count", sr.event_count_stream)
+    return _dated_report(spark, data_dir, "stream_event_count", sr.event_count_stream,
+                         sr.EVENT_COUNT_KEYS, EVENT_COUNT_COLUMNS)
 
 
 def streaming_product_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product_count report, maintained by a stateful stream."""
-    return _report(spark, data_dir, "stream_product_count", sr.product_count_stream)
+    return _dated_report(spark, data_dir, "stream_product_count", sr.product_count_stream,
+                         sr.PRODUCT_COUNT_KEYS, PRODUCT_COUNT_COLUMNS)
 
 
 def streaming_time_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,23 +56,31 @@ def same(a, b):
 
 
 @pytest.mark.parametrize(
-    "stream_build,batch_build",
+    "stream_build,batch_build,keys",
     [
-        (sr.event_count_stream, lambda log: reports.event_count(log, sort=False)),
-        (sr.product_count_stream, lambda log: reports.product_count(log, sort=False)),
+        (sr.event_count_stream, lambda log: reports.event_count(log, sort=False), sr.EVENT_COUNT_KEYS),
+        (sr.product_count_stream, lambda log: reports.product_count(log, sort=False), sr.PRODUCT_COUNT_KEYS),
+        (sr.event_count_stream, lambda log: reports.event_count(log, sort=False), None),
     ],
 )
-def test_report_stream_survives_restart(spark, data_root, arrivals, scratch, stream_build, batch_build):
+def test_report_stream_survives_restart(spark, data_root, arrivals, scratch, stream_build, batch_build, keys):
     base, files = arrivals
-    folder = stage(base, files, 10, f"land-{stream_build.__name__}")
+    folder = stage(base, files, 10, f"land-{stream_build.__name__}-{bool(keys)}")
     out, ck = f"{scratch}/report", f"{scratch}/ck"
-    for _ in range(2):
+
+    def run_once():
         stream = read_stream(spark, folder, SHOP_LOG_SCHEMA, max_files_per_trigger=3)
-        sr.maintain_report(stream_build(stream), out, ck)
+        if keys:
+            sr.maintain_dated_report(stream_build(stream), keys, out, ck)
+        else:
+            sr.maintain_report(stream_build(stream), out, ck)
+
+    for _ in range(2):
+        run_once()
         stage(base, files, len(files), os.path.basename(folder))
-    stream = read_stream(spark, folder, SHOP_LOG_SCHEMA, max_files_per_trigger=3)
-    sr.maintain_report(stream_build(stream), out, ck)
-    assert same(spark.read.parquet(out), batch_build(read_shop_log(spark, f"{data_root}/odd")))
+    run_once()
+    expected = batch_build(read_shop_log(spark, f"{data_root}/odd"))
+    assert same(spark.read.parquet(out).select(*expected.columns), expected)
 
 
 def test_time_window_stream_matches_batch_windows(spark, data_root, arrivals, scratch):
