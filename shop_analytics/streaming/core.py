@@ -96,19 +96,6 @@ def partition_upsert_sink(path: str, keys: list[str], partition: str) -> Callabl
     return write
 
 
-def epoch_sink(path: str) -> Callable[[DataFrame, int], None]:
-    """A micro-batch sink that writes each batch to ``path/batch_id=<id>``.
-
-    A replayed batch overwrites its own folder, so the folders together hold
-    every row exactly once.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
-
-    return write
-
-
 def run(
     result: DataFrame,
     sink: Callable[[DataFrame, int], None],
