@@ -42,6 +42,21 @@ def overwrite_sink(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def _write_partitions(rows: DataFrame, path: str, partition: str) -> None:
+    """Overwrites the partitions present in ``rows``, one file per partition.
+
+    The rows are report rows (one per group), so gathering a partition's
+    rows in one task stays small.
+    """
+    (
+        rows.repartition(partition)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition)
+        .parquet(path)
+    )
+
+
 def partition_upsert_sink(path: str, keys: list[str], partition: str) -> Callable[[DataFrame, int], None]:
     """A micro-batch sink for update output mode: rewrites only touched partitions.
 
@@ -70,25 +85,19 @@ def partition_upsert_sink(path: str, keys: list[str], partition: str) -> Callabl
             values = [r[0] for r in changed.select(partition).distinct().collect()]
             if not values:
                 return
-            merged = changed
             fs, hpath = hadoop_fs(spark, path)
-            if fs.exists(hpath):
-                stored = spark.read.schema(changed.schema).parquet(path).where(touched_filter(values))
-                same_key = [stored[k].eqNullSafe(changed[k]) for k in keys]
-                condition = same_key[0]
-                for c in same_key[1:]:
-                    condition = condition & c
-                kept = stored.join(changed.select(*keys), condition, "left_anti")
-                merged = kept.unionByName(changed)
+            if not fs.exists(hpath):
+                _write_partitions(changed, path, partition)
+                return
+            stored = spark.read.schema(changed.schema).parquet(path).where(touched_filter(values))
+            same_key = [stored[k].eqNullSafe(changed[k]) for k in keys]
+            condition = same_key[0]
+            for c in same_key[1:]:
+                condition = condition & c
+            merged = stored.join(changed.select(*keys), condition, "left_anti").unionByName(changed)
             staging = f"{path.rstrip('/')}_staging/batch_id={batch_id}"
             merged.write.mode("overwrite").parquet(staging)
-            (
-                spark.read.schema(changed.schema).parquet(staging)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(partition)
-                .parquet(path)
-            )
+            _write_partitions(spark.read.schema(changed.schema).parquet(staging), path, partition)
             remove_own_folder(spark, staging)
         finally:
             changed.unpersist()
