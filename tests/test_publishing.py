@@ -136,3 +136,19 @@ def test_republish_replaces_named_days_only(spark, place, scratch):
     a = spark.table(wh.qualified(database, "event_count")).where("dt = DATE'2024-03-01'")
     assert {r.count_of_event for r in a.collect()} == {1}
     assert table_rows(spark, database, "event_count", DAY_B) == before_b
+
+
+def test_shared_aggregate_staging_is_removed(spark, place):
+    import os
+
+    from shop_analytics.sources.storage import shared_dir
+
+    database, root = place
+    base = shared_dir(spark).replace("file:", "")
+    def staged():
+        folder = f"{base}/shop-analytics"
+        return sorted(n for n in os.listdir(folder) if n.startswith("shared-aggregate")) if os.path.isdir(folder) else []
+    before = staged()
+    log = events_df(spark, DAY_A_ROWS + DAY_B_ROWS, with_source=True)
+    publish.backfill(spark, log, database, root)
+    assert staged() == before
