@@ -15,10 +15,8 @@ def test_session_carries_the_recommended_settings(spark):
             assert session.conf.get(key).lower() in (RECOMMENDED_CONFIG[key].lower(), str(256 * 1024 * 1024) + "b")
     finally:
         for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                try:
+            if spark.conf.isModifiable(key):
+                if value is None:
+                    spark.conf.unset(key)
+                else:
                     spark.conf.set(key, value)
-                except Exception:
-                    pass
