@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shop_analytics.llm import packing, simhash, token_file
+from shop_analytics.llm import decontamination, packing, simhash, token_file, toxicity
 from shop_analytics.sources.storage import run_dir
 from shop_analytics.sources.tables import table_path
 
@@ -49,3 +49,28 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     found = simhash.near_duplicates(_table(spark, data_dir, "documents"))
     fingerprint = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return found.select("doc_id", fingerprint.alias("fingerprint"), "component_id")
+
+
+def _held_out(doc_id: str = "doc_id"):
+    """True for the fifth of documents that never teaches a model."""
+    return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, data_dir: str, docs: DataFrame) -> toxicity.ToxicityModel:
+    """A toxicity model of the labelled ones of ``docs`` that aren't held out."""
+    labels = _table(spark, data_dir, "labels").where(~_held_out()).select("doc_id", "toxic")
+    labelled = docs.select("doc_id", "text").join(labels, "doc_id")
+    return toxicity.fit_toxicity(labelled)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores the toxicity of every document by a model that saw no held-out label."""
+    docs = _table(spark, data_dir, "documents")
+    scored = toxicity.score_toxicity(docs, toxicity_model(spark, data_dir, docs))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"), "passages")
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, edited in a fifth of its words at most."""
+    return decontamination.find_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

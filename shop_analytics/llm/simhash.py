@@ -68,17 +68,18 @@ def majority_bits(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fingerprint) of every row of ``docs`` (doc_id, text); null text counts as empty."""
+    """(doc_id, text_hash, fingerprint) of every row of ``docs`` (doc_id, text); null text counts as empty."""
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             hashes = [_shingle_hashes(t, shingle_words) for t in batch.column("text").to_pylist()]
             lengths = np.array([len(h) for h in hashes], np.int64)
             bits = majority_bits(np.array([x for h in hashes for x in h], np.uint64), lengths)
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "fingerprint": bits.view(np.int64)})
+            kept = {name: batch.column(name) for name in ("doc_id", "text_hash")}
+            yield pa.record_batch(kept | {"fingerprint": bits.view(np.int64)})
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(compute, "doc_id long, fingerprint long")
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64("text").alias("text_hash"))
+    return rows.mapInArrow(compute, "doc_id long, text_hash long, fingerprint long")
 
 
 def _segments(count: int) -> list[tuple[int, int]]:
@@ -137,6 +138,25 @@ def _links(distinct: DataFrame, max_distance: int) -> DataFrame:
     return pairs.union(met)
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """Every row's doc_id, text_hash and fingerprint with its group's ``root`` and component_id."""
+    if max_distance not in (0, 1, 2):
+        raise ValueError("max_distance must be 0, 1 or 2")
+    spark = docs.sparkSession
+    path = run_dir(spark, "fingerprints")
+    fingerprints(docs, shingle_words).write.parquet(path)
+    found = spark.read.schema("doc_id long, text_hash long, fingerprint long").parquet(path)
+    rooted = found.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    if max_distance == 0:
+        rooted = rooted.withColumn("root", F.col("fingerprint"))
+    else:
+        components = connected_components(_links(rooted.select("fingerprint"), max_distance))
+        rooted = rooted.join(components, F.col("fingerprint") == F.col("node"), "left")
+        rooted = rooted.select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("root"))
+    roots = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return found.join(rooted.join(roots, "root").drop("first_id"), "fingerprint")
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
@@ -150,19 +170,24 @@ def near_duplicates(
     of such rows alone has a null component_id. Other columns are ignored, and an
     empty table gives no rows. Distances from 0 to 2 are supported.
     """
-    if max_distance not in (0, 1, 2):
-        raise ValueError("max_distance must be 0, 1 or 2")
-    spark = docs.sparkSession
-    path = run_dir(spark, "fingerprints")
-    fingerprints(docs, shingle_words).write.parquet(path)
-    found = spark.read.schema("doc_id long, fingerprint long").parquet(path)
-    lowest = found.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    if max_distance == 0:
-        groups = lowest.withColumnRenamed("first_id", "component_id")
-    else:
-        components = connected_components(_links(lowest.select("fingerprint"), max_distance))
-        rooted = lowest.join(components, F.col("fingerprint") == F.col("node"), "left")
-        rooted = rooted.select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("root"))
-        roots = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-        groups = rooted.join(roots, "root").select("fingerprint", "component_id")
-    return found.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs, shingle_words, max_distance).select("doc_id", "fingerprint", "component_id")
+
+
+def keep_representatives(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
+    """One row of ``docs`` per group of near duplicates, with all its columns.
+
+    The row with the smallest doc_id stays, a null one before others; among rows
+    that repeat doc_id and text, any one.
+    """
+    lowest = F.min(F.struct(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("id"), "text_hash"))
+    grouped = _grouped(docs, shingle_words, max_distance)
+    chosen = grouped.groupBy("root").agg(lowest.alias("row")).select("row.*")
+    # The keys' names must differ from every column of the documents.
+    prefix = "_" * (1 + max(len(c) for c in docs.columns))
+    keys = [prefix + "id", prefix + "text_hash"]
+    text = F.xxhash64(F.col("text").cast("string"))
+    keyed = docs.withColumns({keys[0]: F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))), keys[1]: text})
+    # Rows meet by these keys already, so repeated ones need no other shuffle.
+    return keyed.join(chosen.toDF(*keys), keys, "left_semi").dropDuplicates(keys).drop(*keys)
