@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shop_analytics.llm import decontamination, packing, simhash, token_file, toxicity
+from shop_analytics.llm import decontamination, embeddings, packing, pages, shards, simhash, token_counts, token_file, toxicity
 from shop_analytics.sources.storage import run_dir
 from shop_analytics.sources.tables import table_path
 
@@ -74,3 +74,26 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, edited in a fifth of its words at most."""
     return decontamination.find_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page with its length in code points."""
+    texts = pages.extract_main_text(_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links all embeddings of equal label with a cosine of 0.98 or more; one of each group is kept."""
+    linked = embeddings.link_embeddings(_table(spark, data_dir, "embeddings"))
+    return linked.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of every document, each shard holding 32 MB of text at most."""
+    return shards.assign_shards(_table(spark, data_dir, "documents")).drop("text_hash")
+
+
+def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of tokens of every document by a vocabulary of 32,000 scored pieces."""
+    vocabulary = token_counts.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return token_counts.count_tokens(_table(spark, data_dir, "documents"), vocabulary)
