@@ -16,6 +16,7 @@ that one table lookup decodes an id.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -32,6 +33,7 @@ BLOCK_TOKENS = 256
 MAX_BITS = 16
 #: Compressed bytes that one file of documents aims at, before coding.
 PART_BYTES = 64 << 20
+STAGED = "doc_id long, width int, ids binary"
 
 
 def code_lengths(counts: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
@@ -120,34 +122,51 @@ class Codebook:
 
 
 def _stage_ids(docs: DataFrame, tokenizer_path: str, end_id: int, path: str) -> None:
-    """Encodes every text once and keeps the ids on shared storage."""
+    """Encodes every text once and keeps the ids on shared storage.
+
+    They take two bytes each where all ids of a slice fit, which ``width`` says.
+    """
     definition = tokenizer_definition(docs.sparkSession, tokenizer_path)
     end = int(end_id).to_bytes(4, "little")
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(definition.value)
         for batch in slices(batches, "text"):
-            ids = [x + end for x in encoder.encode(batch.column("text").to_pylist())]
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "ids": pa.array(ids, pa.binary())})
+            found = [x + end for x in encoder.encode(batch.column("text").to_pylist())]
+            ids, ends = np.frombuffer(b"".join(found), "<u4"), np.cumsum([len(x) // 4 for x in found])
+            width = 2 if ids.max(initial=0) < 1 << 16 else 4
+            ids = binary_column(ids.astype(f"<u{width}"), ends * width)
+            widths = pa.array(np.full(len(found), width), pa.int32())
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "width": widths, "ids": ids})
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    staged = rows.mapInArrow(encode, "doc_id long, ids binary")
+    staged = rows.mapInArrow(encode, STAGED)
     staged.write.option("compression", "zstd").parquet(path)
 
 
+def _ids_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of staged documents in a row, and each document's number of ids."""
+    data, widths = batch.column("ids").to_pylist(), batch.column("width").to_numpy()
+    lengths = np.array([len(x) for x in data], np.int64) // widths
+    if (widths == widths[0]).all():
+        return np.frombuffer(b"".join(data), f"<u{widths[0]}"), lengths
+    parts = [np.frombuffer(x, f"<u{w}").astype(np.uint32) for x, w in zip(data, widths, strict=True)]
+    return np.concatenate(parts), lengths
+
+
 def _count_ids(staged: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Each id that occurs and its count; at most as many as the vocabulary has."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in slices(batches, "ids"):
-            found = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u4"))
+            found = np.bincount(_ids_of(batch)[0])
             total = np.pad(total, (0, max(0, len(found) - len(total))))
             total[: len(found)] += found
         seen = np.flatnonzero(total)
         yield pa.record_batch({"id": seen, "n": total[seen]})
 
-    counts = staged.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counts = staged.select("width", "ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     rows = sorted(counts.collect())
     return np.array([r.id for r in rows], np.int64), np.array([r.n for r in rows], np.int64)
 
@@ -162,7 +181,7 @@ def write_token_table(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
     spark = docs.sparkSession
     staging = run_dir(spark, "token-ids")
     _stage_ids(docs, tokenizer_path, end_id, staging)
-    staged = spark.read.schema("doc_id long, ids binary").parquet(staging)
+    staged = spark.read.schema(STAGED).parquet(staging)
     ids, counts = _count_ids(staged)
     bits = code_lengths(counts)
     codes = spark.createDataFrame([(int(i), int(b)) for i, b in zip(ids, bits, strict=True)], "id long, bits long")
@@ -176,9 +195,10 @@ def write_token_table(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         book = Codebook(*codebook.value)
         for batch in slices(batches, "ids"):
-            data = batch.column("ids").to_pylist()
-            lengths = np.array([len(x) // 4 for x in data], np.int64)
-            codes, ends, bit = book.encode(np.frombuffer(b"".join(data), "<u4"), lengths)
+            found, lengths = _ids_of(batch)
+            codes, ends, bit = book.encode(found, lengths)
+            plain, last = found.astype("<u4"), np.cumsum(lengths)
+            checksums = [zlib.crc32(plain[b - n : b]) for b, n in zip(last, lengths, strict=True)]
             blocks = -(-lengths // BLOCK_TOKENS)
             first = np.concatenate([[0], np.cumsum(blocks)])
             token = np.arange(first[-1]) - np.repeat(first[:-1], blocks)
@@ -190,14 +210,14 @@ def write_token_table(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
                     "part": pa.array(place, pa.int32()),
                     "doc_id": doc_id,
                     "n_tokens": lengths,
-                    "ids": batch.column("ids"),
+                    "ids_crc32": pa.array(checksums, pa.int64()),
                     "payload": binary_column(codes, ends),
                     "blocks": pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(bit[token], pa.int64())),
                 }
             )
 
-    schema = "part int, doc_id long, n_tokens long, ids binary, payload binary, blocks array<long>"
-    coded = staged.mapInArrow(encode, schema).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    schema = "part int, doc_id long, n_tokens long, ids_crc32 long, payload binary, blocks array<long>"
+    coded = staged.mapInArrow(encode, schema)
     ordered = coded.repartitionById(parts, "part").sortWithinPartitions("doc_id", "n_tokens", "ids_crc32")
     ordered.write.parquet(f"{path}/documents")
     remove_own_folder(spark, staging)
