@@ -27,7 +27,7 @@ from shop_analytics.llm.batches import slices
 SIMILARITY = 0.8
 #: Shorter items occur by chance and are not searched for.
 LEAST_WORDS = 5
-TARGET_RECALL = 0.97
+TARGET_RECALL = 0.99
 MOST_REPETITIONS = 48
 #: Benchmark items searched for in one pass over the documents.
 BLOCK_ITEMS = 10_000
@@ -92,7 +92,7 @@ class ItemIndex:
 
     def _add_repetitions(self, target: float) -> None:
         random = np.random.default_rng(7)
-        edited = [self._edited(random, item) for item in (self.items * 3)[:3000]]
+        edited = [self._edited(random, item) for item in (self.items * 20)[: max(4000, len(self.items))]]
         joined, starts = self.joined(edited)
         document = np.repeat(np.arange(len(edited)), np.diff([*starts, len(joined)]))
         missed = set(range(len(edited)))
@@ -103,10 +103,14 @@ class ItemIndex:
                 if any(item == document[place] % len(self.items) for item, _ in hits):
                     missed.discard(int(document[place]))
 
+    def _allowed(self, item: list[int]) -> int:
+        """Edits that a match of the item may take."""
+        return int((1 - self.similarity) * len(item) + 1e-9)
+
     def _edited(self, random: np.random.Generator, item: list[int]) -> list[int]:
         """A copy with as many edits as the least similar match may have."""
         copy = list(item)
-        for _ in range(int((1 - self.similarity) * len(item))):
+        for _ in range(self._allowed(item)):
             at, kind = int(random.integers(len(copy))), int(random.integers(3))
             copy[at : at + (kind < 2)] = [self.other] * (kind > 0)
         return copy
@@ -171,18 +175,19 @@ class ItemIndex:
                 document = int(np.searchsorted(starts, place, side="right")) - 1
                 for number, first in hits:
                     item = self.items[number]
-                    spare = int((1 - self.similarity) * len(item)) + 1
+                    allowed = self._allowed(item)
+                    spare = allowed + 1
                     begin = place - int(starts[document]) - first
                     if (document, number, begin) in tried:
                         continue
                     tried.add((document, number, begin))
                     begin = max(0, begin - spare)
                     window = documents[document][begin : begin + len(item) + 3 * spare]
-                    if len(self.distinct[number].difference(window)) >= spare:
+                    if len(self.distinct[number].difference(window)) > allowed:
                         continue  # each missing word takes an edit
                     edits, end = best_match(item, window)
                     match = (1 - edits / len(item), begin + end - 1)
-                    if match[0] >= self.similarity and match > found.get((document, number), (0.0, 0)):
+                    if edits <= allowed and match > found.get((document, number), (0.0, 0)):
                         found[document, number] = match
         return found
 

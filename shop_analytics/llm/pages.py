@@ -111,7 +111,7 @@ class _Page(HTMLParser):
 
 
 def content_blocks(ratios: np.ndarray, smoothing: float = SMOOTHING) -> np.ndarray:
-    """Which blocks lie in stretches of high ratio: smoothed, then split by two means."""
+    """Which blocks of high ratio lie in stretches of high ratio: smoothed, then split by two means."""
     reach = np.arange(-int(3 * smoothing), int(3 * smoothing) + 1)
     weights = np.exp(-(reach**2) / (2 * smoothing**2))
     padded = np.pad(ratios, len(reach) // 2, mode="edge")
@@ -125,7 +125,10 @@ def content_blocks(ratios: np.ndarray, smoothing: float = SMOOTHING) -> np.ndarr
         if means == (low, high):
             break
         low, high = means
-    return smooth > (low + high) / 2
+    # Smoothing carries a stretch over to the blocks beside it, whose own ratio is low.
+    dense = smooth > (low + high) / 2
+    own = dense & (np.log1p(ratios) > (low + high) / 2)
+    return own if own.any() else dense
 
 
 def main_text(html: str | None) -> str:
