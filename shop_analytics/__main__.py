@@ -27,7 +27,27 @@ def available_jobs() -> dict:
     return found
 
 
+def run_day(argv: list[str]) -> int:
+    """Publishes one day's CSV logs into lasting report tables."""
+    parser = argparse.ArgumentParser(prog="python -m shop_analytics run-day", description=run_day.__doc__)
+    parser.add_argument("log_folder", help="folder of log_YYYY-MM-DD*.csv files")
+    parser.add_argument("database", help="database of the report tables, created if missing")
+    parser.add_argument("table_folder", help="folder that keeps the tables' files")
+    parser.add_argument("--day", help="YYYY-MM-DD, yesterday by default")
+    args = parser.parse_args(argv)
+
+    from shop_analytics.plans.publish import run_day as publish_day
+    from shop_analytics.session import build_session
+
+    spark = build_session("shop-analytics-run-day")
+    publish_day(spark, args.log_folder, args.database, args.table_folder, args.day).show(truncate=False)
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] == ["run-day"]:
+        return run_day(argv[1:])
     parser = argparse.ArgumentParser(prog="python -m shop_analytics", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")

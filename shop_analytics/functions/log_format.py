@@ -32,10 +32,12 @@ LOG_HEADER = ",".join(LOG_FIELDS)
 # comma or the line end, otherwise everything up to the next comma. The line
 # is split with a comma put in front, so every match consumes its comma and
 # an empty first field is not skipped.
-FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
-QUOTED_PATTERN = r'^"(?:[^"]|"")*"$'
-TIMESTAMP_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-AMOUNT_PATTERN = r"^-?\d+(\.\d{1,2})?$"
+# Possessive repeats keep long quoted fields from filling the matcher's stack,
+# and \z is the very end, where $ would also match before a last line break.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'
+QUOTED_PATTERN = r'^"(?:[^"]++|"")*+"\z'
+TIMESTAMP_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z"
+AMOUNT_PATTERN = r"^-?\d+(\.\d{1,2})?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -44,7 +46,7 @@ def _col(c: str | Column) -> Column:
 
 def strip_line(line: str | Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(_col(line), r"\r$", "")
+    return F.regexp_replace(_col(line), r"\r\z", "")
 
 
 def is_blank(line: str | Column) -> Column:
@@ -60,7 +62,7 @@ def split_fields(line: str | Column) -> Column:
 def unquote(field: str | Column) -> Column:
     """A field's value: quotes removed, doubled quotes made single."""
     f = _col(field)
-    inner = F.regexp_replace(F.regexp_extract(f, r'^"(.*)"$', 1), '""', '"')
+    inner = F.regexp_replace(F.regexp_extract(f, r'(?s)^"(.*)"\z', 1), '""', '"')
     return F.when(f.startswith('"') & f.rlike(QUOTED_PATTERN), inner).otherwise(f)
 
 

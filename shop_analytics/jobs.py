@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shop_analytics.operators import aggregates
 from shop_analytics.operators.dated import interval_events, with_event_date
 from shop_analytics.operators.dedup import drop_exact_copies
-from shop_analytics.operators.lookup import bounded_broadcast, with_price
+from shop_analytics.operators.lookup import with_price
 from shop_analytics.operators.sorts import order_by_key, order_by_revenue
 from shop_analytics.plans import analytics, audits, publish, reports
 from shop_analytics.sources import ingest, log_lines, warehouse
@@ -90,7 +90,7 @@ def product_count_discovered_types(spark: SparkSession, data_dir: str) -> DataFr
 def product_count_with_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily product report with catalog name, category and list price."""
     report = reports.product_count(read_shop_log(spark, data_dir), sort=False)
-    info = bounded_broadcast(read_catalog(spark, data_dir).select("product_id", "product_name", "category", "list_price"))
+    info = read_catalog(spark, data_dir).select("product_id", "product_name", "category", "list_price")
     return order_by_key(report.join(info, on="product_id", how="left"), "product_id", "event_date")
 
 
@@ -288,8 +288,7 @@ def report_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event date, the three reports' totals; fails if any date disagrees."""
     log = read_shop_log(spark, data_dir)
     path = f"{run_dir(spark, 'consistency')}/report_consistency"
-    with publish.shared_reports(spark, log) as shared:
-        publish.report_consistency(log, shared).write.mode("overwrite").parquet(path)
+    publish.report_consistency(log).write.mode("overwrite").parquet(path)
     return publish.check_consistency(spark.read.parquet(path))
 
 

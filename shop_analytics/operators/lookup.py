@@ -1,48 +1,35 @@
 """Joining events to the product catalog.
 
-The catalog is far smaller than the log, but it still grows with the shop.
-It is broadcast only after its row count is checked against a bound;
-beyond the bound the join is a shuffle join, where adaptive execution splits
-a hot product's partition. Callers pre-aggregate events before joining
-whenever the report allows, so the join sees one row per group, not per event.
+The catalog grows with the shop, so how it is joined is left to Spark, which
+ships it to every task only while its bytes are below the session's threshold
+and otherwise shuffles both sides and splits hot products. Callers
+pre-aggregate events before joining whenever the report allows, so the join
+sees one row per group, not per event.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest catalog projection, in rows, that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(small: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``small`` marked for broadcast if it has at most ``row_limit`` rows."""
-    if small.limit(row_limit + 1).count() <= row_limit:
-        return F.broadcast(small)
-    return small
 
 
 def attach_catalog(
     events: DataFrame,
     catalog: DataFrame,
     columns: tuple[str, ...] = ("list_price",),
-    row_limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Left-joins catalog ``columns`` on exactly equal ``product_id``.
 
     Case and spaces count, NULL ids match nothing, and since the catalog
     holds one row per product no event is repeated or lost.
     """
-    side = catalog.select("product_id", *columns)
-    return events.join(bounded_broadcast(side, row_limit), on="product_id", how="left")
+    return events.join(catalog.select("product_id", *columns), on="product_id", how="left")
 
 
-def with_price(events: DataFrame, catalog: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def with_price(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Events with ``list_price`` and the revenue that price books for the event type."""
     from shop_analytics.functions import signed_revenue
 
-    priced = attach_catalog(events, catalog, ("list_price",), row_limit)
+    priced = attach_catalog(events, catalog, ("list_price",))
     return priced.select(
         *events.columns, "list_price", signed_revenue("type_of_event", "list_price").alias("priced_revenue")
     )

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from shop_analytics.functions import count_type, is_type, iso_weekday, week_start
 from shop_analytics.operators.dated import with_event_date, with_event_hour, with_time_interval
-from shop_analytics.operators.lookup import bounded_broadcast
 from shop_analytics.operators.topk import top_k
 
 
@@ -73,7 +72,7 @@ def category_daily_revenue(events: DataFrame, catalog: DataFrame) -> DataFrame:
     per_product = with_event_date(events).groupBy("product_id", "event_date").agg(
         _rows().alias("n"), F.sum("product_revenue").alias("revenue")
     )
-    categories = bounded_broadcast(catalog.select("product_id", "category"))
+    categories = catalog.select("product_id", "category")
     joined = per_product.join(categories, on="product_id", how="left")
     return joined.groupBy("event_date", "category").agg(
         F.sum("n").alias("event_count"),
@@ -321,7 +320,7 @@ def bernoulli_sample(rows: DataFrame, fraction: float, seed: int, row_key: Seque
 
 def file_row_key(scan: DataFrame) -> tuple[DataFrame, list[str]]:
     """A Parquet scan with a stable row identity: file name and row index in the file."""
-    keyed = scan.withColumn("_row_file", F.col("_metadata.file_name")).withColumn(
+    keyed = scan.withColumn("_row_file", F.col("_metadata.file_path")).withColumn(
         "_row_index", F.col("_metadata.row_index")
     )
     return keyed, ["_row_file", "_row_index"]

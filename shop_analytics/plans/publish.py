@@ -15,9 +15,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shop_analytics.operators.dated import with_event_date
 from shop_analytics.plans.audits import file_day
 from shop_analytics.plans.reports import event_count, fine_aggregate, product_count, reports_from_fine, time_events
 from shop_analytics.sources import warehouse as wh
+from shop_analytics.sources.csv_log import read_day
+from shop_analytics.sources.log_lines import yesterday
 from shop_analytics.sources.storage import remove_own_folder, run_dir
 
 REPORTS = {
@@ -78,6 +81,27 @@ def refresh_day(
     return summary.where(F.col("dt") == F.lit(d.isoformat()).cast("date"))
 
 
+def run_day(
+    spark: SparkSession, log_folder: str, database: str, table_folder: str, day: dt.date | str | None = None
+) -> DataFrame:
+    """Publishes one day's CSV log files, yesterday's by default.
+
+    Reads ``log_<day>*`` in ``log_folder``, computes the three reports and
+    replaces that day in the tables of ``database``, whose files stay in
+    ``table_folder``. Missing tables are created. A day without files is an
+    error and changes no table. Returns the day's summary.
+    """
+    day = day if day is not None else yesterday()  # once, so a run over midnight stays with one day
+    return refresh_day(spark, read_day(spark, log_folder, day), database, table_folder, day)
+
+
+def write_reports(events: DataFrame, folder: str) -> None:
+    """Writes each report to its own sub-folder, replacing all that it held."""
+    with shared_reports(events.sparkSession, events) as built:
+        for name, report in built.items():
+            report.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{name}")
+
+
 def with_source_day(events: DataFrame) -> DataFrame:
     """Adds ``dt``, the day named by ``source_file``; rows of other files are dropped."""
     return events.withColumn("dt", file_day("source_file")).where(F.col("dt").isNotNull())
@@ -139,8 +163,9 @@ def republish_days(
 def report_consistency(events: DataFrame, shared: dict[str, DataFrame] | None = None) -> DataFrame:
     """Per event date: event and revenue totals of each report, and whether they agree.
 
-    ``shared`` may hold the three reports already computed (as by
-    ``shared_reports``); otherwise each is computed directly from ``events``.
+    ``shared`` may hold the three reports already computed; otherwise each is
+    computed by its own function, so that a fault in one shows. All must also
+    count as many events as the log has rows on that date.
     """
     if shared is not None:
         ec, pc, te = shared["event_count"], shared["product_count"], shared["time_events"]
@@ -164,18 +189,22 @@ def report_consistency(events: DataFrame, shared: dict[str, DataFrame] | None =
     joined = by_type.join(by_product, F.col("date_t").eqNullSafe(F.col("date_p")), "full").join(
         by_interval, F.coalesce(F.col("date_t"), F.col("date_p")).eqNullSafe(F.col("date_i")), "full"
     )
-    joined = joined.select(
-        F.coalesce("date_t", "date_p", "date_i").alias("event_date"),
+    rows = with_event_date(events).groupBy(F.col("event_date").alias("date_l")).agg(F.count("*").alias("log_rows"))
+    date = F.coalesce("date_t", "date_p", "date_i")
+    joined = joined.join(rows, date.eqNullSafe(F.col("date_l")), "full").select(
+        F.coalesce(date, "date_l").alias("event_date"),
+        "log_rows",
         "events_by_type", "events_by_product", "events_by_interval",
         "revenue_by_type", "revenue_by_product", "revenue_by_interval",
     )
     consistent = (
-        F.col("events_by_type").eqNullSafe(F.col("events_by_product"))
+        F.col("events_by_type").eqNullSafe(F.col("log_rows"))
+        & F.col("events_by_type").eqNullSafe(F.col("events_by_product"))
         & F.col("events_by_type").eqNullSafe(F.col("events_by_interval"))
         & F.col("revenue_by_type").eqNullSafe(F.col("revenue_by_product"))
         & F.col("revenue_by_type").eqNullSafe(F.col("revenue_by_interval"))
     )
-    return joined.withColumn("consistent", consistent)
+    return joined.withColumn("consistent", consistent).drop("log_rows")
 
 
 def check_consistency(checked: DataFrame) -> DataFrame:

@@ -66,19 +66,13 @@ def event_count(events: DataFrame, extra_keys: Sequence[str] = (), sort: bool =
     return order_by_revenue(report) if sort else report
 
 
-# Most distinct event types that become columns, as Spark bounds pivot values.
-MAX_DISCOVERED_TYPES = 10000
-
-
-def discover_types(events: DataFrame, limit: int = MAX_DISCOVERED_TYPES) -> list[str | None]:
+def discover_types(events: DataFrame) -> list[str | None]:
     """Distinct event types of the data, sorted, NULL last if present.
 
-    The list is the event vocabulary, not the data; more than ``limit``
-    distinct values would make an unusable schema and is an error.
+    The list is the event vocabulary, not the data. Each type becomes a
+    column, so the report's schema holds them all in any case.
     """
-    found = [r[0] for r in events.select("type_of_event").distinct().limit(limit + 1).collect()]
-    if len(found) > limit:
-        raise ValueError(f"more than {limit} distinct event types; pass event_types explicitly")
+    found = [r[0] for r in events.select("type_of_event").distinct().collect()]
     named = sorted(t for t in found if t is not None)
     return named + ([None] if None in found else [])
 
@@ -96,8 +90,21 @@ def _type_counts(types: Sequence[str | None]) -> list[Column]:
     return out
 
 
-def _type_names(types: Sequence[str | None]) -> list[str]:
-    return ["null" if t is None else t for t in types]
+def _type_names(types: Sequence[str | None], others: Sequence[str]) -> list[str]:
+    """A column name per type: the type itself, ``null`` for NULL.
+
+    Column names ignore case, so a name that an earlier type or one of the
+    report's ``others`` has taken gets the first free suffix of ``_2``, ``_3``...
+    """
+    taken, names = {c.lower() for c in others}, []
+    for t in types:
+        base = name = "null" if t is None else t
+        number = 2
+        while name.lower() in taken:
+            name, number = f"{base}_{number}", number + 1
+        taken.add(name.lower())
+        names.append(name)
+    return names
 
 
 def product_count(
@@ -132,7 +139,7 @@ def product_count(
         raise ValueError(f"scope must be 'day' or 'batch', not {scope!r}")
     if sort:
         report = order_by_key(report, *extra_keys, "product_id", "event_date")
-    return report.toDF(*extra_keys, "product_id", *_type_names(types), *totals)
+    return report.toDF(*extra_keys, "product_id", *_type_names(types, [*extra_keys, "product_id", *totals]), *totals)
 
 
 def time_events(
@@ -166,7 +173,7 @@ def time_events(
         raise ValueError(f"scope must be 'day' or 'batch', not {scope!r}")
     if sort:
         report = order_by_key(report, *extra_keys, "time_interval", "event_date")
-    return report.toDF(*extra_keys, "time_interval", *_type_names(types), *totals)
+    return report.toDF(*extra_keys, "time_interval", *_type_names(types, [*extra_keys, "time_interval", *totals]), *totals)
 
 
 def _batch_scope(

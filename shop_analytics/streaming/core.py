@@ -13,17 +13,14 @@ def read_stream(
     spark: SparkSession,
     folder: str,
     schema: T.StructType,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Parquet files arriving in ``folder`` as a stream of rows.
 
-    ``file_glob`` restricts the stream to matching file names, and
-    ``max_files_per_trigger`` bounds each micro-batch.
+    ``folder`` may be a pattern; ``max_files_per_trigger`` bounds each
+    micro-batch.
     """
     reader = spark.readStream.schema(schema)
-    if file_glob is not None:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -65,8 +62,10 @@ def partition_upsert_sink(path: str, keys: list[str], partition: str) -> Callabl
     the rows already stored are merged with the batch - a changed group
     replaces its old row - staged in a folder of the batch, and then written
     over just those partitions. Work per batch follows the touched
-    partitions, not the whole result, and a replayed batch writes the same
-    rows again.
+    partitions, not the whole result. A batch that stopped while it replaced
+    partitions is replayed from its complete staging folder, because the
+    stored table may have lost some of them; any other replay merges again
+    and writes the same rows.
     """
     from pyspark import StorageLevel
     from pyspark.sql import functions as F
@@ -89,14 +88,16 @@ def partition_upsert_sink(path: str, keys: list[str], partition: str) -> Callabl
             if not fs.exists(hpath):
                 _write_partitions(changed, path, partition)
                 return
-            stored = spark.read.schema(changed.schema).parquet(path).where(touched_filter(values))
-            same_key = [stored[k].eqNullSafe(changed[k]) for k in keys]
-            condition = same_key[0]
-            for c in same_key[1:]:
-                condition = condition & c
-            merged = stored.join(changed.select(*keys), condition, "left_anti").unionByName(changed)
             staging = f"{path.rstrip('/')}_staging/batch_id={batch_id}"
-            merged.write.mode("overwrite").parquet(staging)
+            fs, complete = hadoop_fs(spark, f"{staging}/_SUCCESS")
+            if not fs.exists(complete):
+                stored = spark.read.schema(changed.schema).parquet(path).where(touched_filter(values))
+                same_key = [stored[k].eqNullSafe(changed[k]) for k in keys]
+                condition = same_key[0]
+                for c in same_key[1:]:
+                    condition = condition & c
+                merged = stored.join(changed.select(*keys), condition, "left_anti").unionByName(changed)
+                merged.write.mode("overwrite").parquet(staging)
             _write_partitions(spark.read.schema(changed.schema).parquet(staging), path, partition)
             remove_own_folder(spark, staging)
         finally:

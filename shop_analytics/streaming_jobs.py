@@ -16,18 +16,28 @@ from pyspark.sql import DataFrame, SparkSession
 from shop_analytics.plans.reports import EVENT_COUNT_COLUMNS, PRODUCT_COUNT_COLUMNS
 from shop_analytics.sources import warehouse as wh
 from shop_analytics.sources.storage import run_dir
-from shop_analytics.sources.tables import LOG_LINES_SCHEMA, SHOP_LOG_SCHEMA
+from shop_analytics.sources.tables import LOG_LINES_SCHEMA, SHOP_LOG_SCHEMA, table_path
 from shop_analytics.streaming import ingest, lateness, publish
 from shop_analytics.streaming import reports as sr
 from shop_analytics.streaming.core import read_stream
 
 
+def _table_stream(spark: SparkSession, data_dir: str, name: str, schema, max_files_per_trigger: int | None) -> DataFrame:
+    """A stored table as a stream, whether it is one file or a folder of part files.
+
+    A stream source takes a folder or a pattern, so the path is given as a
+    pattern that only the table itself matches.
+    """
+    path = table_path(data_dir, name)
+    return read_stream(spark, f"{path[:-1]}[{path[-1]}]", schema, max_files_per_trigger)
+
+
 def shop_log_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return read_stream(spark, data_dir, SHOP_LOG_SCHEMA, "shop_log.parquet", max_files_per_trigger)
+    return _table_stream(spark, data_dir, "shop_log", SHOP_LOG_SCHEMA, max_files_per_trigger)
 
 
 def log_lines_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return read_stream(spark, data_dir, LOG_LINES_SCHEMA, "log_lines.parquet", max_files_per_trigger)
+    return _table_stream(spark, data_dir, "log_lines", LOG_LINES_SCHEMA, max_files_per_trigger)
 
 
 def _report(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:

@@ -169,13 +169,12 @@ def test_discovered_type_columns_count_every_stored_type(spark, data_root):
     type_columns = report.columns[1:report.columns.index("event_date")]
     rows = log.select("product_id", utc_date("event_timestamp").alias("d"), "type_of_event").collect()
     expected = Counter((r.product_id, r.d, r.type_of_event) for r in rows)
-    names = ["null" if t is None else t for t in {r.type_of_event for r in rows}]
-    assert sorted(type_columns) == sorted(names)
+    types = reports.discover_types(log)
+    assert set(types) == {r.type_of_event for r in rows} and len(type_columns) == len(types)
     checked = 0
     for row in report.collect():
         values = tuple(row)
-        for i, name in enumerate(type_columns, start=1):
-            stored = None if name == "null" else name
+        for i, stored in enumerate(types, start=1):
             assert values[i] == expected.get((row.product_id, row.event_date, stored), 0)
             checked += 1
     assert checked == report.count() * len(type_columns)

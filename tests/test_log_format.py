@@ -8,7 +8,9 @@ import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from shop_analytics.functions import log_format as lf
 from shop_analytics.sources.log_lines import file_profile, judge_lines, parse_log_lines, quarantined_lines, valid_events
 from tests.helpers import lines_df
 
@@ -158,3 +160,21 @@ def test_typed_events_are_stored_by_file_day(spark, scratch):
     assert [r.file_name for r in day.collect()] == ["log_2025-05-14_000.csv"]
     assert "PartitionFilters: [isnotnull(dt" in day._jdf.queryExecution().executedPlan().toString()
     assert read_typed_events(spark, path).count() == 3
+
+
+def test_second_sixty_is_no_time(spark):
+    row = spark.range(1).select(lf.parse_timestamp(F.lit("2025-05-03 10:11:60")).alias("t")).first()
+    assert row.t is None
+
+
+def test_only_one_trailing_carriage_return_is_dropped(spark):
+    row = spark.range(1).select(lf.parse_amount(lf.strip_line(F.lit("0\r\r"))).alias("a")).first()
+    assert row.a is None
+
+
+def test_very_long_quoted_field(spark):
+    field = "a,b" * 40_000  # made-up text, far longer than any log field
+    line = F.lit(f'u1,"{field}",2025-05-03 10:11:12,"say ""hi""",1')
+    fields = spark.range(1).select(lf.split_fields(line).alias("f"))
+    row = fields.select(F.size("f").alias("n"), lf.field_value("f", 1).alias("long"), lf.field_value("f", 3).alias("said")).first()
+    assert (row.n, row.long, row.said) == (5, field, 'say "hi"')

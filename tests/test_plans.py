@@ -42,19 +42,12 @@ def test_top_k_limits_each_task_before_the_shuffle(log):
     assert "WindowGroupLimit" in p and "Partial" in p
 
 
-def test_catalog_is_broadcast_after_a_size_check(spark, data_root, log):
-    catalog = read_catalog(spark, f"{data_root}/sf0.01")
-    p = plan(audits.catalog_price_lookup(log, catalog))
-    assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p
-
-
-def test_catalog_beyond_the_bound_is_shuffled(spark, data_root, log):
-    from shop_analytics.operators.lookup import attach_catalog
-
+def test_catalog_join_follows_the_size_threshold(spark, data_root, log):
     catalog = read_catalog(spark, f"{data_root}/sf0.01")
+    assert "BroadcastHashJoin" in plan(audits.catalog_price_lookup(log, catalog))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        p = plan(attach_catalog(log, catalog, row_limit=10))
+        p = plan(audits.catalog_price_lookup(log, catalog))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in p and "BroadcastHashJoin" not in p

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 import uuid
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shop_analytics.plans import publish
 from shop_analytics.sources import warehouse as wh
+from shop_analytics.sources.tables import read_shop_log
 from tests.helpers import events_df
 
 DAY_A, DAY_B = dt.date(2024, 3, 1), dt.date(2024, 3, 2)
@@ -152,3 +154,42 @@ def test_shared_aggregate_staging_is_removed(spark, place):
     log = events_df(spark, DAY_A_ROWS + DAY_B_ROWS, with_source=True)
     publish.backfill(spark, log, database, root)
     assert staged() == before
+
+
+def _write_log(folder, day, amounts):
+    """A made-up daily log with one purchase per amount."""
+    lines = [f"u{i},purchase,{day} 10:00:00,p1,{a}" for i, a in enumerate(amounts)]
+    header = "user_id,type_of_event,event_timestamp,product_id,product_revenue"
+    with open(f"{folder}/log_{day}.csv", "w") as file:
+        file.write("\n".join([header, *lines]) + "\n")
+
+
+def test_daily_run_replaces_only_its_day(spark, scratch):
+    logs, database = tempfile.mkdtemp(prefix="logs-", dir=scratch), "daily_run_test"
+    _write_log(logs, "2025-05-01", [1, 2, 3])
+    _write_log(logs, "2025-05-02", [4])
+    for day in ("2025-05-01", "2025-05-02"):
+        publish.run_day(spark, logs, database, f"{scratch}/tables", day)
+    _write_log(logs, "2025-05-01", [7])
+    publish.run_day(spark, logs, database, f"{scratch}/tables", "2025-05-01")
+    rows = spark.table(wh.qualified(database, "event_count")).select("dt", "count_of_event", "event_revenue").collect()
+    assert sorted((str(r[0]), r[1], int(r[2])) for r in rows) == [("2025-05-01", 1, 7), ("2025-05-02", 1, 4)]
+    with pytest.raises(FileNotFoundError):
+        publish.run_day(spark, logs, database, f"{scratch}/tables", "2025-05-03")
+
+
+def test_reports_in_a_folder_are_replaced_whole(spark, data_root, scratch):
+    log = read_shop_log(spark, f"{data_root}/odd")
+    day = log.where("source_file = 'log_2025-05-14.csv'")
+    publish.write_reports(log, f"{scratch}/reports")
+    publish.write_reports(day, f"{scratch}/reports")
+    stored = spark.read.parquet(f"{scratch}/reports/event_count")
+    assert stored.agg({"count_of_event": "sum"}).collect()[0][0] == day.count()
+
+
+def test_consistency_check_finds_a_broken_report(spark, data_root, monkeypatch):
+    from shop_analytics import jobs
+    whole = publish.time_events
+    monkeypatch.setattr(publish, "time_events", lambda events, **more: whole(events.where("product_id IS NOT NULL"), **more))
+    with pytest.raises(ValueError, match="disagree"):
+        jobs.report_consistency_check(spark, f"{data_root}/odd")

@@ -170,3 +170,38 @@ def test_late_events_go_to_the_side_output(spark, data_root, arrivals, scratch):
     assert late.count() == expected_late
     assert windows.agg({"total_event_count": "sum"}).collect()[0][0] == counted
     assert late.where("late_reason = 'window_closed'").count() > 0
+
+
+def test_streams_read_a_table_of_part_files(spark, data_root, scratch):
+    from shop_analytics import streaming_jobs
+    from shop_analytics.sources.tables import read_log_lines, read_shop_log
+
+    read_shop_log(spark, f"{data_root}/odd").repartition(3).write.parquet(f"{scratch}/shop_log.parquet")
+    read_log_lines(spark, f"{data_root}/odd").repartition(3).write.parquet(f"{scratch}/log_lines.parquet")
+    for job in ("streaming_event_count", "streaming_product_count", "streaming_time_events",
+                "streaming_daily_active_users", "streaming_daily_publish", "streaming_log_ingest"):
+        parts, single = (getattr(streaming_jobs, job)(spark, d) for d in (scratch, f"{data_root}/odd"))
+        assert parts.count() == single.count() > 0
+        assert parts.exceptAll(single).count() == 0
+
+
+def test_upsert_survives_a_stop_while_it_replaces_partitions(spark, scratch, monkeypatch):
+    import shutil
+
+    from shop_analytics.streaming import core
+
+    path, schema = f"{scratch}/report", "day string, kind string, n long"
+    sink = core.partition_upsert_sink(path, ["day", "kind"], "day")
+    sink(spark.createDataFrame([("d1", "a", 1), ("d1", "b", 1), ("d2", "a", 1)], schema), 0)
+    batch = spark.createDataFrame([("d1", "a", 5)], schema)
+
+    def stop(rows, path, partition):
+        shutil.rmtree(f"{path}/day=d1")  # the test's own folder, as a stopped overwrite leaves it
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(core, "_write_partitions", stop)
+        sink(batch, 1)
+    sink(batch, 1)
+    stored = spark.read.schema(schema).parquet(path)
+    assert sorted(map(tuple, stored.select("day", "kind", "n").collect())) == [("d1", "a", 5), ("d1", "b", 1), ("d2", "a", 1)]
