@@ -1,7 +1,7 @@
 """DuckDB SQL stating the result of each exactly defined job, keyed by job name.
 
 Each statement runs over the stored tables registered as DuckDB views under
-their names (``shop_log``, ``log_lines``, ``product_catalog``). Jobs whose
+their names (``shop_log``, ``log_lines``, ``product_catalog``, ``log_arrivals``). Jobs whose
 result is an estimate, a forecast or a sample have no entry; their tests
 check error bounds instead.
 """
@@ -9,7 +9,9 @@ check error bounds instead.
 from __future__ import annotations
 
 from shop_analytics.plans import analytics_sql as a
+from shop_analytics.plans import arrivals_sql as v
 from shop_analytics.plans import audits_sql as u
+from shop_analytics.plans import behavior_sql as b
 from shop_analytics.plans import reports_sql as r
 from shop_analytics.sources import log_lines_sql as ll
 
@@ -50,6 +52,10 @@ def expected_sql() -> dict[str, str]:
         "interval_event_share": a.INTERVAL_EVENT_SHARE,
         "weekday_interval_profile": a.WEEKDAY_INTERVAL_PROFILE,
         "event_count_rollup": a.EVENT_COUNT_ROLLUP,
+        "user_sessions": b.USER_SESSIONS,
+        "abandoned_carts": b.ABANDONED_CARTS,
+        "daily_file_arrival_lag": v.DAILY_FILE_ARRIVAL_LAG,
+        "event_date_revisions": v.EVENT_DATE_REVISIONS,
         "late_event_audit": u.LATE_EVENT_AUDIT,
         "duplicate_event_audit": u.DUPLICATE_EVENT_AUDIT,
         "unknown_product_audit": u.UNKNOWN_PRODUCT_AUDIT,

@@ -19,12 +19,13 @@ from shop_analytics.operators.dated import interval_events, with_event_date
 from shop_analytics.operators.dedup import drop_exact_copies
 from shop_analytics.operators.lookup import with_price
 from shop_analytics.operators.sorts import order_by_key, order_by_revenue
-from shop_analytics.plans import analytics, audits, publish, reports
+from shop_analytics.plans import analytics, arrivals, audits, behavior, publish, reports
 from shop_analytics.sources import ingest, log_lines, warehouse
 from shop_analytics.sources.csv_log import write_daily_logs
 from shop_analytics.sources.storage import run_dir
 from shop_analytics.sources.synthetic import synth_events
 from shop_analytics.sources.tables import (
+    read_arrivals,
     read_catalog,
     read_log_lines,
     read_shop_log,
@@ -190,6 +191,31 @@ def user_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.user_cohort_retention(read_shop_log(spark, data_dir))
 
 
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's visits with length, events, products, purchases and revenue."""
+    return behavior.user_sessions(read_shop_log(spark, data_dir))
+
+
+def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products left in users' carts, with the catalog price at stake."""
+    return behavior.abandoned_carts(read_shop_log(spark, data_dir), read_catalog(spark, data_dir))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten catalog products to offer each user next."""
+    return behavior.product_recommendations(read_shop_log(spark, data_dir), read_catalog(spark, data_dir))
+
+
+def daily_file_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours from each day's end to the arrival of its log files."""
+    return arrivals.daily_file_arrival_lag(read_arrivals(spark, data_dir))
+
+
+def event_date_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each event date's count and revenue grew as log files arrived."""
+    return arrivals.event_date_revisions(read_shop_log(spark, data_dir), read_arrivals(spark, data_dir))
+
+
 def user_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user and date: type counts and net revenue; NULL users left out."""
     return analytics.user_daily_activity(read_shop_log(spark, data_dir))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shop_analytics.functions import count_type, is_type, iso_weekday, week_start
 from shop_analytics.operators.dated import with_event_date, with_event_hour, with_time_interval
 from shop_analytics.operators.topk import top_k
+from shop_analytics.plans.audits import file_day
 
 
 def _rows() -> Column:
@@ -214,10 +215,12 @@ def weekday_interval_profile(events: DataFrame) -> DataFrame:
     per_day = timed.groupBy("event_date", "time_interval").agg(_rows().alias("n")).withColumn(
         "weekday", iso_weekday("event_date")
     )
-    events_per_slot = per_day.groupBy("weekday", "time_interval").agg(F.sum("n").alias("events"))
-    days = per_day.groupBy("weekday").agg(F.countDistinct("event_date").alias("days"))
-    joined = events_per_slot.join(days, on="weekday", how="inner")
-    return joined.select(
+    # A weekday's dates are counted over the daily totals: each date once, at its first interval.
+    first_of_date = F.row_number().over(Window.partitionBy("weekday", "event_date").orderBy("time_interval")) == 1
+    slots = per_day.withColumn("first", first_of_date).groupBy("weekday", "time_interval").agg(
+        F.sum("n").alias("events"), F.count_if("first").alias("dates")
+    )
+    return slots.withColumn("days", F.sum("dates").over(Window.partitionBy("weekday"))).select(
         "weekday",
         "time_interval",
         "events",
@@ -376,58 +379,70 @@ def approx_purchase_value_quantiles(events: DataFrame, accuracy: int = 10000) ->
 def event_volume_forecast(events: DataFrame, horizon_days: int = 7) -> DataFrame:
     """Forecast daily events and net revenue per event type for the next days.
 
-    For each type, the daily history is fitted with a least-squares line over
-    the day number plus a weekday effect (the mean residual per ISO weekday),
-    all as grouped aggregates; the forecast covers ``horizon_days`` days after
-    the last date of the history. Counts are never forecast below zero.
-    """
-    history = with_event_date(events).where(F.col("event_date").isNotNull()).groupBy(
-        "type_of_event", "event_date"
-    ).agg(_rows().alias("events"), F.coalesce(F.sum("product_revenue"), F.lit(0)).alias("revenue"))
-    day_no = F.unix_date("event_date")
-    hist = history.withColumn("x", day_no.cast("double")).withColumn("weekday", iso_weekday("event_date"))
-    fit = hist.groupBy("type_of_event").agg(
-        F.regr_slope("events", "x").alias("b_events"),
-        F.regr_intercept("events", "x").alias("a_events"),
-        F.regr_slope(F.col("revenue").cast("double"), "x").alias("b_revenue"),
-        F.regr_intercept(F.col("revenue").cast("double"), "x").alias("a_revenue"),
-        F.avg("events").alias("mean_events"),
-        F.avg(F.col("revenue").cast("double")).alias("mean_revenue"),
-        F.max("event_date").alias("last_date"),
-        F.count(F.lit(1)).alias("history_days"),
-    )
-
-    def line(prefix: str, mean: str) -> Column:
-        # A single day of history has no slope: the forecast is its mean.
-        return F.coalesce(
-            F.col(f"a_{prefix}") + F.col(f"b_{prefix}") * F.col("x"), F.col(mean)
-        )
+    The history runs from the first to the last day that a daily log file
+    names, as only those days were delivered; dates outside it hold a few late
+    or early events. A day without events of a type counts as 0. Each type is
+    fitted with a least-squares line over the day number plus a weekday effect
+    (the mean residual per ISO weekday). All types are forecast for the same
+    ``horizon_days`` days after the history; counts never fall below zero.
 
-    resid = hist.join(fit, on="type_of_event").select(
-        "type_of_event",
-        "weekday",
-        (F.col("events") - line("events", "mean_events")).alias("r_events"),
-        (F.col("revenue").cast("double") - line("revenue", "mean_revenue")).alias("r_revenue"),
-    ).groupBy("type_of_event", "weekday").agg(
-        F.avg("r_events").alias("w_events"), F.avg("r_revenue").alias("w_revenue")
+    The log is read once; all else works on one row per (type, day). Without
+    file names of days, the history spans all event dates.
+    """
+    daily = with_event_date(events).groupBy("type_of_event", "event_date").agg(
+        _rows().alias("events"),
+        F.coalesce(F.sum("product_revenue").cast("double"), F.lit(0.0)).alias("revenue"),
+        F.min(file_day("source_file")).alias("first_file"),
+        F.max(file_day("source_file")).alias("last_file"),
     )
-    future = fit.select(
+    everything = Window.partitionBy(F.lit(0))
+    spanned = daily.select(
         "*",
-        F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("ahead"),
-    ).withColumn("forecast_date", F.date_add("last_date", F.col("ahead"))).withColumn(
-        "x", F.unix_date("forecast_date").cast("double")
-    ).withColumn("weekday", iso_weekday("forecast_date"))
-    joined = future.join(resid, on=["type_of_event", "weekday"], how="left")
-    events_hat = line("events", "mean_events") + F.coalesce(F.col("w_events"), F.lit(0.0))
-    revenue_hat = line("revenue", "mean_revenue") + F.coalesce(F.col("w_revenue"), F.lit(0.0))
-    return joined.select(
-        "type_of_event",
-        "forecast_date",
-        F.col("ahead").alias("days_ahead"),
-        F.greatest(events_hat, F.lit(0.0)).alias("forecast_events"),
-        F.round(revenue_hat, 2).alias("forecast_revenue"),
-        "history_days",
+        F.coalesce(F.min("first_file").over(everything), F.min("event_date").over(everything)).alias("first_day"),
+        F.coalesce(F.max("last_file").over(everything), F.max("event_date").over(everything)).alias("last_day"),
+    )
+    dated = F.when(F.col("event_date").isNotNull(), F.struct("event_date", F.struct("events", "revenue")))
+    day = F.col("day")
+    in_history = day <= F.col("last_day")
+    days = (
+        spanned.groupBy("type_of_event", "first_day", "last_day")
+        .agg(F.map_from_entries(F.collect_list(dated)).alias("by_date"))
+        .select("*", F.explode(F.sequence("first_day", F.date_add("last_day", horizon_days))).alias("day"))
+        .select(
+            "type_of_event",
+            day,
+            "last_day",
+            F.unix_date(day).cast("double").alias("x"),
+            iso_weekday("day").alias("weekday"),
+            *[
+                F.when(in_history, F.coalesce(F.col("by_date")[day][c].cast("double"), F.lit(0.0))).alias(c)
+                for c in ("events", "revenue")
+            ],
+        )
     )
+    of_type = Window.partitionBy("type_of_event")
+    of_weekday = Window.partitionBy("type_of_event", "weekday")
+
+    def fitted(c: str) -> Column:
+        # A single day of history has no slope: the forecast is its mean.
+        slope = F.coalesce(F.regr_slope(c, "x").over(of_type), F.lit(0.0))
+        mean_x = F.avg(F.when(F.col(c).isNotNull(), F.col("x"))).over(of_type)
+        return F.avg(c).over(of_type) + slope * (F.col("x") - mean_x)
+
+    lines = days.select("*", *[fitted(c).alias(f"{c}_line") for c in ("events", "revenue")])
+
+    def forecast(c: str) -> Column:
+        weekday_effect = F.avg(F.col(c) - F.col(f"{c}_line")).over(of_weekday)
+        return F.col(f"{c}_line") + F.coalesce(weekday_effect, F.lit(0.0))
+
+    return lines.select(
+        "type_of_event",
+        day.alias("forecast_date"),
+        F.datediff("day", "last_day").alias("days_ahead"),
+        F.greatest(forecast("events"), F.lit(0.0)).alias("forecast_events"),
+        F.round(forecast("revenue"), 2).alias("forecast_revenue"),
+        F.count("events").over(of_type).alias("history_days"),
+    ).where(F.col("days_ahead") > 0)
 
 
 def user_cohort_retention(events: DataFrame) -> DataFrame:

@@ -191,20 +191,16 @@ def _batch_scope(
     the key, which gives the same rows without a second shuffle of the log.
     """
     w = Window.partitionBy(*key)
+    counts = [F.sum(c).over(w).alias(c) for c in count_names]
+    if unmatched_null_key is None:
+        return per_day.select(*key, *counts, *day_columns)
+    matched = F.col(unmatched_null_key).isNotNull()
     spread = per_day.select(
-        *key, *[F.sum(c).over(w).alias(c) for c in count_names], *day_columns
+        *key, *counts, *day_columns, F.row_number().over(w.orderBy("event_date")).alias("_row")
     )
-    if unmatched_null_key is None:
-        return spread
-    is_null = F.col(unmatched_null_key).isNull()
-    matched = spread.where(~is_null)
-    unmatched = (
-        per_day.where(is_null)
-        .groupBy(*key)
-        .agg(*[F.sum(c).alias(c) for c in count_names])
-        .select(*key, *count_names, *[F.lit(None).cast(per_day.schema[c].dataType).alias(c) for c in day_columns])
+    return spread.where(matched | (F.col("_row") == 1)).select(
+        *key, *count_names, *[F.when(matched, F.col(c)).alias(c) for c in day_columns]
     )
-    return matched.unionByName(unmatched)
 
 
 # How partial reports of the same groups combine: grouping columns, columns

@@ -5,7 +5,8 @@ A data folder holds one Parquet dataset per table, ``<name>.parquet``:
 * ``shop_log``        - one row per received event, typed with the five log
   fields plus ``source_file``, the daily file that delivered it;
 * ``log_lines``       - the raw text of the daily CSV files, one row per line;
-* ``product_catalog`` - one row per product with name, category and price.
+* ``product_catalog`` - one row per product with name, category and price;
+* ``log_arrivals``    - one row per log file received, with its arrival time.
 
 Readers declare their schemas instead of inferring them, so a missing or
 retyped column fails at once rather than deep inside a report.
@@ -46,6 +47,10 @@ CATALOG_SCHEMA = T.StructType(
     ]
 )
 
+ARRIVALS_SCHEMA = T.StructType(
+    [T.StructField("file_name", T.StringType()), T.StructField("arrived_at", T.TimestampType())]
+)
+
 SHOP_LOG_COLUMNS = tuple(f.name for f in SHOP_LOG_SCHEMA.fields)
 
 
@@ -70,3 +75,8 @@ def read_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product catalog, one row per product."""
     return read_table(spark, data_dir, "product_catalog", CATALOG_SCHEMA)
+
+
+def read_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival times of the log files, one row per file."""
+    return read_table(spark, data_dir, "log_arrivals", ARRIVALS_SCHEMA)

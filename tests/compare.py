@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-SHOP_TABLES = ("shop_log", "log_lines", "product_catalog")
+SHOP_TABLES = ("shop_log", "log_lines", "product_catalog", "log_arrivals")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

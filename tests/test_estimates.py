@@ -8,9 +8,11 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from shop_analytics.operators.dated import with_event_date
 from shop_analytics.plans import analytics
 from shop_analytics.sources.synthetic import dense_index, synth_events
 from shop_analytics.sources.tables import read_catalog, read_shop_log
+from tests.helpers import events_df
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -137,27 +139,42 @@ def test_forecast_covers_each_type_for_the_horizon(log):
 
 
 def test_forecast_beats_the_flat_mean_on_a_held_out_week(spark, data_root):
-    from shop_analytics.functions import utc_date
-
-    dated = read_shop_log(spark, f"{data_root}/sf0.1").withColumn("d", utc_date("event_timestamp"))
-    known = dated.where(F.col("type_of_event").isin("view", "cart", "purchase", "return"))
-    train = known.where("d BETWEEN DATE'2025-05-01' AND DATE'2025-05-21'")
-    held_out = known.where("d BETWEEN DATE'2025-05-22' AND DATE'2025-05-28'")
-    actual = {(r.type_of_event, r.d): r["count"] for r in held_out.groupBy("type_of_event", "d").count().collect()}
+    """Learns from the files of three weeks as delivered, late events included."""
+    log = read_shop_log(spark, f"{data_root}/sf0.1").where(F.col("type_of_event").isin("view", "cart", "purchase", "return"))
+    train = log.where("source_file <= 'log_2025-05-21.csv'")
+    by_day = with_event_date(log).groupBy("type_of_event", "event_date").count()
+    held_out = by_day.where("event_date BETWEEN DATE'2025-05-22' AND DATE'2025-05-28'")
+    actual = {(r.type_of_event, r.event_date): r["count"] for r in held_out.collect()}
     forecast = {
         (r.type_of_event, r.forecast_date): r.forecast_events
-        for r in analytics.event_volume_forecast(train.drop("d"), horizon_days=7).collect()
-    }
-    means = {
-        r.type_of_event: r.m
-        for r in train.groupBy("type_of_event", "d").count().groupBy("type_of_event").agg(F.avg("count").alias("m")).collect()
+        for r in analytics.event_volume_forecast(train, horizon_days=7).collect()
     }
+    assert set(forecast) == set(actual)
+    means = {r.type_of_event: r["count"] / 21 for r in train.groupBy("type_of_event").count().collect()}
     total = sum(actual.values())
     forecast_error = sum(abs(forecast[k] - v) for k, v in actual.items()) / total
     mean_error = sum(abs(means[k[0]] - v) for k, v in actual.items()) / total
     assert forecast_error < mean_error and forecast_error < 0.1
 
 
+def test_forecast_ignores_edge_days_and_counts_absent_days_as_zero(spark):
+    rows = []
+    for d in range(1, 15):  # two weeks of ten views a day, refunds on one day only
+        name = f"log_2025-05-{d:02d}.csv"
+        rows += [("u", "view", f"2025-05-{d:02d} 10:00:00", "p", "0", name)] * 10
+        rows += [("u", None, f"2025-05-{d:02d} 10:00:00", "p", "2", name)] * 3
+    rows += [("u", "refund", "2025-05-03 10:00:00", "p", "7", "log_2025-05-03.csv")] * 14
+    rows += [("u", "view", "2025-04-29 10:00:00", "p", "0", "log_2025-05-01.csv")]
+    rows += [("u", "view", "2025-05-15 00:10:00", "p", "0", "log_2025-05-14.csv")]
+    got = analytics.event_volume_forecast(events_df(spark, rows, with_source=True), horizon_days=3).collect()
+    assert {str(r.forecast_date) for r in got} == {"2025-05-15", "2025-05-16", "2025-05-17"}
+    assert len(got) == 9 and {r.history_days for r in got} == {14}
+    assert all(abs(r.forecast_events - 10) < 1e-6 for r in got if r.type_of_event == "view")
+    assert all(abs(r.forecast_events - 3) < 1e-6 and r.forecast_revenue == 6 for r in got if r.type_of_event is None)
+    assert all(r.forecast_events < 8 for r in got if r.type_of_event == "refund")
+
+
+
 def test_discovered_type_columns_count_every_stored_type(spark, data_root):
     from collections import Counter
 

@@ -56,3 +56,15 @@ def test_catalog_join_follows_the_size_threshold(spark, data_root, log):
 def test_batch_scope_does_not_join(log):
     p = plan(reports.product_count(log, scope="batch"))
     assert "Join" not in p and "Window" in p
+
+
+@pytest.mark.parametrize(
+    "build",
+    [
+        lambda log: reports.product_count(log, scope="batch"),
+        analytics.weekday_interval_profile,
+        analytics.event_volume_forecast,
+    ],
+)
+def test_whole_log_profiles_scan_the_log_once(log, build):
+    assert plan(build(log)).count("FileScan parquet") == 1
