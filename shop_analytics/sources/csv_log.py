@@ -18,21 +18,23 @@ from shop_analytics.functions import log_format as lf
 from shop_analytics.sources.log_lines import day_prefix, yesterday
 from shop_analytics.sources.storage import hadoop_fs
 
-BYTE_ORDER_MARK = "\ufeff"
+# Splits no line: the CSV reader is used for skipping each file's first line, not for its fields.
+NO_SEPARATOR = "\u0001\u0002\u0001\u0002"
 
 
 def read_events(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Typed events of CSV log files, with ``source_file``.
 
-    Header lines (with or without a byte-order mark) and blank lines are
-    skipped; a field that does not parse becomes NULL and its row is kept.
+    Each file's first line is its header, whatever it says, and is skipped, as
+    are blank lines; a field that does not parse becomes NULL and its row is kept.
     ``source_file`` is the log's name: the file itself, or the ``log_...``
     folder that holds the part files of one written log.
     """
-    raw = spark.read.option("recursiveFileLookup", True).text(paths)
+    raw = spark.read.options(recursiveFileLookup=True, header=True, sep=NO_SEPARATOR, quote="").csv(
+        paths, schema="value string"
+    )
     line = lf.strip_line("value")
-    is_header = F.regexp_replace(line, "^" + BYTE_ORDER_MARK, "") == F.lit(lf.LOG_HEADER)
-    body = raw.where(~is_header & ~lf.is_blank("value"))
+    body = raw.where(~lf.is_blank("value"))
     source = F.regexp_extract(F.col("_metadata.file_path"), r"(log_[^/]+)(?:/[^/]+)?$", 1)
     split = body.select(
         lf.split_fields(line).alias("fields"),
@@ -72,7 +74,8 @@ def write_daily_logs(events: DataFrame, root: str, single_file: bool = True) ->
     decimals, NULL as an empty field; fields holding a comma or quote are
     quoted with doubled quotes, and white space is kept.
 
-    Returns one row per written log: ``file_name`` and ``row_count``.
+    Returns one row per written log, counted from the files: ``file_name`` and
+    ``row_count``, the lines after the header.
     """
     columns = [*lf.LOG_FIELDS, "source_file"]
     by_time = [F.col("source_file"), F.col("event_timestamp").asc_nulls_first()]
@@ -91,7 +94,8 @@ def write_daily_logs(events: DataFrame, root: str, single_file: bool = True) ->
         .csv(root)
     )
     _name_logs(events.sparkSession, root, single_file)
-    return events.groupBy(F.col("source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("row_count"))
+    written = read_events(events.sparkSession, root)
+    return written.groupBy(F.col("source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def _name_logs(spark: SparkSession, root: str, single_file: bool) -> None:

@@ -1,81 +1,80 @@
 """Incremental, exactly-once ingest of raw log files into the typed event table.
 
-The typed table is partitioned by ``file_name``; a manifest table lists the
-files that are done. A run:
+A manifest table lists the files that are done, each with the number of the run
+that added it. The typed table is partitioned by the files' day and that run. A run:
 
-1. lists the files of the source not yet in the manifest (a list of names,
-   not rows);
-2. parses their lines and writes them with a dynamic partition overwrite, so
-   a file written again replaces its own partition instead of adding to it;
+1. stages the names of the source's files that the manifest lacks;
+2. parses their lines and writes them under the next free run number;
 3. only then appends the files to the manifest.
 
-A run that stops after step 2 leaves files that are written but not marked
-done; the next run writes them again, replacing them, and marks them. No row
-is lost or repeated, and a run with no new files writes nothing.
+A run that stops after step 2 leaves rows under a number that the manifest
+doesn't know. The next run takes the same number and at least the same files, so
+it replaces those rows. No row is lost or repeated, and a run with no new files
+writes nothing. File names stay in tables and never pass through the driver.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shop_analytics.sources.log_lines import parse_log_lines
-from shop_analytics.sources.storage import hadoop_fs
+from shop_analytics.sources.storage import hadoop_fs, remove_own_folder, run_dir
 from shop_analytics.sources.tables import EVENT_SCHEMA
 
 TYPED_TABLE_SCHEMA = T.StructType(
-    [T.StructField("line_no", T.LongType())] + EVENT_SCHEMA.fields + [T.StructField("file_name", T.StringType())]
-)
-MANIFEST_SCHEMA = T.StructType(
-    [T.StructField("file_name", T.StringType()), T.StructField("ingested_at", T.TimestampType())]
+    [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())] + EVENT_SCHEMA.fields
 )
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = hadoop_fs(spark, path)
-    return fs.exists(hpath)
+MANIFEST_SCHEMA = "file_name string, run int, ingested_at timestamp"
 
 
 def done_files(spark: SparkSession, manifest: str) -> DataFrame:
     """Files recorded as fully ingested."""
-    if not _exists(spark, manifest):
+    fs, hpath = hadoop_fs(spark, manifest)
+    if not fs.exists(hpath):
         return spark.createDataFrame([], MANIFEST_SCHEMA)
     return spark.read.schema(MANIFEST_SCHEMA).parquet(manifest)
 
 
-def pending_files(spark: SparkSession, lines: DataFrame, manifest: str) -> list[str]:
-    """Names of source files not yet done, in name order."""
-    names = lines.select("file_name").distinct().join(done_files(spark, manifest), "file_name", "left_anti")
-    return sorted(r.file_name for r in names.collect())
+def next_run(spark: SparkSession, manifest: str) -> int:
+    """The first run number that the manifest does not hold."""
+    return done_files(spark, manifest).agg(F.coalesce(F.max("run") + 1, F.lit(0))).first()[0]
 
 
-def ingest_files(spark: SparkSession, lines: DataFrame, files: list[str], table: str, manifest: str) -> None:
-    """Writes the parsed rows of ``files`` into ``table``, then marks them done."""
-    if not files:
-        return
-    typed = parse_log_lines(lines.where(F.col("file_name").isin(*files)))
+def write_run(lines: DataFrame, files: DataFrame, table: str, run: int) -> None:
+    """Parses the lines of ``files`` and writes them as run ``run``, replacing what a stopped one left."""
+    day = F.regexp_extract("file_name", r"^log_(\d{4}-\d{2}-\d{2})", 1)
+    typed = parse_log_lines(lines.join(files, "file_name", "left_semi"))
     (
-        typed.select(*[f.name for f in TYPED_TABLE_SCHEMA.fields])
+        typed.select(*TYPED_TABLE_SCHEMA.names, day.alias("file_day"), F.lit(run).alias("run"))
+        .hint("rebalance", F.col("file_day"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_name")
+        .partitionBy("file_day", "run")
         .parquet(table)
     )
-    now = dt.datetime.now(dt.timezone.utc)
-    spark.createDataFrame([(f, now) for f in files], MANIFEST_SCHEMA).write.mode("append").parquet(manifest)
 
 
-def ingest_new_files(spark: SparkSession, lines: DataFrame, table: str, manifest: str) -> list[str]:
-    """One ingest run over the files not yet done; returns the files it added."""
-    files = pending_files(spark, lines, manifest)
-    ingest_files(spark, lines, files, table, manifest)
-    return files
+def ingest_new_files(spark: SparkSession, lines: DataFrame, table: str, manifest: str) -> int:
+    """One ingest run over the files not yet done; returns how many it added."""
+    staging = run_dir(spark, "pending-files")
+    done = done_files(spark, manifest)
+    lines.select("file_name").distinct().join(done, "file_name", "left_anti").write.parquet(staging)
+    try:
+        files = spark.read.parquet(staging)
+        added = files.count()
+        if added:
+            run = next_run(spark, manifest)
+            write_run(lines, files, table, run)
+            files.select("file_name", F.lit(run).alias("run"), F.current_timestamp().alias("ingested_at")).write.mode(
+                "append"
+            ).parquet(manifest)
+        return added
+    finally:
+        remove_own_folder(spark, staging)
 
 
 def read_typed_table(spark: SparkSession, table: str) -> DataFrame:
     """The typed event table, with ``file_name`` and ``line_no`` first."""
-    typed = spark.read.schema(TYPED_TABLE_SCHEMA).parquet(table)
-    return typed.select("file_name", "line_no", *[f.name for f in EVENT_SCHEMA.fields])
+    return spark.read.schema(TYPED_TABLE_SCHEMA).parquet(table).select(*TYPED_TABLE_SCHEMA.names)

@@ -118,20 +118,19 @@ def replace_partitions(spark: SparkSession, report: DataFrame, table: str) -> No
     """Replaces every partition named by the ``dt`` column of ``report``.
 
     One dynamic partition overwrite writes all days in a single job; days
-    absent from ``report`` are untouched.
+    absent from ``report`` are untouched. Rows are first brought together by
+    day, so a day becomes few files however many tasks computed it, while a
+    large day is still split.
     """
-    cols = _columns(spark, table)
-    view = f"replace_{uuid.uuid4().hex[:12]}"
-    report.select(*cols, "dt").createOrReplaceTempView(view)
+    by_day = report.select(*_columns(spark, table), "dt").hint("rebalance", F.col("dt"))
+    # Catalog tables take the overwrite mode from the session only.
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
     try:
-        select_list = ", ".join(_quote(c) for c in cols + ["dt"])
-        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (dt) SELECT {select_list} FROM {_quote(view)}")
+        by_day.write.mode("overwrite").insertInto(table)
     finally:
         spark.conf.set(key, before)
-        spark.catalog.dropTempView(view)
     spark.catalog.refreshTable(table)
 
 

@@ -35,6 +35,7 @@ def publish_sink(spark: SparkSession, landing: str, database: str, root: str):
                 return
             (
                 fine.withColumn("batch_id", F.lit(batch_id))
+                .hint("rebalance", F.col("dt"))
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("dt", "batch_id")

@@ -105,3 +105,15 @@ def test_one_file_per_source_file_or_parts_for_large_days(spark, scratch):
     assert sorted(map(str, (tuple(r) for r in read_events(spark, single).collect()))) == sorted(
         map(str, (tuple(r) for r in read_events(spark, parts).collect()))
     )
+
+
+def test_the_header_is_the_first_line_by_position(spark, scratch):
+    """Made-up log: an unusual header first, the usual header text again among the data."""
+    line = "u1,view,2025-05-14 10:00:00,prod_1,0"
+    usual = "user_id,type_of_event,event_timestamp,product_id,product_revenue"
+    path = f"{scratch}/log_2025-05-14.csv"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("\n".join(["user,type,time,product,amount", line, "", usual, ' "a", b' + "x" * 100_000 + ",,,"]) + "\n")
+    got = read_events(spark, path).collect()
+    assert [r.type_of_event for r in got][:2] == ["view", "type_of_event"]
+    assert len(got) == 3 and got[1].event_timestamp is None

@@ -17,15 +17,14 @@ def test_runs_in_arrival_order_with_a_stop(spark, data_root, scratch):
     table, manifest = f"{scratch}/events", f"{scratch}/manifest"
     first, second = files[:10], files[:20]
     arrived = lines.where(lines.file_name.isin(*first))
-    assert ingest.ingest_new_files(spark, arrived, table, manifest) == first
+    assert ingest.ingest_new_files(spark, arrived, table, manifest) == len(first)
     # A run that stops after writing its rows but before marking its files done.
-    stopped = [f for f in second if f not in first]
-    ingest.parse_log_lines(lines.where(lines.file_name.isin(*stopped)))
-    typed = parse_log_lines(lines.where(lines.file_name.isin(*stopped)))
-    typed.select(*[f.name for f in ingest.TYPED_TABLE_SCHEMA.fields]).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("file_name").parquet(table)
-    assert ingest.ingest_new_files(spark, lines.where(lines.file_name.isin(*second)), table, manifest) == stopped
-    assert ingest.ingest_new_files(spark, lines, table, manifest) == files[20:]
-    assert ingest.ingest_new_files(spark, lines, table, manifest) == []
+    later = lines.where(lines.file_name.isin(*second))
+    stopped = later.select("file_name").distinct().where(~later.file_name.isin(*first))
+    ingest.write_run(later, stopped, table, ingest.next_run(spark, manifest))
+    assert ingest.done_files(spark, manifest).count() == len(first)
+    assert ingest.ingest_new_files(spark, later, table, manifest) == len(second) - len(first)
+    assert ingest.ingest_new_files(spark, lines, table, manifest) == len(files) - len(second)
+    assert ingest.ingest_new_files(spark, lines, table, manifest) == 0
+    assert sorted(r.file_name for r in ingest.done_files(spark, manifest).collect()) == files
     assert same_rows(ingest.read_typed_table(spark, table), parse_log_lines(lines))

@@ -193,3 +193,17 @@ def test_consistency_check_finds_a_broken_report(spark, data_root, monkeypatch):
     monkeypatch.setattr(publish, "time_events", lambda events, **more: whole(events.where("product_id IS NOT NULL"), **more))
     with pytest.raises(ValueError, match="disagree"):
         jobs.report_consistency_check(spark, f"{data_root}/odd")
+
+
+def test_days_are_replaced_apart_and_in_few_files(spark, scratch):
+    database = f"reports_{uuid.uuid4().hex[:12]}"
+    table = wh.ensure_tables(spark, database, scratch, tables=["event_count"])[0]
+    rows = spark.range(0, 4000, 1, 16).selectExpr(
+        "DATE'2025-05-01' AS event_date", "'view' AS type_of_event", "id AS count_of_event",
+        "CAST(0 AS DECIMAL(22,2)) AS event_revenue", "date_add(DATE'2025-05-01', CAST(id % 4 AS INT)) AS dt",
+    )
+    wh.replace_partitions(spark, rows, table)
+    wh.replace_partitions(spark, rows.where("dt = DATE'2025-05-02' AND count_of_event < 100"), table)
+    counts = {str(r.dt): r["count"] for r in spark.table(table).groupBy("dt").count().collect()}
+    assert counts == {"2025-05-01": 1000, "2025-05-02": 25, "2025-05-03": 1000, "2025-05-04": 1000}
+    assert spark.table(table).select("_metadata.file_path").distinct().count() == 4
