@@ -94,6 +94,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of tokens of every document by a vocabulary of 32,000 scored pieces."""
-    vocabulary = token_counts.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return token_counts.count_tokens(_table(spark, data_dir, "documents"), vocabulary)
+    """The number of tokens of every document by 32,000 pieces, scored by their frequency in all documents."""
+    docs = _table(spark, data_dir, "documents")
+    vocabulary = token_counts.estimate_vocabulary(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return token_counts.count_tokens(docs, vocabulary)

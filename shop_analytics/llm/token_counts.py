@@ -4,11 +4,16 @@ An Aho-Corasick automaton names every vocabulary piece inside a word, and one
 pass over the places where pieces end keeps the best score up to there and the
 number of pieces on the way. Equal scores are settled like the tokenizer does:
 the path whose last piece starts first stays.
+
+A vocabulary of merged pairs has merge ranks in place of log-probabilities. Its
+pieces get theirs from how often they occur when the merges split all documents.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -23,6 +28,10 @@ WORD_START = "▁"
 UNKNOWN_PENALTY = 10.0
 #: Words whose counts one Python worker keeps, and the longest of them.
 CACHED_WORDS, CACHED_LENGTH = 700_000, 40
+#: Distinct words that a task gathers before it splits them into pieces.
+GATHERED_WORDS = 200_000
+#: Occurrences that every piece has before any is counted.
+PRIOR_COUNT = 0.5
 
 
 def read_vocabulary(model_path: str) -> list[tuple[str, float]]:
@@ -33,6 +42,54 @@ def read_vocabulary(model_path: str) -> list[tuple[str, float]]:
     return [(model.id_to_piece(i), model.get_score(i)) for i in range(model.get_piece_size())]
 
 
+def _words(text: str) -> list[str]:
+    """The words of a text: every space starts one, and a mark counts as a space."""
+    return text.replace(WORD_START, " ").removeprefix(" ").split(" ")  # the first space is the text's own first mark
+
+
+def estimate_vocabulary(docs: DataFrame, model_path: str) -> list[tuple[str, float]]:
+    """The text pieces of a SentencePiece model with their log-probabilities in ``docs`` (text).
+
+    The model splits every word of every document, and a piece's share of all
+    pieces is its probability. Control and byte pieces are left out: they stand for no text.
+    """
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=model_path)
+    shared = docs.sparkSession.sparkContext.broadcast(model.serialized_model_proto())
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
+        totals = np.zeros(model.get_piece_size())
+        words: Counter[str] = Counter()
+
+        def split() -> None:
+            totals[model.piece_to_id(WORD_START)] += words.pop("", 0)
+            ids = model.encode(list(words), num_threads=1)
+            lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+            times = np.repeat(np.fromiter(words.values(), np.int64, len(ids)), lengths)
+            totals[:] += np.bincount(np.fromiter(chain.from_iterable(ids), np.int64, len(times)), times, len(totals))
+            words.clear()
+
+        for batch in slices(batches, "text"):
+            for text in batch.column("text").to_pylist():
+                if text:
+                    words.update(_words(text))
+            if len(words) > GATHERED_WORDS:
+                split()
+        split()
+        seen = np.flatnonzero(totals)
+        yield pa.record_batch({"id": seen, "n": totals[seen].astype(np.int64)})
+
+    counted = docs.select(F.col("text").cast("string")).mapInArrow(count, "id long, n long")
+    counts = np.full(model.get_piece_size(), PRIOR_COUNT)
+    for piece, n in counted.groupBy("id").agg(F.sum("n")).collect():  # a row per piece at most
+        counts[piece] += n
+    scores = np.log(counts / counts.sum()).tolist()
+    textless = lambda i: model.is_control(i) or model.is_unknown(i) or model.is_byte(i)
+    return [(model.id_to_piece(i), score) for i, score in enumerate(scores) if not textless(i)]
+
+
 class PieceCounter:
     """Counts the pieces of the best segmentation; an unknown character counts one piece a byte."""
 
@@ -76,8 +133,7 @@ class PieceCounter:
         """Pieces of a text, every space of which starts a word; none for an empty one."""
         if not text:
             return 0
-        # A mark counts as a space, and the text's own first space as its first mark.
-        words = text.replace(WORD_START, " ").removeprefix(" ").split(" ")
+        words = _words(text)
         known = self.cache
         fresh = {w: self.count_word(w) for w in set(words).difference(known)}
         known.update(fresh)

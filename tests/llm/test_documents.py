@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from shop_analytics.llm import decontamination, packing, shards, simhash, token_counts, token_file, toxicity
+from shop_analytics.llm import decontamination, packing, queries, shards, simhash, token_counts, token_file, toxicity
 
 SCHEMA = "doc_id long, text string, ids string, part string"  # the last two clash with the operators' own names
 LONG = " ".join(f"word{i % 997}" for i in range(30_000))
@@ -232,6 +232,17 @@ def test_token_counts_equal_the_tokenizer(odd_documents):
     assert counted == sorted(len(tokenizer.encode(r.text or "").ids) for r in odd_documents.collect())
 
 
+def test_frequent_words_are_not_split_into_fragments(spark, scratch):
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = ["The weather was good on that day.", "They walked  home through the old town.", "Nothing else happened\nthat day.", "<s>", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    counted = {r.doc_id: r.n_tokens for r in queries.unigram_token_counts(spark, scratch).collect()}
+    assert counted == {i: len(model.encode(t or "")) for i, t in enumerate(texts)}
+
+
 def test_checksums_cover_decoded_ids(odd_documents, odd_ids, byte_bpe, spark, scratch):
     token_file.write_token_table(odd_documents, byte_bpe, f"{scratch}/sums")
     stored = spark.read.parquet(f"{scratch}/sums/documents").collect()
