@@ -94,10 +94,7 @@ class ToxicityModel:
         scores = np.fromiter(map(known.__getitem__, words), float, len(words))
         if len(known) > CACHED_WORDS:
             known.clear()
-        firsts: dict[str, int] = {}  # a word said again is no new evidence
-        for i in np.flatnonzero(scores).tolist():
-            firsts.setdefault(words[i], i)
-        at = np.array(list(firsts.values()), np.int64)
+        at = np.flatnonzero(scores)  # repeats too: each may be part of another passage
         return len(words), maximal_segments(at.tolist(), scores[at].tolist())
 
     def surprise(self, words: int, score: float) -> float:

@@ -181,6 +181,13 @@ def test_segments_are_the_maximal_ones():
     ]
 
 
+def test_passages_of_words_said_before_are_found():
+    model = toxicity.ToxicityModel({"nasty": 3.0, "vile": 3.0})
+    calm = " calm" * 50
+    words, segments = model.segments(f"nasty{calm} vile{calm} nasty vile nasty")
+    assert (words, segments) == (105, [(0, 0, 3.0), (51, 51, 3.0), (102, 104, 9.0)])
+
+
 def test_toxicity_is_learned_for_unseen_documents(spark, odd_documents):
     draw = random.Random(3)
     plain, harsh = [f"word{i}" for i in range(400)], ["nastyish", "nastyful", "vileness", "vilely"]
