@@ -3,9 +3,9 @@
 The standard library's parser streams a page's tags and text. Text is gathered
 in blocks, each with its number of characters per tag. The ratios are smoothed
 along the page, split into a low and a high cluster, and the high stretches are
-content. Menus, adverts and the like never count, whatever their ratio. Where a
-page marks its article, the article with most of the content is taken whole, so
-that its short paragraphs stay.
+content. Menus, adverts and the like never count, whatever their ratio. A stretch
+inside an article or main element is widened to the outermost one around it, so
+that short paragraphs, outer headings and articles beside it stay.
 """
 
 from __future__ import annotations
@@ -56,7 +56,7 @@ def _is_outside(tag: str, attrs: list[tuple[str, str | None]], in_article: bool)
 
 
 class _Page(HTMLParser):
-    """Gathers blocks: text, tags, number of the article around it or 0, and whether it is a heading."""
+    """Gathers blocks: text, tags, number of the outermost article around it or 0, and whether it is a heading."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -87,7 +87,7 @@ class _Page(HTMLParser):
         self.open.append((tag, self.outside, self.article))
         if not self.outside:
             self.outside = _is_outside(tag, attrs, self.article > 0)
-            if tag in ARTICLES and not self.outside:
+            if tag in ARTICLES and not self.outside and not self.article:
                 self.articles += 1
                 self.article = self.articles
 
@@ -142,16 +142,14 @@ def main_text(html: str | None) -> str:
     texts, tags, articles, headings = zip(*page.blocks, strict=True)
     lengths = np.array([len(t) for t in texts])
     chosen = content_blocks(lengths / np.maximum(1, tags))
-    article = np.array(articles)
-    if page.articles and (article > 0).any():
-        weight = np.bincount(article, lengths * (1 + chosen))  # content counts double
-        weight[0] = 0
-        chosen = article == weight.argmax()
-    else:
-        first, last = np.flatnonzero(chosen)[[0, -1]]
-        while first > 0 and headings[first - 1]:
-            first -= 1
-        chosen[first : last + 1] = True
+    ends = [*(np.flatnonzero(np.diff(articles)) + 1), len(texts)]
+    for start, end in zip([0, *ends], ends, strict=False):  # an article, or what lies between two
+        dense = start + np.flatnonzero(chosen[start:end])
+        if len(dense):
+            first, last = (start, end - 1) if articles[start] else dense[[0, -1]]
+            while first > 0 and headings[first - 1]:
+                first -= 1
+            chosen[first : last + 1] = True
     return "\n".join(t for t, c in zip(texts, chosen, strict=True) if c)
 
 

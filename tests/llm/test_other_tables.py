@@ -42,6 +42,17 @@ def test_dense_stretch_is_taken_where_no_article_is_marked():
     assert pages.main_text(html) == f"Title\n{long}\nNo.\n{long}"
 
 
+def test_all_content_of_several_articles_is_taken():
+    long = "A paragraph with many words in a row, as only the text of an article has them, one after the other."
+    links = "".join(f"<div><span><a href={i}><i>l{i}</i></a></span></div>" for i in range(12))
+    nested = f"<main><h1>Title</h1><article><p>{long}</p><p>No.</p></article><p>After.</p></main>"
+    assert pages.main_text(links + nested + links) == f"Title\n{long}\nNo.\nAfter."
+    beside = f"<h1>Title</h1><article><p>One.</p><p>{long}</p></article><article><p>{long}</p><p>Two.</p></article>"
+    assert pages.main_text(links + beside + links) == f"Title\nOne.\n{long}\n{long}\nTwo."
+    teaser = "<article><div><span><a href=x><i>more</i></a></span></div></article>"
+    assert pages.main_text(f"{nested}{links}{teaser}{links}") == f"Title\n{long}\nNo.\nAfter."
+
+
 def test_pages_without_text(spark):
     rows = [(1, None, None), (2, "u", ""), (3, "u", "<nav>x</nav>"), (4, "u", "<p"), (4, "u", "plain")]
     found = pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
