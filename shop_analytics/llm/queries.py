@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shop_analytics.llm import decontamination, embeddings, packing, pages, shards, simhash, token_counts, token_file, toxicity
+from shop_analytics.llm import decontamination, embeddings, packing, pages, quality, resampling, shards, simhash, token_counts, token_file, toxicity
 from shop_analytics.sources.storage import run_dir
 from shop_analytics.sources.tables import table_path
 
@@ -98,3 +98,19 @@ def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     vocabulary = token_counts.estimate_vocabulary(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return token_counts.count_tokens(docs, vocabulary)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores the quality of every document by rules that saw no held-out label."""
+    path = run_dir(spark, "quality")
+    quality.document_statistics(_table(spark, data_dir, "documents")).write.parquet(path)
+    measured = spark.read.parquet(path)
+    labels = _table(spark, data_dir, "labels").where(~_held_out()).select("doc_id", "quality")
+    model = quality.fit_quality(measured.join(labels, "doc_id"))
+    scored = measured.select("doc_id", _held_out().alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draws a tenth of all documents so that their words resemble those of the benchmark."""
+    return resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
