@@ -59,8 +59,7 @@ def _held_out(doc_id: str = "doc_id"):
 def toxicity_model(spark: SparkSession, data_dir: str, docs: DataFrame) -> toxicity.ToxicityModel:
     """A toxicity model of the labelled ones of ``docs`` that aren't held out."""
     labels = _table(spark, data_dir, "labels").where(~_held_out()).select("doc_id", "toxic")
-    labelled = docs.select("doc_id", "text").join(labels, "doc_id")
-    return toxicity.fit_toxicity(labelled)
+    return toxicity.fit_toxicity(docs, labels)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,10 @@
 A word's score is the log-odds of toxic documents among those that hold it,
 against the share of toxic documents at large. Its prior is the score of its
 longest known prefix, and so on down to short ones, so new forms of an abusive
-stem are known too. All other words count against a passage. One scan per text
-finds every passage whose score no shorter or longer one beats, and the scores
-of such passages in clean documents say how surprising a passage is in a text of
-that length.
+stem are known too. Every word also costs a little, so clean text adds up to a
+loss. One scan per text finds every passage whose score no shorter or longer one
+beats, and the scores of such passages in clean documents say how surprising a
+passage is in a text of that length.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shop_analytics.llm.batches import slices
+from shop_analytics.sources.storage import run_dir
 
 #: Labelled documents that a model is fitted to at most.
 SAMPLE_DOCUMENTS = 60_000
@@ -30,7 +31,9 @@ PRIOR_DOCUMENTS = 4.0
 PREFIXES = (4, 5, 6, 7)
 #: Toxic documents that must hold a word or prefix before it scores.
 LEAST_DOCUMENTS = 3
-#: What a word without a score takes from a passage.
+#: Documents that must hold a word before it speaks for a clean text.
+COMMON_DOCUMENTS = 50
+#: What every word takes from a passage, besides its log-odds.
 DRIFT = 0.5
 #: Word scores that one Python worker keeps.
 CACHED_WORDS = 500_000
@@ -42,28 +45,26 @@ _WORD = re.compile(r"\w+")
 PASSAGES = "array<struct<start: int, end: int, score: double>>"
 
 
-def maximal_segments(positions: list[int], scores: list[float], drift: float = DRIFT) -> list[tuple[int, int, float]]:
-    """All maximal scoring segments (first, last, score) of a sequence of words.
+def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
+    """All maximal scoring segments (first, last, score) of a sequence of word scores.
 
-    ``positions`` are the words with a positive score, in order; every word
-    between them scores ``-drift``. The scan is linear: each word joins the last
-    segment that its sum can still raise, and segments never overlap.
+    They are the best segment of all, the best ones on either side of it, and so on.
+    The scan is linear: each segment knows the nearest earlier one that starts from
+    a lower sum, so no search visits a segment that an earlier search has passed.
     """
-    found: list[tuple[float, float, int, int]] = []  # sum before, sum after, first, last
-    total, last = 0.0, -1
-    for at, score in zip(positions, scores, strict=True):
-        total -= drift * (at - last - 1)
-        before, first, total, last = total, at, total + score, at
-        while found:
-            k = len(found) - 1
-            while k >= 0 and found[k][0] >= before:
-                k -= 1
-            if k < 0 or found[k][1] >= total:
-                break
-            before, first = found[k][0], found[k][2]
-            del found[k:]
-        found.append((before, total, first, at))
-    return [(first, end, after - before) for before, after, first, end in found]
+    sums = np.concatenate([[0.0], np.cumsum(scores)])
+    at = np.flatnonzero(scores > 0)
+    found: list[tuple[float, float, int, int, int]] = []  # sum before, sum after, first, last, nearest lower
+    for first, before, after in zip(at.tolist(), sums[at].tolist(), sums[at + 1].tolist(), strict=True):
+        last, lower = first, len(found) - 1
+        while lower >= 0 and found[lower][0] >= before:
+            lower = found[lower][4]
+        while lower >= 0 and found[lower][1] < after:  # the sum in between stays above where that one starts
+            before, _, first, _, next_lower = found[lower]
+            del found[lower:]
+            lower = next_lower
+        found.append((before, after, first, last, lower))
+    return [(first, last, after - before) for before, after, first, last, _ in found]
 
 
 @dataclass
@@ -78,11 +79,11 @@ class ToxicityModel:
     cache: dict[str, float] = field(default_factory=dict, repr=False)
 
     def word_score(self, word: str) -> float:
-        """The score of a word or of its longest prefix that has one; 0 if none has."""
+        """The log-odds of a word or of its longest prefix that has some, less what every word costs."""
         for part in (word, *(word[:n] for n in reversed(PREFIXES) if n < len(word))):
             if part in self.scores:
-                return max(0.0, self.scores[part])
-        return 0.0
+                return self.scores[part] - DRIFT
+        return -DRIFT
 
     def segments(self, text: str | None) -> tuple[int, list[tuple[int, int, float]]]:
         """Number of words, and the maximal segments by word number."""
@@ -94,8 +95,7 @@ class ToxicityModel:
         scores = np.fromiter(map(known.__getitem__, words), float, len(words))
         if len(known) > CACHED_WORDS:
             known.clear()
-        at = np.flatnonzero(scores)  # repeats too: each may be part of another passage
-        return len(words), maximal_segments(at.tolist(), scores[at].tolist())
+        return len(words), maximal_segments(scores)
 
     def surprise(self, words: int, score: float) -> float:
         """Minus the log of the expected number of clean passages as good in so many words."""
@@ -117,23 +117,31 @@ def _parts(word: str) -> list[str]:
 
 
 def _word_scores(labelled: DataFrame) -> dict[str, float]:
-    """Log-odds of words and prefixes that toxic documents favour."""
+    """Log-odds of common words, and of words and prefixes that toxic documents favour."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             counts: dict[str, list[int]] = {}
+            whole: set[str] = set()
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
-                for part in {p for w in set(_WORD.findall((text or "").lower())) for p in _parts(w)}:
+                words = set(_WORD.findall((text or "").lower()))
+                whole |= words
+                for part in {p for w in words for p in _parts(w)}:
                     counts.setdefault(part, [0, 0])[toxic] += 1
             values = np.array(list(counts.values()), np.int64).reshape(-1, 2)
-            yield pa.record_batch({"part": pa.array(counts, pa.string()), "clean": values[:, 0], "toxic": values[:, 1]})
+            columns = {"clean": values[:, 0], "toxic": values[:, 1], "whole": [part in whole for part in counts]}
+            yield pa.record_batch({"part": pa.array(counts, pa.string())} | columns)
 
     totals = labelled.agg(F.count("*"), F.sum("toxic")).first()
     share = ((totals[1] or 0) + 0.5) / (totals[0] + 1)
-    parts = labelled.mapInArrow(count, "part string, clean long, toxic long").groupBy("part")
-    parts = parts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    # The sample bounds this: a part needs several toxic documents of it.
-    kept = parts.where((F.col("toxic") >= LEAST_DOCUMENTS) & (F.col("toxic") > 2 * share * (F.col("clean") + F.col("toxic"))))
+    parts = labelled.select("text", "toxic").mapInArrow(count, "part string, clean long, toxic long, whole boolean")
+    parts = parts.groupBy("part").agg(
+        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"), F.max("whole").alias("whole")
+    )
+    # The sample bounds this: a part needs several documents of it.
+    every = F.col("clean") + F.col("toxic")
+    favoured = (F.col("toxic") >= LEAST_DOCUMENTS) & (F.col("toxic") > 2 * share * every)
+    kept = parts.where(favoured | ((every >= COMMON_DOCUMENTS) & F.col("whole"))).drop("whole")
     rates: dict[str, float] = {}
     for part, clean, toxic in sorted(kept.collect(), key=lambda r: (len(r[0]), r[0])):  # prefixes first
         prior = next((rates[part[:n]] for n in reversed(PREFIXES) if n < len(part) and part[:n] in rates), share)
@@ -153,23 +161,39 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(weights[0]), max(0.01, float(weights[1]))
 
 
-def fit_toxicity(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
-    """Fits a model to ``labelled`` (text, toxic).
+def _sample(docs: DataFrame, labels: DataFrame, sample_documents: int) -> DataFrame:
+    """Text, label and hash of about ``sample_documents`` distinct labelled texts, on shared storage.
 
-    At most ``sample_documents`` distinct texts are used, chosen by a hash of the
-    text; four fifths teach word scores and the rest calibrates them. Rows
-    without a label are ignored. Without any toxic document no word scores and
+    Only ids and hashes of texts meet the labels. The few rows chosen by them are
+    sent to where the texts are, so no text is shuffled.
+    """
+    spark, path = docs.sparkSession, run_dir(docs.sparkSession, "toxicity-sample")
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    hashed = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("draw"))
+    known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).where("toxic IN (0, 1)")
+    distinct = hashed.join(known, "doc_id").groupBy("draw", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    distinct.write.parquet(f"{path}/labelled")
+    distinct = spark.read.schema("draw long, toxic int, doc_id long").parquet(f"{path}/labelled")
+    highest = (sample_documents << 64) // max(1, distinct.count()) - (1 << 63)  # hashes are spread evenly
+    chosen = distinct.where(F.col("draw") <= min(highest, (1 << 63) - 1))
+    rows = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64(text).alias("draw"))
+    rows.join(F.broadcast(chosen), ["doc_id", "draw"]).drop("doc_id").write.parquet(f"{path}/texts")
+    return spark.read.schema("draw long, text string, toxic int").parquet(f"{path}/texts")
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
+    """Fits a model to those ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks 0 or 1.
+
+    About ``sample_documents`` distinct texts are used at most, chosen by a hash of
+    the text; four fifths teach word scores and the rest calibrates them. A text
+    with both labels counts for both. Without any toxic document no word scores and
     every text gets the same low score.
     """
-    rows = labelled.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.col("toxic").cast("int"))
-    rows = rows.where("toxic IN (0, 1)").withColumn("draw", F.xxhash64("text"))
-    drawn = rows.groupBy("draw").agg(F.max("toxic")).select("draw").orderBy("draw").limit(sample_documents)
-    last = drawn.agg(F.max("draw"), F.count("*")).first()
-    if last[0] is None:
+    rows = _sample(docs, labels, sample_documents)
+    if rows.isEmpty():
         return ToxicityModel({}, intercept=-3.0)
-    rows = rows.where(F.col("draw") <= last[0]).dropDuplicates(["draw", "toxic"])
     teaching, held = F.pmod(F.xxhash64("draw"), F.lit(5)) > 0, F.pmod(F.xxhash64("draw"), F.lit(5)) == 0
-    model = ToxicityModel(_word_scores(rows.where(teaching).drop("draw")))
+    model = ToxicityModel(_word_scores(rows.where(teaching)))
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,7 +202,7 @@ def fit_toxicity(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS)
             segments = pa.array([[s[2] for s in f[1]] for f in found], pa.list_(pa.float64()))
             yield pa.record_batch({"words": np.array([f[0] for f in found], np.int64), "scores": segments, "toxic": batch.column("toxic")})
 
-    measured = rows.where(held).drop("draw").mapInArrow(measure, "words long, scores array<double>, toxic int").collect()
+    measured = rows.where(held).select("text", "toxic").mapInArrow(measure, "words long, scores array<double>, toxic int").collect()
     clean = [r for r in measured if not r.toxic]
     passages = np.array([s for r in clean for s in r.scores])
     if len(passages):

@@ -172,20 +172,43 @@ def test_edited_benchmark_passages_are_found(spark, odd_documents):
     assert decontamination.find_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def _best_segments(scores, start=0):
+    """The best segment, and those on either side of it."""
+    sums = np.concatenate([[0.0], np.cumsum(scores)])
+    pairs = [(sums[j] - sums[i], -(j - i), i, j) for i in range(len(scores)) for j in range(i + 1, len(sums))]
+    if not pairs or max(pairs)[0] <= 0:
+        return []
+    total, _, i, j = max(pairs)
+    return [*_best_segments(scores[:i], start), (start + i, start + j - 1, total), *_best_segments(scores[j:], start + j)]
+
+
 def test_segments_are_the_maximal_ones():
-    # scores 4 -5 3 -3 1 2 -2 2 -2 1 5 hold the segments 4, 3 and 1 2 -2 2 -2 1 5
-    positions, scores = [0, 2, 4, 5, 7, 9, 10], [4.0, 3.0, 1.0, 2.0, 2.0, 1.0, 5.0]
-    assert toxicity.maximal_segments(positions, scores, drift=0.0) == [(0, 10, 18.0)]
-    assert toxicity.maximal_segments(positions, scores, drift=100.0) == [
-        (0, 0, 4.0), (2, 2, 3.0), (4, 5, 3.0), (7, 7, 2.0), (9, 10, 6.0)
+    assert toxicity.maximal_segments(np.array([4.0, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5])) == [
+        (0, 0, 4.0), (2, 2, 3.0), (4, 10, 7.0)
     ]
+    draw = np.random.default_rng(4)
+    for _ in range(300):
+        scores = draw.normal(draw.uniform(-1, 0.3), 1, draw.integers(0, 30))
+        found, want = toxicity.maximal_segments(scores), _best_segments(scores)
+        assert [s[:2] for s in found] == [s[:2] for s in want]
+        assert np.allclose([s[2] for s in found], [s[2] for s in want])
+
+
+def test_scattered_toxic_words_take_linear_time():
+    import time
+
+    scores = np.where(np.arange(1_000_000) % 10 == 0, 3.0, -0.5)
+    scores[::10] -= np.arange(100_000) % 7  # some are outweighed by what surrounds them
+    started = time.perf_counter()
+    assert toxicity.maximal_segments(scores)
+    assert time.perf_counter() - started < 2
 
 
 def test_passages_of_words_said_before_are_found():
     model = toxicity.ToxicityModel({"nasty": 3.0, "vile": 3.0})
     calm = " calm" * 50
     words, segments = model.segments(f"nasty{calm} vile{calm} nasty vile nasty")
-    assert (words, segments) == (105, [(0, 0, 3.0), (51, 51, 3.0), (102, 104, 9.0)])
+    assert (words, segments) == (105, [(0, 0, 2.5), (51, 51, 2.5), (102, 104, 7.5)])
 
 
 def test_toxicity_is_learned_for_unseen_documents(spark, odd_documents):
@@ -199,7 +222,8 @@ def test_toxicity_is_learned_for_unseen_documents(spark, odd_documents):
         return " ".join(words)
 
     labelled = [(text(i % 8 == 0), int(i % 8 == 0)) for i in range(1500)] + [(None, 0), ("unlabelled", None)]
-    model = toxicity.fit_toxicity(spark.createDataFrame(labelled, "text string, toxic int"))
+    rows = spark.createDataFrame([(i, *row) for i, row in enumerate(labelled)], "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(rows.select("doc_id", "text"), rows.select("doc_id", "toxic"))
     fresh = spark.createDataFrame([(i, text(i % 2)) for i in range(200)], "doc_id long, text string")
     scored = toxicity.score_toxicity(fresh, model).collect()
     assert sum((r.score >= 0.5) == (r.doc_id % 2 == 1) for r in scored) >= 190
@@ -209,7 +233,7 @@ def test_toxicity_is_learned_for_unseen_documents(spark, odd_documents):
 
 
 def test_toxicity_without_labels(spark, odd_documents):
-    model = toxicity.fit_toxicity(spark.createDataFrame([], "text string, toxic int"))
+    model = toxicity.fit_toxicity(odd_documents, spark.createDataFrame([], "doc_id long, toxic int"))
     assert {r.score < 0.5 for r in toxicity.score_toxicity(odd_documents, model).collect()} == {True}
 
 
