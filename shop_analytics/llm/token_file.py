@@ -33,7 +33,8 @@ BLOCK_TOKENS = 256
 MAX_BITS = 16
 #: Compressed bytes that one file of documents aims at, before coding.
 PART_BYTES = 64 << 20
-STAGED = "doc_id long, width int, ids binary"
+STAGED = "doc_id long, width int, ids binary, counts array<struct<id: long, n: long>>"
+COUNTS = pa.list_(pa.struct([("id", pa.int64()), ("n", pa.int64())]))
 
 
 def code_lengths(counts: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
@@ -121,23 +122,36 @@ class Codebook:
         return out
 
 
+def _add_counts(total: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """``total`` by id, with ``ids`` counted in."""
+    found = np.bincount(ids, minlength=len(total))
+    found[: len(total)] += total
+    return found
+
+
 def _stage_ids(docs: DataFrame, tokenizer_path: str, end_id: int, path: str) -> None:
     """Encodes every text once and keeps the ids on shared storage.
 
     They take two bytes each where all ids of a slice fit, which ``width`` says.
+    Each task ends with a row of its own, which has no ids but counts them.
     """
     definition = tokenizer_definition(docs.sparkSession, tokenizer_path)
     end = int(end_id).to_bytes(4, "little")
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_of(definition.value)
+        encoder, total = encoder_of(definition.value), np.zeros(0, np.int64)
         for batch in slices(batches, "text"):
             found = [x + end for x in encoder.encode(batch.column("text").to_pylist())]
             ids, ends = np.frombuffer(b"".join(found), "<u4"), np.cumsum([len(x) // 4 for x in found])
-            width = 2 if ids.max(initial=0) < 1 << 16 else 4
+            total = _add_counts(total, ids)
+            width = 2 if len(total) <= 1 << 16 else 4
             ids = binary_column(ids.astype(f"<u{width}"), ends * width)
             widths = pa.array(np.full(len(found), width), pa.int32())
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "width": widths, "ids": ids})
+            none = pa.nulls(len(found), COUNTS)
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "width": widths, "ids": ids, "counts": none})
+        counts = [{"id": int(i), "n": int(total[i])} for i in np.flatnonzero(total)]
+        empty = {"doc_id": pa.nulls(1, pa.int64()), "width": pa.nulls(1, pa.int32()), "ids": pa.nulls(1, pa.binary())}
+        yield pa.record_batch(empty | {"counts": pa.array([counts], COUNTS)})
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     staged = rows.mapInArrow(encode, STAGED)
@@ -156,17 +170,7 @@ def _ids_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_ids(staged: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Each id that occurs and its count; at most as many as the vocabulary has."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
-        for batch in slices(batches, "ids"):
-            found = np.bincount(_ids_of(batch)[0])
-            total = np.pad(total, (0, max(0, len(found) - len(total))))
-            total[: len(found)] += found
-        seen = np.flatnonzero(total)
-        yield pa.record_batch({"id": seen, "n": total[seen]})
-
-    counts = staged.select("width", "ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counts = staged.select(F.inline("counts")).groupBy("id").agg(F.sum("n").alias("n"))
     rows = sorted(counts.collect())
     return np.array([r.id for r in rows], np.int64), np.array([r.n for r in rows], np.int64)
 
@@ -183,6 +187,7 @@ def write_token_table(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
     _stage_ids(docs, tokenizer_path, end_id, staging)
     staged = spark.read.schema(STAGED).parquet(staging)
     ids, counts = _count_ids(staged)
+    staged = staged.where(F.col("width").isNotNull()).drop("counts")
     bits = code_lengths(counts)
     codes = spark.createDataFrame([(int(i), int(b)) for i, b in zip(ids, bits, strict=True)], "id long, bits long")
     codes.coalesce(1).write.parquet(f"{path}/codes")

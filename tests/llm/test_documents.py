@@ -278,3 +278,12 @@ def test_checksums_cover_decoded_ids(odd_documents, odd_ids, byte_bpe, spark, sc
     token_file.write_token_table(odd_documents, byte_bpe, f"{scratch}/sums")
     stored = spark.read.parquet(f"{scratch}/sums/documents").collect()
     assert sorted(r.ids_crc32 for r in stored) == sorted(zlib.crc32(np.array(i, "<u4").tobytes()) for _, i in odd_ids)
+
+
+def test_starts_are_a_running_sum(spark, odd_documents, odd_ids, byte_bpe, scratch):
+    distinct = odd_documents.where("doc_id IS NOT NULL AND (text IS NULL OR text <> 'repeated id')")
+    distinct.write.parquet(f"{scratch}/documents.parquet")
+    found = queries.token_table(spark, scratch).orderBy("doc_id").collect()
+    sizes = [len(ids) for doc_id, ids in odd_ids if doc_id is not None][: len(ODD)]
+    assert [r.n_tokens for r in found] == sizes
+    assert [r.start for r in found] == [0, *np.cumsum(sizes)[:-1]]
