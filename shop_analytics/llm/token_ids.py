@@ -11,13 +11,16 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable
+from itertools import repeat
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import SparkSession
 
 #: Distinct words whose ids one Python worker keeps (about 150 MB).
-CACHED_WORDS = 700_000
+CACHED_WORDS = 1_000_000
 #: Parts joined into one text when new ones are encoded.
 PARTS_AT_ONCE = 200
 
@@ -40,6 +43,29 @@ def byte_characters() -> dict[int, str]:
 _LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 
 
+def _ends(lengths: pa.Array) -> np.ndarray:
+    return np.cumsum(pc.fill_null(lengths, 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+
+
+class _Pieces:
+    """Many short id sequences in one array: number ``i`` ends at ``ends[i]``."""
+
+    def __init__(self, ids: np.ndarray, ends: np.ndarray) -> None:
+        self.ids, self.ends = ids, ends
+
+    def take(self, at: np.ndarray) -> _Pieces:
+        """The sequences with the given numbers, in a row."""
+        starts = np.concatenate([[0], self.ends])[at]
+        lengths = self.ends[at] - starts
+        ends = np.cumsum(lengths)
+        places = np.arange(lengths.sum()) + np.repeat(starts - ends + lengths, lengths)
+        return _Pieces(self.ids[places], ends)
+
+    def add(self, other: _Pieces) -> None:
+        self.ends = np.concatenate([self.ends, other.ends + len(self.ids)])
+        self.ids = np.concatenate([self.ids, other.ids])
+
+
 class IdEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
@@ -61,51 +87,59 @@ class IdEncoder:
         self.id_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, token_id in vocabulary.items():
             self.id_bytes[token_id] = len(token)  # one character stands for each byte
-        self.words: dict[str, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words: dict[str, int] = {}  # number of each known word in ``known``
+        self.known = _Pieces(np.zeros(0, "<u4"), np.zeros(0, np.int64))
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Ids of each text; a null text has none, like an empty one."""
         texts = [t or "" for t in texts]
         whole = [bool(_LOOSE_SPACE.search(t)) or any(a in t for a in self.apart) for t in texts]
         # The first word has no space before it, so it is encoded apart.
-        split = [None if w else t.split(" ") for t, w in zip(texts, whole, strict=True)]
-        apart = [t if s is None else s[0] for t, s in zip(texts, split, strict=True)]
-        heads = self._encode_apart(apart)
-        words, fresh = self.words, set()
-        for s in split:
-            if s is not None:
-                fresh.update(set(s[1:]).difference(words))
-        fresh = list(fresh)
-        words.update(zip(fresh, self._encode_words(fresh), strict=True))
-        out = [h if s is None else h + b"".join(map(words.__getitem__, s[1:])) for h, s in zip(heads, split, strict=True)]
-        for word in fresh[max(0, CACHED_WORDS - len(words) + len(fresh)):]:
-            del words[word]
-        return out
+        split = [(t, "", "") if w else t.partition(" ") for t, w in zip(texts, whole, strict=True)]
+        heads = self._encode_apart([head for head, _, _ in split])
+        tails = pa.array([tail if space else None for _, space, tail in split], pa.string())
+        words = pc.split_pattern(tails, " ")
+        found = self._encode_words(words.flatten().dictionary_encode())
+        ends = (4 * np.concatenate([[0], found.ends])[_ends(pc.list_value_length(words))]).tolist()
+        ids = found.ids.tobytes()
+        return [head + ids[a:b] for head, a, b in zip(heads, [0, *ends[:-1]], ends, strict=True)]
 
     def _encode_apart(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _encode_words(self, words: pa.DictionaryArray) -> _Pieces:
         """Ids of words that each follow a space."""
-        if not words:
-            return []
-        spaced = [" " + w for w in words]
-        parts = PARTS.findall("".join(spaced))
-        ids = self._encode_parts(list(dict.fromkeys(parts)))
-        part_ends = np.cumsum([len(p) for p in parts])
-        word_ends = np.searchsorted(part_ends, np.cumsum([len(w) for w in spaced])) + 1
-        found = [ids[p] for p in parts]
-        return [b"".join(found[a:b]) for a, b in zip([0, *word_ends[:-1]], word_ends, strict=True)]
-
-    def _encode_parts(self, parts: list[str]) -> dict[str, bytes]:
-        groups = ["\0".join(parts[i : i + PARTS_AT_ONCE]) for i in range(0, len(parts), PARTS_AT_ONCE)]
+        distinct = words.dictionary.to_pylist()
+        if len(self.words) > CACHED_WORDS:
+            self._forget()
+        numbers = np.fromiter(map(self.words.get, distinct, repeat(-1)), np.int64, len(distinct))
+        new = np.flatnonzero(numbers < 0)
+        if len(new):
+            fresh = [distinct[i] for i in new]
+            numbers[new] = np.arange(len(self.words), len(self.words) + len(fresh))
+            self.words.update(zip(fresh, numbers[new].tolist(), strict=True))
+            self.known.add(self._merge_words(fresh))
+        return self.known.take(numbers[words.indices.to_numpy()])
+
+    def _merge_words(self, words: list[str]) -> _Pieces:
+        parts = pa.array(PARTS.findall(" " + " ".join(words)), pa.string())
+        distinct = parts.dictionary_encode()
+        found = self._merge_parts(distinct.dictionary).take(distinct.indices.to_numpy())
+        word_ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+        last = np.searchsorted(_ends(pc.utf8_length(parts)), word_ends)
+        return _Pieces(found.ids, found.ends[last])
+
+    def _merge_parts(self, parts: pa.Array) -> _Pieces:
+        texts = parts.to_pylist()
+        groups = ["\0".join(texts[i : i + PARTS_AT_ONCE]) for i in range(0, len(texts), PARTS_AT_ONCE)]
         lines = [g.encode().decode("latin1").translate(self.to_characters) for g in groups]
         found = self.merger.encode_batch_fast(lines, add_special_tokens=False)
-        ids = np.array([i for e in found for i in e.ids], "<u4")
-        ends = np.searchsorted(np.cumsum(self.id_bytes[ids]), np.cumsum([len(p.encode()) for p in parts])) + 1
-        data = ids.tobytes()
-        return {p: data[4 * a : 4 * b] for p, a, b in zip(parts, [0, *ends[:-1]], ends, strict=True)}
+        ids = np.concatenate([np.array(e.ids, "<u4") for e in found])
+        return _Pieces(ids, np.searchsorted(np.cumsum(self.id_bytes[ids]), _ends(pc.binary_length(parts))) + 1)
 
 
 _ENCODERS: dict[int, IdEncoder] = {}
