@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from shop_analytics.plans import analytics_sql as a
 from shop_analytics.plans import arrivals_sql as v
+from shop_analytics.plans import audience_sql as d
 from shop_analytics.plans import audits_sql as u
 from shop_analytics.plans import behavior_sql as b
+from shop_analytics.plans import purchases_sql as p
 from shop_analytics.plans import reports_sql as r
 from shop_analytics.sources import log_lines_sql as ll
 
@@ -54,6 +56,11 @@ def expected_sql() -> dict[str, str]:
         "event_count_rollup": a.EVENT_COUNT_ROLLUP,
         "user_sessions": b.USER_SESSIONS,
         "abandoned_carts": b.ABANDONED_CARTS,
+        "return_purchase_matching": p.RETURN_PURCHASE_MATCHING,
+        "product_price_periods": p.PRODUCT_PRICE_PERIODS,
+        "products_bought_together": p.PRODUCTS_BOUGHT_TOGETHER,
+        "ordered_purchase_funnel": p.ORDERED_PURCHASE_FUNNEL,
+        "unusual_hours": d.UNUSUAL_HOURS,
         "daily_file_arrival_lag": v.DAILY_FILE_ARRIVAL_LAG,
         "event_date_revisions": v.EVENT_DATE_REVISIONS,
         "late_event_audit": u.LATE_EVENT_AUDIT,

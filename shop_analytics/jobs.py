@@ -19,7 +19,7 @@ from shop_analytics.operators.dated import interval_events, with_event_date
 from shop_analytics.operators.dedup import drop_exact_copies
 from shop_analytics.operators.lookup import with_price
 from shop_analytics.operators.sorts import order_by_key, order_by_revenue
-from shop_analytics.plans import analytics, arrivals, audits, behavior, publish, reports
+from shop_analytics.plans import analytics, arrivals, audience, audits, behavior, publish, purchases, reports
 from shop_analytics.sources import ingest, log_lines, warehouse
 from shop_analytics.sources.csv_log import write_daily_logs
 from shop_analytics.sources.storage import run_dir
@@ -206,6 +206,44 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return behavior.product_recommendations(read_shop_log(spark, data_dir), read_catalog(spark, data_dir))
 
 
+def return_purchase_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each return with the purchase it undoes, first in, first out."""
+    return purchases.return_purchase_matching(read_shop_log(spark, data_dir))
+
+
+def product_price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price periods of each product with their events, from events written with the price in force."""
+    log, root = read_shop_log(spark, data_dir), run_dir(spark, "price_periods")
+    purchases.price_changes(log).write.parquet(f"{root}/periods")
+    priced = purchases.with_price_in_force(log, spark.read.parquet(f"{root}/periods"))
+    priced.write.parquet(f"{root}/events")
+    return purchases.product_price_periods(spark.read.parquet(f"{root}/events"))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that share five baskets or more, with support and lift."""
+    path = f"{run_dir(spark, 'baskets')}/items"
+    purchases.purchase_baskets(read_shop_log(spark, data_dir)).write.parquet(path)
+    return purchases.products_bought_together(spark.read.parquet(path))
+
+
+def ordered_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product and date: users who viewed, then carted, then bought it."""
+    return purchases.ordered_purchase_funnel(read_shop_log(spark, data_dir))
+
+
+def active_users_any_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated active and returning users of every range of days, from one stored sketch per day."""
+    path = f"{run_dir(spark, 'user_sketches')}/days"
+    audience.daily_user_sketches(read_shop_log(spark, data_dir)).write.parquet(path)
+    return audience.active_users_any_range(spark.read.parquet(path))
+
+
+def unusual_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hour of the log days, marked if it had far more or fewer events than usual."""
+    return audience.unusual_hours(read_shop_log(spark, data_dir))
+
+
 def daily_file_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours from each day's end to the arrival of its log files."""
     return arrivals.daily_file_arrival_lag(read_arrivals(spark, data_dir))

@@ -20,6 +20,8 @@ from shop_analytics.sources.storage import hadoop_fs
 
 # Splits no line: the CSV reader is used for skipping each file's first line, not for its fields.
 NO_SEPARATOR = "\u0001\u0002\u0001\u0002"
+# Bytes copied at a time when the parts of a log are joined.
+COPY_BYTES = 1 << 20
 
 
 def read_events(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -62,13 +64,11 @@ def read_day(spark: SparkSession, root: str, day: dt.date | str | None = None) -
 def write_daily_logs(events: DataFrame, root: str, single_file: bool = True) -> DataFrame:
     """Writes one headed CSV log per ``source_file`` under ``root``.
 
-    With ``single_file`` (the log format: one file per day) rows are
-    hash-partitioned by source file and sorted by event time (NULL times
-    first) inside each task, so every log is written whole by one task and
-    becomes the file ``root/<source_file>``. Without it, rows are
-    range-partitioned by (source file, event time), so a very large day is
-    written by several tasks as time-ordered part files, each with a header,
-    in the folder ``root/<source_file>``.
+    Rows are range-partitioned by (source file, event time), NULL times first, so
+    a very large day is sorted and written by several tasks, each a stretch of time.
+    With ``single_file`` (the log format: one file per day) these parts are then
+    joined in order to the file ``root/<source_file>``; without it they stay part
+    files, each with a header, in the folder ``root/<source_file>``.
 
     Timestamps are written in UTC as ``yyyy-MM-dd HH:mm:ss``, amounts with two
     decimals, NULL as an empty field; fields holding a comma or quote are
@@ -79,13 +79,13 @@ def write_daily_logs(events: DataFrame, root: str, single_file: bool = True) ->
     """
     columns = [*lf.LOG_FIELDS, "source_file"]
     by_time = [F.col("source_file"), F.col("event_timestamp").asc_nulls_first()]
-    rows = events.select(*columns)
-    placed = rows.repartition("source_file") if single_file else rows.repartitionByRange(*by_time)
     (
-        placed.sortWithinPartitions(*by_time)
+        events.select(*columns)
+        .repartitionByRange(*by_time)
+        .sortWithinPartitions(*by_time)
         .write.mode("overwrite")
         .partitionBy("source_file")
-        .option("header", True)
+        .option("header", not single_file)
         .option("timeZone", "UTC")
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
         .option("escape", '"')
@@ -99,25 +99,48 @@ def write_daily_logs(events: DataFrame, root: str, single_file: bool = True) ->
 
 
 def _name_logs(spark: SparkSession, root: str, single_file: bool) -> None:
-    """Renames the ``source_file=...`` folders just written to the log names.
+    """Turns the ``source_file=...`` folders just written into the logs.
 
-    In single-file mode the folder's one part file becomes the log file and
-    the emptied folder, made by this write, is removed.
+    In single-file mode the folder's part files become the log file, and the
+    folder, made by this write, is removed.
     """
     jvm = spark.sparkContext._jvm
     fs, hroot = hadoop_fs(spark, root)
     for status in fs.listStatus(hroot):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith("source_file=")):
+        folder = status.getPath()
+        if not (status.isDirectory() and folder.getName().startswith("source_file=")):
             continue
-        target = jvm.org.apache.hadoop.fs.Path(hroot, urllib.parse.unquote(name[len("source_file=") :]))
+        target = jvm.org.apache.hadoop.fs.Path(hroot, urllib.parse.unquote(folder.getName()[len("source_file=") :]))
         if single_file:
-            parts = [p.getPath() for p in fs.listStatus(status.getPath()) if p.getPath().getName().startswith("part-")]
-            if len(parts) != 1:
-                raise OSError(f"expected one part file in {status.getPath()}, found {len(parts)}")
-            moved = fs.rename(parts[0], target)
-            fs.delete(status.getPath(), True)
-        else:
-            moved = fs.rename(status.getPath(), target)
-        if not moved:
-            raise OSError(f"could not move {status.getPath()} to {target}")
+            _join_parts(spark, fs, folder, target)
+            fs.delete(folder, True)
+        elif not fs.rename(folder, target):
+            raise OSError(f"could not move {folder} to {target}")
+
+
+def _join_parts(spark: SparkSession, fs, folder, target) -> None:
+    """Joins the part files of ``folder``, in the order of their numbers, below a header line.
+
+    Stores such as HDFS do so without moving any data. On others the driver copies
+    the bytes through a small buffer, so very large logs are better left in parts there.
+    """
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    parts = sorted((p.getPath() for p in fs.listStatus(folder) if p.getPath().getName().startswith("part-")), key=lambda p: p.getName())
+    out = fs.create(target)
+    out.write(f"{lf.LOG_HEADER}\n".encode())
+    if _joins_in_place(fs):
+        out.close()
+        paths = gateway.new_array(jvm.org.apache.hadoop.fs.Path, len(parts))
+        for i, part in enumerate(parts):
+            paths[i] = part
+        fs.concat(target, paths)
+        return
+    for part in parts:
+        source = fs.open(part)
+        jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, out, COPY_BYTES, False)
+        source.close()
+    out.close()
+
+
+def _joins_in_place(fs) -> bool:
+    return fs.hasPathCapability(fs.getWorkingDirectory(), "fs.capability.paths.concat")

@@ -117,3 +117,28 @@ def test_the_header_is_the_first_line_by_position(spark, scratch):
     got = read_events(spark, path).collect()
     assert [r.type_of_event for r in got][:2] == ["view", "type_of_event"]
     assert len(got) == 3 and got[1].event_timestamp is None
+
+
+def test_a_large_day_is_sorted_by_several_tasks_into_one_file(spark, scratch):
+    """Made-up log: one day with nearly all rows, in no order."""
+    rows = spark.range(20_000).select(
+        F.concat(F.lit("u"), "id").alias("user_id"),
+        F.lit("view").alias("type_of_event"),
+        F.when(F.col("id") % 1000 > 0, F.timestamp_seconds(1_747_180_800 + F.col("id") * 7919 % 86_400)).alias("event_timestamp"),
+        F.lit("prod_1").alias("product_id"),
+        F.lit(0).cast("decimal(12,2)").alias("product_revenue"),
+        F.when(F.col("id") < 19_990, "log_2025-05-14.csv").otherwise("log_2025-05-15.csv").alias("source_file"),
+    )
+    parts = f"{scratch}/parts"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_daily_logs(rows, parts, single_file=False)
+        written = {r.file_name: r.row_count for r in write_daily_logs(rows, f"{scratch}/logs").collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len([n for n in os.listdir(f"{parts}/log_2025-05-14.csv") if n.startswith("part-")]) > 4
+    assert written == {"log_2025-05-14.csv": 19_990, "log_2025-05-15.csv": 10}
+    with open(f"{scratch}/logs/log_2025-05-14.csv", encoding="utf-8") as f:
+        header, *lines = f.read().splitlines()
+    stamps = [line.split(",")[2] for line in lines]
+    assert header.startswith("user_id,") and len(lines) == 19_990 and stamps == sorted(stamps) and stamps[0] == ""
