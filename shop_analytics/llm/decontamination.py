@@ -8,6 +8,10 @@ hash. Every word of every document starts a window. A window whose sampled
 words agree with those of a benchmark item, in one of several repetitions, is
 compared with the whole item by exact edit distance. Repetitions are added until
 edited copies of the items themselves are found as often as asked.
+
+Short items leave a walk no room. They, and items that the repetitions miss too
+often, are cut into one piece more than a match may have edits: one piece is then
+always unchanged, and every occurrence of a piece is compared.
 """
 
 from __future__ import annotations
@@ -25,9 +29,11 @@ from shop_analytics.llm.batches import slices
 
 #: Share of an item's words that may not need an edit.
 SIMILARITY = 0.8
-#: Shorter items occur by chance and are not searched for.
+#: Items from which windows of ``LEAST_WORDS`` are walked; shorter ones are found by their pieces.
+WALKED_WORDS = 10
 LEAST_WORDS = 5
 TARGET_RECALL = 0.99
+#: Repetitions after which pieces find the items still missed.
 MOST_REPETITIONS = 48
 #: Benchmark items searched for in one pass over the documents.
 BLOCK_ITEMS = 10_000
@@ -35,7 +41,9 @@ BLOCK_ITEMS = 10_000
 SAMPLED_STEPS = 4
 WALK_STEPS = 12
 
-_WORD = re.compile(r"\w+")
+#: Scripts written without spaces, whose characters count as words: Thai and Lao, Burmese, Khmer, kana, Han.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_WORD = re.compile(rf"[^\W{UNSPACED}]+|[{UNSPACED}]")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -81,27 +89,46 @@ class ItemIndex:
         self.similarity = similarity
         self.vocabulary: dict[str, int] = {}
         found = [(item_id, words_of(text)) for item_id, text in items]
-        found = [(item_id, words) for item_id, words in found if len(words) >= LEAST_WORDS]
+        found = [(item_id, words) for item_id, words in found if words]
         self.ids = [item_id for item_id, _ in found]
         self.items = [[self.vocabulary.setdefault(w, len(self.vocabulary)) for w in words] for _, words in found]
         self.distinct = [set(item) for item in self.items]
         self.other = len(self.vocabulary)  # any word that no item has
         self.repetitions: list[_Repetition] = []
-        if self.items:
-            self._add_repetitions(target_recall)
+        walked = [n for n, item in enumerate(self.items) if len(item) >= WALKED_WORDS]
+        missed = self._add_repetitions(walked, target_recall) if walked else set()
+        self._add_pieces([n for n, item in enumerate(self.items) if len(item) < WALKED_WORDS or n in missed])
 
-    def _add_repetitions(self, target: float) -> None:
+    def _add_repetitions(self, walked: list[int], target: float) -> set[int]:
+        """Walks until edited copies are found as often as asked; returns the items missed if they never are."""
         random = np.random.default_rng(7)
-        edited = [self._edited(random, item) for item in (self.items * 20)[: max(4000, len(self.items))]]
-        joined, starts = self.joined(edited)
-        document = np.repeat(np.arange(len(edited)), np.diff([*starts, len(joined)]))
-        missed = set(range(len(edited)))
-        while len(self.repetitions) < MOST_REPETITIONS and len(missed) > (1 - target) * len(edited):
-            repetition = self._repetition(random)
+        source = (walked * -(-4000 // len(walked)))[: max(4000, len(walked))]
+        joined, starts = self.joined([self._edited(random, self.items[n]) for n in source])
+        document = np.repeat(np.arange(len(source)), np.diff([*starts, len(joined)]))
+        missed = set(range(len(source)))
+        while len(missed) > (1 - target) * len(source):
+            if len(self.repetitions) == MOST_REPETITIONS:
+                return {source[copy] for copy in missed}
+            repetition = self._repetition(walked, random)
             self.repetitions.append(repetition)
             for place, hits in self._meet(joined, repetition):
-                if any(item == document[place] % len(self.items) for item, _ in hits):
+                if any(item == source[document[place]] for item, _ in hits):
                     missed.discard(int(document[place]))
+        return set()
+
+    def _add_pieces(self, numbers: list[int]) -> None:
+        """Finds items by stretches of their words, of which an allowed match leaves one unchanged."""
+        by_length: dict[int, list[tuple[int, int]]] = {}
+        for number in numbers:
+            cuts = np.linspace(0, len(self.items[number]), self._allowed(self.items[number]) + 2).astype(int).tolist()
+            for first, end in zip(cuts, cuts[1:], strict=False):
+                by_length.setdefault(end - first, []).append((number, first))
+        always = np.full(self.other + 1, (1 << 64) - 1, np.uint64)  # each step moves on to the next word
+        for length, pieces in by_length.items():
+            repetition = _Repetition(list(range(length)), always, {}, [np.zeros(1 << 16, bool) for _ in range(length)])
+            for number, first in pieces:
+                self._add_anchor(repetition, number, first)
+            self.repetitions.append(repetition)
 
     def _allowed(self, item: list[int]) -> int:
         """Edits that a match of the item may take."""
@@ -115,28 +142,31 @@ class ItemIndex:
             copy[at : at + (kind < 2)] = [self.other] * (kind > 0)
         return copy
 
-    def _repetition(self, random: np.random.Generator) -> _Repetition:
-        # The first repetition fits the shortest item; so exact copies always meet.
+    def _repetition(self, walked: list[int], random: np.random.Generator) -> _Repetition:
+        # The first repetition fits the shortest window; so exact copies always meet.
         later = range(1, LEAST_WORDS if not self.repetitions else WALK_STEPS)
         steps = [0, *sorted(random.choice(later, SAMPLED_STEPS - 1, replace=False).tolist())]
-        moves = random.integers(0, 1 << WALK_STEPS, self.other + 1).astype(np.uint16)
+        moves = random.integers(0, 1 << WALK_STEPS, self.other + 1).astype(np.uint64)
         repetition = _Repetition(steps, moves, {}, [np.zeros(1 << 16, bool) for _ in steps])
-        for number, item in enumerate(self.items):
-            at = first = int(random.integers(len(item) - LEAST_WORDS + 1)) if self.repetitions else 0
-            key, keys = np.uint64(0), []
-            for step in range(steps[-1] + 1):
-                if at >= len(item):
-                    break
-                if step in steps:
-                    key = self._next_key(key, np.array([item[at]]))[0]
-                    keys.append(key)
-                at += int(moves[item[at]]) >> step & 1
-            if len(keys) == len(steps):
-                repetition.anchors.setdefault(int(key), []).append((number, first))
-                for seen, k in zip(repetition.seen, keys, strict=True):
-                    seen[int(k) >> 48] = True
+        for number in walked:
+            first = int(random.integers(len(self.items[number]) - LEAST_WORDS + 1)) if self.repetitions else 0
+            self._add_anchor(repetition, number, first)
         return repetition
 
+    def _add_anchor(self, repetition: _Repetition, number: int, first: int) -> None:
+        """Enters the sampled words of an item's walk from its word ``first`` on, unless the item ends before."""
+        item, at, key, keys = self.items[number], first, np.uint64(0), []
+        for step in range(repetition.steps[-1] + 1):
+            if at >= len(item):
+                return
+            if step in repetition.steps:
+                key = self._next_key(key, np.array([item[at]]))[0]
+                keys.append(key)
+            at += int(repetition.moves[item[at]]) >> min(step, 63) & 1
+        repetition.anchors.setdefault(int(key), []).append((number, first))
+        for seen, k in zip(repetition.seen, keys, strict=True):
+            seen[int(k) >> 48] = True
+
     @staticmethod
     def _next_key(key: np.ndarray, words: np.ndarray) -> np.ndarray:
         with np.errstate(over="ignore"):
@@ -154,7 +184,8 @@ class ItemIndex:
         starts = np.flatnonzero(repetition.seen[0][(first >> np.uint64(48)).astype(np.int64)][row])
         at, key, sampled = starts, first[row[starts]], 1
         for step in range(1, repetition.steps[-1] + 1):
-            at = np.minimum(at + (repetition.moves[row[at]] >> (step - 1) & 1), len(row) - 1)
+            move = (repetition.moves[row[at]] >> np.uint64(min(step - 1, 63))).astype(np.int64) & 1
+            at = np.minimum(at + move, len(row) - 1)
             if step == repetition.steps[sampled]:
                 key = self._next_key(key, row[at])
                 stays = repetition.seen[sampled][(key >> np.uint64(48)).astype(np.int64)]
@@ -210,8 +241,9 @@ def find_passages(
     Returns a row per document and item that it holds: doc_id, item_id, the
     similarity of the best match (1 less edits per word of the item, case and
     punctuation aside) and its last word's number in the document. Documents
-    without a match give no row; repeated rows give one each. Null texts and
-    items of fewer than five words match nothing; other columns are ignored.
+    without a match give no row; repeated rows give one each. Items of fewer than
+    five words must occur exactly. In scripts without spaces every character is a
+    word. Null and wordless texts and items match nothing; other columns are ignored.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     schema = "doc_id long, item_id long, similarity double, last_word long"

@@ -1,16 +1,19 @@
 """Main text of web pages by text-to-tag ratio.
 
 The standard library's parser streams a page's tags and text. Text is gathered
-in blocks, each with its number of characters per tag. The ratios are smoothed
+in blocks, each with its number of characters outside links per tag. The ratios are smoothed
 along the page, split into a low and a high cluster, and the high stretches are
-content. Menus, adverts and the like never count, whatever their ratio. A stretch
+content; that is how menus and other lists of links are told from it. A stretch
 inside an article or main element is widened to the outermost one around it, so
-that short paragraphs, outer headings and articles beside it stay.
+that short paragraphs, outer headings and articles beside it stay. Elements and
+their names only mark what may read like an article and isn't part of it, such as
+adverts, notices and readers' comments.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
@@ -29,49 +32,62 @@ BLOCKS = frozenset(
     "address article aside blockquote body dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr li main nav ol p pre section summary table tr ul".split()
 )
-#: Elements that aren't part of an article.
+#: Elements that aren't part of an article, whatever their text is like.
 OUTSIDE = frozenset(
-    "aside button dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split()
+    "aside button dialog footer form head iframe noscript object script select style svg template textarea title".split()
 )
-#: Parts of class, id and role names that mark such elements.
+#: Elements that only count as outside within an article; elsewhere their ratio decides.
+MENUS = frozenset("menu nav".split())
+#: Words of class, id and role names that mark outside parts, if all others of the name are neutral.
 OUTSIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
     "cookie cookies disclaimer footer masthead menu modal nav navbar navigation newsletter notice notices pagination popup "
     "promo promoted related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+NEUTRAL_NAMES = frozenset(
+    "area article bar block body bottom box buttons container content form group header inner item items left link links list "
+    "main outer page panel post posts reader readers right row section site slot text top user users wrap wrapper".split()
+)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLES = frozenset(("article", "main"))
 _NAME_PART = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
+_TAG_START = re.compile(r"<[A-Za-z/!?]")
+
+
+def _marks_outside(name: str) -> bool:
+    words = {w.lower() for w in _NAME_PART.findall(name)}
+    return not words.isdisjoint(OUTSIDE_NAMES) and words <= OUTSIDE_NAMES | NEUTRAL_NAMES
 
 
 def _is_outside(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> bool:
-    if tag in OUTSIDE or tag == "header" and not in_article:
+    if tag in OUTSIDE or tag == "header" and not in_article or tag in MENUS and in_article:
         return True
-    if tag in ("html", "body", *ARTICLES) and not any(k == "class" and "comment" in (v or "") for k, v in attrs):
+    if tag in ("html", "body", "main") or tag == "article" and not in_article:
         return False
-    names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
     if any(k == "hidden" for k, _ in attrs):
         return True
-    return bool(names) and any(p.lower() in OUTSIDE_NAMES for p in _NAME_PART.findall(names))
+    names = [n for k, v in attrs if k in ("class", "id", "role") and v for n in v.split()]
+    return any(map(_marks_outside, names))
 
 
 class _Page(HTMLParser):
-    """Gathers blocks: text, tags, number of the outermost article around it or 0, and whether it is a heading."""
+    """Gathers blocks: text, its ratio, number of the outermost article around it or 0, and whether it is a heading."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int]] = []  # tag, outside, article
+        self.open_tags: Counter[str] = Counter()
         self.outside, self.article, self.articles = False, 0, 0
         self.text: list[str] = []
-        self.tags = 0
-        self.blocks: list[tuple[str, int, int, bool]] = []
+        self.tags = self.unlinked = 0  # unlinked: characters of text outside links
+        self.blocks: list[tuple[str, float, int, bool]] = []
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
             heading = any(tag in HEADINGS for tag, _, _ in self.open[-3:])
-            self.blocks.append((text, self.tags, self.article, heading))
-            self.tags = 0
+            self.blocks.append((text, self.unlinked / max(1, self.tags), self.article, heading))
+            self.tags = self.unlinked = 0
         self.text = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -84,7 +100,9 @@ class _Page(HTMLParser):
             return
         if tag == "p" and self.open and self.open[-1][0] == "p":
             self.open.pop()  # a paragraph ends where the next one starts
+            self.open_tags["p"] -= 1
         self.open.append((tag, self.outside, self.article))
+        self.open_tags[tag] += 1
         if not self.outside:
             self.outside = _is_outside(tag, attrs, self.article > 0)
             if tag in ARTICLES and not self.outside and not self.article:
@@ -99,15 +117,16 @@ class _Page(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_block()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                _, self.outside, self.article = self.open[i]
-                del self.open[i:]
-                break
+        closed = None if self.open_tags[tag] else tag  # a tag that closes nothing is ignored
+        while closed != tag:
+            closed, self.outside, self.article = self.open.pop()
+            self.open_tags[closed] -= 1
 
     def handle_data(self, data: str) -> None:
         if not self.outside:
             self.text.append(data)
+            if not self.open_tags["a"]:
+                self.unlinked += len(data.strip())
 
 
 def content_blocks(ratios: np.ndarray, smoothing: float = SMOOTHING) -> np.ndarray:
@@ -118,7 +137,7 @@ def content_blocks(ratios: np.ndarray, smoothing: float = SMOOTHING) -> np.ndarr
     smooth = np.log1p(np.convolve(padded, weights / weights.sum(), mode="valid"))
     low, high = smooth.min(), smooth.max()
     if high - low < 2:  # one cluster: no stretch has even eight times another's ratio
-        return np.ones(len(ratios), bool)
+        return ratios > 0
     for _ in range(20):
         upper = smooth > (low + high) / 2
         means = smooth[~upper].mean(), smooth[upper].mean()
@@ -133,15 +152,17 @@ def content_blocks(ratios: np.ndarray, smoothing: float = SMOOTHING) -> np.ndarr
 
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block; empty if there is none."""
-    page = _Page()
-    page.feed(html or "")
+    page, html = _Page(), html or ""
+    unfinished = _TAG_START.search(html, html.rfind(">") + 1)  # no tag ends after the last bracket
+    page.feed(html[: unfinished.start()] if unfinished else html)
     page.close()
     page.end_block()
     if not page.blocks:
         return ""
-    texts, tags, articles, headings = zip(*page.blocks, strict=True)
-    lengths = np.array([len(t) for t in texts])
-    chosen = content_blocks(lengths / np.maximum(1, tags))
+    texts, ratios, articles, headings = zip(*page.blocks, strict=True)
+    chosen = content_blocks(np.array(ratios))
+    if not chosen.any():  # nothing but links
+        chosen = np.array(articles) > 0
     ends = [*(np.flatnonzero(np.diff(articles)) + 1), len(texts)]
     for start, end in zip([0, *ends], ends, strict=False):  # an article, or what lies between two
         dense = start + np.flatnonzero(chosen[start:end])

@@ -182,6 +182,39 @@ def _best_segments(scores, start=0):
     return [*_best_segments(scores[:i], start), (start + i, start + j - 1, total), *_best_segments(scores[j:], start + j)]
 
 
+@pytest.mark.parametrize("length", [1, 3, 5, 6, 10, 13, 50])
+def test_search_finds_what_a_plain_comparison_finds(length):
+    """Copies with as many edits as allowed, against the edit distance of every item and text."""
+    draw = random.Random(length)
+    vocabulary = [f"w{i}" for i in range(2000)]
+    items = [[draw.choice(vocabulary) for _ in range(length)] for _ in range(100)]
+    index = decontamination.ItemIndex([(i, " ".join(item)) for i, item in enumerate(items)], 0.8, 0.99)
+    texts = []
+    for k in range(400):
+        copy = list(items[k % 100])
+        for _ in range(length // 5 + (k >= 300)):  # the last hundred have an edit too many
+            at, kind = draw.randrange(len(copy)), draw.randrange(3)
+            copy[at : at + (kind < 2)] = ["edited"] * (kind > 0)
+        around = [draw.choice(vocabulary) for _ in range(30)]
+        texts.append(around[:15] + copy + around[15:])
+    want = set()
+    for t, text in enumerate(texts):
+        for i, item in enumerate(items):
+            if len(set(item) - set(text)) <= length // 5 and decontamination.best_match(
+                [vocabulary.index(w) for w in item], [vocabulary.index(w) if w != "edited" else -1 for w in text]
+            )[0] <= length // 5:
+                want.add((t, i))
+    found = index.matches([" ".join(t) for t in texts]).keys()
+    assert found <= want and len(found) >= 0.99 * len(want) and len(want) >= 300
+
+
+def test_scripts_without_spaces_are_compared_by_character():
+    item = "\u6f22\u5b57\u306e\u6587\u7ae0\u3092\u8aad\u3080\u306e\u306f\u96e3\u3057\u3044"  # made-up sentence
+    index = decontamination.ItemIndex([(1, item), (2, "")], 0.8, 0.99)
+    texts = [item[3:] * 2 + item, item[:6] + "\u65b0" + item[7:], item[:6], "other words", None]
+    assert {t for t, _ in index.matches(texts)} == {0, 1}
+
+
 def test_segments_are_the_maximal_ones():
     assert toxicity.maximal_segments(np.array([4.0, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5])) == [
         (0, 0, 4.0), (2, 2, 3.0), (4, 10, 7.0)

@@ -53,6 +53,31 @@ def test_all_content_of_several_articles_is_taken():
     assert pages.main_text(f"{nested}{links}{teaser}{links}") == f"Title\n{long}\nNo.\nAfter."
 
 
+def test_names_mark_outside_parts_only_as_a_whole():
+    long = "A paragraph with many words in a row, as only the text of an article has them, one after the other."
+    parts = "<div class='social-policy'><p>Policy.</p></div><div id=notice-period>Period.</div><div class='x cookie-notice'>Cookies!</div>"
+    page = f"<main class='share-layout comments-off'><h1>Title</h1><p>{long}</p>{parts}</main><div class=post-comments>{long}</div>"
+    assert pages.main_text(page) == f"Title\n{long}\nPolicy.\nPeriod."
+
+
+def test_menus_are_told_by_their_ratio(monkeypatch):
+    long = "A paragraph with many words in a row, as only the text of an article has them, one after the other."
+    links = "".join(f"<li><a href={i}>l{i}</a></li>" for i in range(3))
+    html = f"<nav><ul>{links}</ul></nav><article><p>{long}</p></article>"
+    assert pages.main_text(html) == long
+    monkeypatch.setattr(pages, "content_blocks", lambda ratios: np.ones(len(ratios), bool))
+    assert pages.main_text(html) == f"l0\nl1\nl2\n{long}"
+
+
+def test_broken_markup_takes_linear_time():
+    import time
+
+    started = time.perf_counter()
+    for html in ("<div>" * 20_000 + "</b>" * 200_000, "<a " * 330_000, "<a " * 330_000 + ">", "<" * 1_000_000, "<!--" * 250_000):
+        pages.main_text(html)
+    assert time.perf_counter() - started < 20
+
+
 def test_pages_without_text(spark):
     rows = [(1, None, None), (2, "u", ""), (3, "u", "<nav>x</nav>"), (4, "u", "<p"), (4, "u", "plain")]
     found = pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
