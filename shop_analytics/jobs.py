@@ -443,7 +443,7 @@ def report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_history_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published event_count rows of a range of days, reading only those days."""
     root, database = run_dir(spark, "warehouse"), _database()
-    publish.backfill(spark, read_shop_log(spark, data_dir), database, root)
+    publish.backfill(spark, read_shop_log(spark, data_dir), database, root, reports=("event_count",))
     table = warehouse.qualified(database, "event_count")
     history = warehouse.read_report(spark, table, HISTORY_START, HISTORY_END)
     return history.select(*reports.EVENT_COUNT_COLUMNS, "dt")
