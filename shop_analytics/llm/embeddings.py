@@ -25,9 +25,12 @@ LEAST_COSINE = 0.98
 TARGET_RECALL = 0.999
 #: Vectors that codebooks are fitted to at most; every vector is indexed.
 SAMPLE_VECTORS = 20_000
-#: Vectors that one cell holds on average, as long as codes suffice.
+#: Vectors that one cell holds on average, which sets the number of codes.
 CELL_VECTORS = 40
-MOST_CODES = 256
+#: Distances computed at a time.
+DISTANCES_AT_ONCE = 1 << 22
+#: Tasks over which the rows of a full cell are spread while its size is looked up.
+SALTS = 16
 #: Vectors on either side of one comparison task; fuller cells take several.
 BLOCK_VECTORS = 1024
 
@@ -40,7 +43,7 @@ def fit_codes(points: np.ndarray, count: int, random: np.random.Generator) -> np
     """``count`` means of ``points`` by Lloyd's iterations from random points."""
     codes = points[random.choice(len(points), min(count, len(points)), replace=False)]
     for _ in range(12):
-        nearest = _distances(points, codes).argmin(1)
+        nearest = _nearest(points, codes)
         sums = np.zeros_like(codes)
         np.add.at(sums, nearest, points)
         sizes = np.bincount(nearest, minlength=len(codes))
@@ -52,6 +55,11 @@ def _distances(points: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return (points**2).sum(1)[:, None] - 2 * points @ codes.T + (codes**2).sum(1)
 
 
+def _nearest(points: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    step = max(1, DISTANCES_AT_ONCE // len(codes))
+    return np.concatenate([_distances(points[i : i + step], codes).argmin(1) for i in range(0, len(points), step)])
+
+
 @dataclass
 class MultiIndex:
     """Codebooks of both halves and how much farther than the nearest a visited cell may be."""
@@ -87,7 +95,7 @@ def fit_index(sample: np.ndarray, count: int, least_cosine: float, target_recall
     link: it covers the cells that hold ``target_recall`` of them.
     """
     random, units = np.random.default_rng(5), _unit(sample)
-    codes = int(np.clip(np.sqrt(count / CELL_VECTORS), 1, MOST_CODES))
+    codes = max(1, int(np.sqrt(count / CELL_VECTORS)))
     middle = units.shape[1] // 2
     index = MultiIndex((fit_codes(units[:, :middle], codes, random), fit_codes(units[:, middle:], codes, random)))
     aside = random.normal(size=units.shape)
@@ -95,8 +103,9 @@ def fit_index(sample: np.ndarray, count: int, least_cosine: float, target_recall
     norms = np.linalg.norm(aside, axis=1, keepdims=True)
     turned = least_cosine * units + np.sqrt(1 - least_cosine**2) * aside / np.maximum(norms, 1e-300)
     excess = np.zeros(len(units))
-    for near, far in zip(index.distances(units), index.distances(turned), strict=True):
-        excess += near[np.arange(len(near)), far.argmin(1)] - near.min(1)
+    for half, codes in zip((slice(middle), slice(middle, None)), index.halves, strict=True):
+        own, reached = (codes[_nearest(vectors[:, half], codes)] for vectors in (units, turned))
+        excess += ((units[:, half] - reached) ** 2).sum(1) - ((units[:, half] - own) ** 2).sum(1)
     index.reach = float(np.quantile(excess, target_recall)) + 1e-9
     return index
 
@@ -153,9 +162,8 @@ def _cell_rows(classes: DataFrame, index) -> DataFrame:
     """
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        step = max(1, DISTANCES_AT_ONCE // max(map(len, index.value.halves)))
+        for batch in (b.slice(i, step) for b in batches for i in range(0, b.num_rows, step)):
             data = np.frombuffer(b"".join(batch.column("vector").to_pylist())).reshape(batch.num_rows, -1)
             found = [index.value.visits(a, b) for a, b in zip(*index.value.distances(_unit(data)), strict=True)]
             rows = [(i, cells[0], c, visits) for i, cells in enumerate(found)
@@ -174,7 +182,11 @@ def _meetings(rows: DataFrame) -> DataFrame:
         F.ceil(F.count_if(~F.col("visitor")) / BLOCK_VECTORS).alias("member_blocks"),
         F.ceil(F.count_if("visitor") / BLOCK_VECTORS).alias("visitor_blocks"),
     )
-    rows = rows.join(cells.where("member_blocks > 0 AND visitor_blocks > 0"), ["label", "cell"])
+    # A full cell's rows are spread, and its size is repeated for each part of them.
+    cells = cells.where("member_blocks > 0 AND visitor_blocks > 0")
+    cells = cells.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    rows = rows.withColumn("salt", F.pmod(F.xxhash64("class_id", "home"), F.lit(SALTS)))
+    rows = rows.join(cells, ["label", "cell", "salt"]).drop("salt")
     own = lambda blocks: F.array(F.pmod(F.xxhash64("class_id"), F.col(blocks)))
     every = lambda blocks: F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1)
     member_block = F.when(F.col("visitor"), every("member_blocks")).otherwise(own("member_blocks"))

@@ -88,8 +88,14 @@ def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard of every document, each shard holding 32 MB of text at most."""
-    return shards.assign_shards(_table(spark, data_dir, "documents")).drop("text_hash")
+    """Writes all documents in shards of 32 MB of text at most; the shard of every one, as read back."""
+    docs, path = _table(spark, data_dir, "documents"), run_dir(spark, "document-shards")
+    shards.write_shards(docs, path)
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    written = spark.read.schema(f"doc_id long, text string, {shards.shard_column(docs)} string").parquet(path)
+    written = written.select("doc_id", n_bytes, F.substr(shards.shard_column(docs), F.lit(2)).alias("shard"))
+    sizes = written.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"))
+    return written.join(sizes, "shard").select("doc_id", "n_bytes", "shard", "shard_bytes")
 
 
 def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,19 @@ def _directory(hashes: DataFrame, limit: int, path: str) -> DataFrame:
     return halves.unionByName(whole).select("bits", "prefix", "shard_bytes")
 
 
+def _document_hash() -> Column:
+    return F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64(F.col("text").cast("string")))
+
+
+def _hashes(docs: DataFrame, path: str) -> DataFrame:
+    """doc_id, text_hash, n_bytes and hash of every document, on shared storage."""
+    text = F.col("text").cast("string")
+    n_bytes = F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes")
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_hash"), n_bytes, _document_hash().alias("hash"))
+    rows.write.parquet(f"{path}/hashes")
+    return docs.sparkSession.read.parquet(f"{path}/hashes")
+
+
 def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     """Gives each row of ``docs`` (doc_id, text) a shard of at most ``max_bytes`` of text.
 
@@ -62,12 +75,8 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     shard larger. A null text takes no bytes; other columns are ignored, and an empty
     table gives no rows.
     """
-    spark = docs.sparkSession
-    path = run_dir(spark, "shards")
-    text = F.col("text").cast("string")
-    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_hash"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"))
-    rows.withColumn("hash", F.xxhash64("doc_id", "text_hash")).write.parquet(f"{path}/hashes")
-    hashes = spark.read.parquet(f"{path}/hashes")
+    path = run_dir(docs.sparkSession, "shards")
+    hashes = _hashes(docs, path)
     shards = _directory(hashes.select("hash", "n_bytes"), max_bytes, path)
     depths = [r.bits for r in shards.select("bits").distinct().collect()]  # 65 at most
     at = hashes.withColumn("bits", F.explode(F.lit(depths).cast("array<int>"))).withColumn("prefix", _prefix(F.col("bits")))
@@ -75,10 +84,29 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     return placed.select("doc_id", "text_hash", "n_bytes", _name(F.col("prefix"), F.col("bits")).alias("shard"), "shard_bytes")
 
 
+def shard_column(docs: DataFrame) -> str:
+    """The name of the column that tells written shards apart: ``shard``, or one that ``docs`` doesn't have."""
+    name = "shard"
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
 def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES) -> None:
-    """Writes ``docs`` with all columns to a new folder, one sub-folder ``shard=<bits>`` each."""
-    placed = assign_shards(docs, max_bytes).select("doc_id", "text_hash", "shard").distinct()
-    keyed = docs.withColumn("text_hash", F.xxhash64(F.col("text").cast("string")))
-    same = keyed["doc_id"].eqNullSafe(placed["doc_id"]) & keyed["text_hash"].eqNullSafe(placed["text_hash"])
-    joined = keyed.join(placed, same).select(*(keyed[c] for c in docs.columns), F.concat(F.lit("b"), placed["shard"]).alias("shard"))
-    joined.repartition("shard").write.partitionBy("shard").parquet(path)
+    """Writes ``docs`` with all columns to a new folder, one sub-folder ``shard=b<bits>`` each.
+
+    Shards are those of :func:`assign_shards`. Texts move once, to the task that
+    writes their shard; where they belong is looked up by the hash bits that all
+    shards have in common.
+    """
+    staging, name = run_dir(docs.sparkSession, "shards"), shard_column(docs)
+    shards = _directory(_hashes(docs, staging).select("hash", "n_bytes"), max_bytes, staging)
+    common = shards.agg(F.min("bits")).first()[0] or 0
+    to_common = F.col("prefix") if common == 0 else F.expr(f"shiftrightunsigned(prefix, bits - {common})")
+    shards = shards.select(to_common.alias("common"), F.struct("bits", "prefix").alias("of"))
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), _document_hash().alias("hash"))
+    rows = rows.withColumn("common", F.lit(0).cast("long") if common == 0 else F.expr(f"shiftrightunsigned(hash, {64 - common})"))
+    own = F.when(F.col("of.bits") == 0, F.lit(0).cast("long")).otherwise(F.expr("shiftrightunsigned(hash, 64 - of.bits)"))
+    placed = rows.join(shards, "common").where(own == F.col("of.prefix"))
+    shard = F.concat(F.lit("b"), _name(F.col("of.prefix"), F.col("of.bits")))
+    placed.select("row.*", shard.alias(name)).repartition(name).write.partitionBy(name).parquet(path)

@@ -320,3 +320,22 @@ def test_starts_are_a_running_sum(spark, odd_documents, odd_ids, byte_bpe, scrat
     sizes = [len(ids) for doc_id, ids in odd_ids if doc_id is not None][: len(ODD)]
     assert [r.n_tokens for r in found] == sizes
     assert [r.start for r in found] == [0, *np.cumsum(sizes)[:-1]]
+
+
+def test_written_shards_keep_all_columns(spark, scratch):
+    rows = [(i % 300, "x" * (i % 90) or None, i, f"s{i}") for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, text_hash long, shard string")
+    shards.write_shards(docs, f"{scratch}/shards", 2000)
+    written = spark.read.parquet(f"{scratch}/shards")
+    assert written.columns == [*docs.columns, "shard_"]
+    assert sorted(map(tuple, written.drop("shard_").collect()), key=str) == sorted(rows, key=str)
+    names = {(r.doc_id, r.n_bytes): "b" + r.shard for r in shards.assign_shards(docs, 2000).collect()}
+    assert {(r.doc_id, len(r.text or "")): r.shard_ for r in written.collect()} == names and len(set(names.values())) > 10
+    shards.write_shards(docs.limit(0), f"{scratch}/none")
+
+
+def test_shards_of_stored_documents(spark, odd_documents, scratch):
+    odd_documents.write.parquet(f"{scratch}/documents.parquet")
+    found = queries.document_shards(spark, scratch).collect()
+    assert sorted(r.n_bytes for r in found) == sorted(len((r.text or "").encode()) for r in odd_documents.collect())
+    assert {r.shard_bytes for r in found} == {sum(r.n_bytes for r in found)}
