@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from shop_analytics.sources.storage import run_dir
 
 SHARD_BYTES = 32 << 20
+#: Shards whose directory (20 MB at most) is sent to every task; a longer one is joined by shuffling.
+BROADCAST_SHARDS = 1_000_000
 #: Bits that one pass over oversized buckets looks ahead.
 BITS_AT_ONCE = 12
 
@@ -104,6 +106,8 @@ def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES) -> No
     common = shards.agg(F.min("bits")).first()[0] or 0
     to_common = F.col("prefix") if common == 0 else F.expr(f"shiftrightunsigned(prefix, bits - {common})")
     shards = shards.select(to_common.alias("common"), F.struct("bits", "prefix").alias("of"))
+    if shards.count() <= BROADCAST_SHARDS:
+        shards = F.broadcast(shards)
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), _document_hash().alias("hash"))
     rows = rows.withColumn("common", F.lit(0).cast("long") if common == 0 else F.expr(f"shiftrightunsigned(hash, {64 - common})"))
     own = F.when(F.col("of.bits") == 0, F.lit(0).cast("long")).otherwise(F.expr("shiftrightunsigned(hash, 64 - of.bits)"))

@@ -113,7 +113,7 @@ class IdEncoder:
 
     def _encode_words(self, words: pa.DictionaryArray) -> _Pieces:
         """Ids of words that each follow a space."""
-        distinct = words.dictionary.to_pylist()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()  # faster than to_pylist
         if len(self.words) > CACHED_WORDS:
             self._forget()
         numbers = np.fromiter(map(self.words.get, distinct, repeat(-1)), np.int64, len(distinct))
@@ -134,7 +134,7 @@ class IdEncoder:
         return _Pieces(found.ids, found.ends[last])
 
     def _merge_parts(self, parts: pa.Array) -> _Pieces:
-        texts = parts.to_pylist()
+        texts = parts.to_numpy(zero_copy_only=False).tolist()
         groups = ["\0".join(texts[i : i + PARTS_AT_ONCE]) for i in range(0, len(texts), PARTS_AT_ONCE)]
         lines = [g.encode().decode("latin1").translate(self.to_characters) for g in groups]
         found = self.merger.encode_batch_fast(lines, add_special_tokens=False)
