@@ -15,6 +15,7 @@ from shop_analytics.plans import audits_sql as u
 from shop_analytics.plans import behavior_sql as b
 from shop_analytics.plans import purchases_sql as p
 from shop_analytics.plans import reports_sql as r
+from shop_analytics.sources import erasure_sql as e
 from shop_analytics.sources import log_lines_sql as ll
 
 
@@ -60,6 +61,8 @@ def expected_sql() -> dict[str, str]:
         "product_price_periods": p.PRODUCT_PRICE_PERIODS,
         "products_bought_together": p.PRODUCTS_BOUGHT_TOGETHER,
         "ordered_purchase_funnel": p.ORDERED_PURCHASE_FUNNEL,
+        "view_purchase_attribution": p.VIEW_PURCHASE_ATTRIBUTION,
+        "user_erasure": e.USER_ERASURE,
         "unusual_hours": d.UNUSUAL_HOURS,
         "daily_file_arrival_lag": v.DAILY_FILE_ARRIVAL_LAG,
         "event_date_revisions": v.EVENT_DATE_REVISIONS,

@@ -20,7 +20,7 @@ from shop_analytics.operators.dedup import drop_exact_copies
 from shop_analytics.operators.lookup import with_price
 from shop_analytics.operators.sorts import order_by_key, order_by_revenue
 from shop_analytics.plans import analytics, arrivals, audience, audits, behavior, publish, purchases, reports
-from shop_analytics.sources import ingest, log_lines, warehouse
+from shop_analytics.sources import erasure, ingest, log_lines, warehouse
 from shop_analytics.sources.csv_log import write_daily_logs
 from shop_analytics.sources.storage import run_dir
 from shop_analytics.sources.synthetic import synth_events
@@ -232,6 +232,11 @@ def ordered_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchases.ordered_purchase_funnel(read_shop_log(spark, data_dir))
 
 
+def view_purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases and revenue credited to the days on which users viewed the product before."""
+    return purchases.view_purchase_attribution(read_shop_log(spark, data_dir))
+
+
 def active_users_any_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated active and returning users of every range of days, from one stored sketch per day."""
     path = f"{run_dir(spark, 'user_sketches')}/days"
@@ -407,6 +412,16 @@ def log_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the log and removes its first user by id, rewriting only the files that hold them."""
+    log, path = read_shop_log(spark, data_dir), f"{run_dir(spark, 'stored_log')}/shop_log"
+    erasure.store_log(log, path)
+    user_id = log.agg(F.min("user_id")).first()[0]
+    if user_id is not None:
+        erasure.erase_user(spark, path, user_id)
+    return erasure.read_stored_log(spark, path)
+
+
 def log_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event log as one headed CSV log per source file, rows in time order."""
     root = f"{run_dir(spark, 'csv_export')}/logs"

@@ -75,3 +75,19 @@ SELECT v.product_id, v.event_date, count(*) AS viewers, count(c.user_id) AS cart
 FROM v LEFT JOIN c USING (product_id, event_date, user_id) LEFT JOIN b USING (product_id, event_date, user_id)
 GROUP BY 1, 2
 """
+
+VIEW_PURCHASE_ATTRIBUTION = f"""
+WITH v AS (
+  SELECT user_id, product_id, event_timestamp AS ts, {UTC_DATE} AS view_date, row_number() OVER () AS view_no FROM shop_log
+  WHERE type_of_event = 'view' AND user_id IS NOT NULL AND product_id IS NOT NULL AND event_timestamp IS NOT NULL
+), b AS (
+  SELECT user_id, product_id, event_timestamp AS ts, coalesce(product_revenue, 0) AS amount, row_number() OVER () AS buy_no FROM shop_log
+  WHERE type_of_event = 'purchase' AND user_id IS NOT NULL AND product_id IS NOT NULL AND event_timestamp IS NOT NULL
+), s AS (
+  SELECT view_no, 1 / count(*) OVER (PARTITION BY buy_no) AS share, amount
+  FROM v JOIN b ON v.user_id = b.user_id AND v.product_id = b.product_id AND v.ts BETWEEN b.ts - INTERVAL 168 HOUR AND b.ts
+), c AS (SELECT view_no, sum(share) AS credit, sum(share * amount) AS revenue FROM s GROUP BY 1)
+SELECT product_id, view_date, count(*) AS views, coalesce(sum(credit), 0) AS credited_purchases,
+       round(coalesce(sum(revenue), 0), 4) AS credited_revenue
+FROM v LEFT JOIN c USING (view_no) GROUP BY 1, 2
+"""

@@ -67,9 +67,9 @@ def ingest_new_files(spark: SparkSession, lines: DataFrame, table: str, manifest
         if added:
             run = next_run(spark, manifest)
             write_run(lines, files, table, run)
-            files.select("file_name", F.lit(run).alias("run"), F.current_timestamp().alias("ingested_at")).write.mode(
-                "append"
-            ).parquet(manifest)
+            marked = files.select("file_name", F.lit(run).alias("run"), F.current_timestamp().alias("ingested_at"))
+            # One file, so that a stop marks either all files of the run or none.
+            marked.coalesce(1).write.mode("append").parquet(manifest)
         return added
     finally:
         remove_own_folder(spark, staging)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from shop_analytics.sources import ingest
 from shop_analytics.sources.log_lines import parse_log_lines
 from shop_analytics.sources.tables import read_log_lines
@@ -28,3 +30,5 @@ def test_runs_in_arrival_order_with_a_stop(spark, data_root, scratch):
     assert ingest.ingest_new_files(spark, lines, table, manifest) == 0
     assert sorted(r.file_name for r in ingest.done_files(spark, manifest).collect()) == files
     assert same_rows(ingest.read_typed_table(spark, table), parse_log_lines(lines))
+    per_run = ingest.done_files(spark, manifest).groupBy("run").agg(F.count_distinct("_metadata.file_path").alias("n"))
+    assert {r.n for r in per_run.collect()} == {1}

@@ -196,3 +196,20 @@ def test_hot_groups_are_dealt_by_time(spark, data_root):
     log = read_shop_log(spark, f"{data_root}/sf0.01")
     plan = purchases.with_price_in_force(log, purchases.price_changes(log))._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\(product_id#\d+, _slot#", plan)
+
+
+def test_a_purchase_is_shared_by_the_views_before_it(spark):
+    rows = [
+        ("a", "view", "2025-05-01 10:00:00", "p", "0"),
+        ("a", "view", "2025-05-01 10:00:00", "p", "0"),
+        ("a", "view", "2025-05-08 10:00:00", "p", "0"),
+        ("a", "purchase", "2025-05-08 10:00:00", "p", "9"),  # exactly seven days after the first views
+        ("a", "purchase", "2025-05-08 10:00:01", "p", None),  # a second too late for them
+        ("a", "purchase", "2025-04-30 10:00:00", "p", "5"),  # before any view
+        ("b", "purchase", "2025-05-08 10:00:00", "p", "7"),
+        ("b", "view", "2025-05-08 10:00:00", "q", "0"),
+    ]
+    got = {(r[0], str(r[1])): r[2:] for r in rows_of(purchases.view_purchase_attribution(events_df(spark, rows)))}
+    assert got.keys() == {("p", "2025-05-01"), ("p", "2025-05-08"), ("q", "2025-05-08")}
+    assert got["p", "2025-05-01"] == pytest.approx((2, 2 / 3, 6.0))
+    assert got["p", "2025-05-08"] == pytest.approx((1, 1 + 1 / 3, 3.0)) and got["q", "2025-05-08"] == (1, 0.0, 0.0)
