@@ -86,5 +86,6 @@ def expected_sql() -> dict[str, str]:
         "streaming_time_events": r.STREAMING_TIME_EVENTS,
         "streaming_daily_active_users": a.DAILY_ACTIVE_USERS,
         "streaming_daily_publish": r.REPORT_BACKFILL,
+        "streaming_open_carts": b.CARTS_OPEN_AFTER_AN_HOUR,
         "streaming_log_ingest": ll.VALID_LOG_EVENTS,
     }

@@ -29,3 +29,14 @@ WHERE c.type_of_event = 'cart' AND c.user_id IS NOT NULL AND c.product_id IS NOT
       AND b.event_timestamp >= c.event_timestamp)
 GROUP BY 1, 2
 """
+
+CARTS_OPEN_AFTER_AN_HOUR = """
+SELECT c.user_id, c.product_id, c.event_timestamp AS carted_at, count(*) AS carts
+FROM shop_log c
+WHERE c.type_of_event = 'cart' AND c.user_id IS NOT NULL AND c.product_id IS NOT NULL AND c.event_timestamp IS NOT NULL
+  AND NOT EXISTS (
+    SELECT 1 FROM shop_log b
+    WHERE b.type_of_event = 'purchase' AND b.user_id = c.user_id AND b.product_id = c.product_id
+      AND b.event_timestamp BETWEEN c.event_timestamp AND c.event_timestamp + INTERVAL 1 HOUR)
+GROUP BY 1, 2, 3
+"""

@@ -17,7 +17,7 @@ from shop_analytics.plans.reports import EVENT_COUNT_COLUMNS, PRODUCT_COUNT_COLU
 from shop_analytics.sources import warehouse as wh
 from shop_analytics.sources.storage import run_dir
 from shop_analytics.sources.tables import LOG_LINES_SCHEMA, SHOP_LOG_SCHEMA, table_path
-from shop_analytics.streaming import ingest, lateness, publish
+from shop_analytics.streaming import carts, ingest, lateness, publish
 from shop_analytics.streaming import reports as sr
 from shop_analytics.streaming.core import read_stream
 
@@ -99,3 +99,10 @@ def streaming_late_event_watermark(spark: SparkSession, data_dir: str) -> DataFr
     root = run_dir(spark, "stream_lateness")
     lateness.windows_with_lateness(spark, shop_log_stream(spark, data_dir), f"{root}/out", f"{root}/checkpoint")
     return lateness.window_counts(spark, f"{root}/out")
+
+
+def streaming_open_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carts without a purchase in the hour after them, kept current as rows arrive in any order."""
+    root = run_dir(spark, "stream_open_carts")
+    carts.open_carts_stream(spark, shop_log_stream(spark, data_dir), root)
+    return carts.read_open_carts(spark, root)

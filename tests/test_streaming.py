@@ -12,7 +12,7 @@ from shop_analytics.plans import analytics, publish, reports
 from shop_analytics.sources import warehouse as wh
 from shop_analytics.sources.log_lines import judge_lines, quarantined_lines, valid_events
 from shop_analytics.sources.tables import LOG_LINES_SCHEMA, SHOP_LOG_SCHEMA, read_log_lines, read_shop_log
-from shop_analytics.streaming import ingest, lateness
+from shop_analytics.streaming import carts, ingest, lateness
 from shop_analytics.streaming import reports as sr
 from shop_analytics.streaming.core import read_stream
 from shop_analytics.streaming.publish import publish_stream
@@ -205,3 +205,37 @@ def test_upsert_survives_a_stop_while_it_replaces_partitions(spark, scratch, mon
     sink(batch, 1)
     stored = spark.read.schema(schema).parquet(path)
     assert sorted(map(tuple, stored.select("day", "kind", "n").collect())) == [("d1", "a", 5), ("d1", "b", 1), ("d2", "a", 1)]
+
+
+def test_open_carts_are_withdrawn_by_late_purchases(spark, scratch):
+    """Made-up events in three waves; the second wave's purchases belong to carts of the first."""
+    from tests.helpers import events_df, ts
+
+    def arrive(name, rows):
+        events_df(spark, rows, with_source=True).coalesce(1).write.parquet(f"{scratch}/waves/{name}")
+
+    def reported():
+        carts.open_carts_stream(spark, read_stream(spark, f"{scratch}/waves/*", SHOP_LOG_SCHEMA), f"{scratch}/out")
+        return sorted(tuple(r) for r in carts.read_open_carts(spark, f"{scratch}/out").collect())
+
+    late = ("a", "cart", "2025-05-01 23:30:00", "p", "0", "f")
+    arrive("first", [late, late, ("a", "cart", "2025-05-01 08:00:00", "q", "0", "f"), ("b", "purchase", "2025-05-03 09:00:00", "p", "1", "f")])
+    q = ("a", "q", ts("2025-05-01 08:00:00"), 1)
+    assert reported() == [q, ("a", "p", ts("2025-05-01 23:30:00"), 2)][::-1]
+    arrive("second", [("a", "purchase", "2025-05-02 00:30:00", "p", "1", "f"), ("b", "cart", "2025-05-03 08:00:00", "p", "0", "f"),
+                      ("a", "purchase", "2025-05-01 09:00:01", "q", "1", "f")])
+    assert reported() == [q] and reported() == [q]
+    arrive("third", [("a", "purchase", "2025-05-01 08:00:00", "q", "1", "f"), ("c", None, None, None, None, "f")])
+    assert reported() == []
+
+
+def test_open_carts_do_not_depend_on_arrival(spark, data_root, arrivals, scratch):
+    from tests.compare import assert_same_rows
+    from shop_analytics.plans.behavior_sql import CARTS_OPEN_AFTER_AN_HOUR
+
+    base, files = arrivals
+    for n in (9, len(files)):
+        folder = stage(base, files, n, "land-carts")
+        stream = read_stream(spark, folder, SHOP_LOG_SCHEMA, max_files_per_trigger=7)
+        carts.open_carts_stream(spark, stream, f"{scratch}/out")
+    assert_same_rows(carts.read_open_carts(spark, f"{scratch}/out"), f"{data_root}/odd", CARTS_OPEN_AFTER_AN_HOUR)
