@@ -1,8 +1,8 @@
 """Building blocks of the reports: totals, observed price, pivots and zero fill.
 
 The reports themselves fuse these into a single aggregate per report; the
-separate operators serve callers that want one part, and the original
-pipeline's shapes (a pivot joined to totals).
+separate operators serve callers that want one part, or a pivot joined to
+totals.
 """
 
 from __future__ import annotations
