@@ -93,16 +93,16 @@ def write_daily_logs(events: DataFrame, root: str, single_file: bool = True) ->
         .option("ignoreTrailingWhiteSpace", False)
         .csv(root)
     )
-    _name_logs(events.sparkSession, root, single_file)
+    _name_logs(events.sparkSession, root, single_file, f"{lf.LOG_HEADER}\n")
     written = read_events(events.sparkSession, root)
     return written.groupBy(F.col("source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def _name_logs(spark: SparkSession, root: str, single_file: bool) -> None:
+def _name_logs(spark: SparkSession, root: str, single_file: bool, header: str = "") -> None:
     """Turns the ``source_file=...`` folders just written into the logs.
 
-    In single-file mode the folder's part files become the log file, and the
-    folder, made by this write, is removed.
+    In single-file mode ``header`` and the folder's part files become the log file,
+    and the folder, made by this write, is removed.
     """
     jvm = spark.sparkContext._jvm
     fs, hroot = hadoop_fs(spark, root)
@@ -112,14 +112,14 @@ def _name_logs(spark: SparkSession, root: str, single_file: bool) -> None:
             continue
         target = jvm.org.apache.hadoop.fs.Path(hroot, urllib.parse.unquote(folder.getName()[len("source_file=") :]))
         if single_file:
-            _join_parts(spark, fs, folder, target)
+            _join_parts(spark, fs, folder, target, header)
             fs.delete(folder, True)
         elif not fs.rename(folder, target):
             raise OSError(f"could not move {folder} to {target}")
 
 
-def _join_parts(spark: SparkSession, fs, folder, target) -> None:
-    """Joins the part files of ``folder``, in the order of their numbers, below a header line.
+def _join_parts(spark: SparkSession, fs, folder, target, header: str) -> None:
+    """Joins the part files of ``folder``, in the order of their numbers, below ``header``.
 
     Stores such as HDFS do so without moving any data. On others the driver copies
     the bytes through a small buffer, so very large logs are better left in parts there.
@@ -127,7 +127,7 @@ def _join_parts(spark: SparkSession, fs, folder, target) -> None:
     jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
     parts = sorted((p.getPath() for p in fs.listStatus(folder) if p.getPath().getName().startswith("part-")), key=lambda p: p.getName())
     out = fs.create(target)
-    out.write(f"{lf.LOG_HEADER}\n".encode())
+    out.write(header.encode())
     if _joins_in_place(fs):
         out.close()
         paths = gateway.new_array(jvm.org.apache.hadoop.fs.Path, len(parts))

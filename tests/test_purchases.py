@@ -99,7 +99,7 @@ def test_price_periods_split_the_events(spark):
     )
 
 
-@pytest.mark.parametrize(("inclusive", "backwards"), itertools.product([True, False], repeat=2))
+@pytest.mark.parametrize(("inclusive", "backwards"), list(itertools.product([True, False], repeat=2)))
 def test_values_are_carried_over_slots(spark, inclusive, backwards):
     draw = random.Random(2)
     rows = {(draw.choice(["a", None]), draw.randrange(200)): draw.choice([None, None, None, draw.randrange(100)]) for _ in range(150)}
