@@ -19,8 +19,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import SparkSession
 
-#: Distinct words whose ids one Python worker keeps (about 150 MB).
-CACHED_WORDS = 1_000_000
+#: Distinct words whose ids one Python worker keeps (about 120 MB).
+CACHED_WORDS = 600_000
 #: Parts joined into one text when new ones are encoded.
 PARTS_AT_ONCE = 200
 

@@ -36,7 +36,7 @@ COMMON_DOCUMENTS = 50
 #: What every word takes from a passage, besides its log-odds.
 DRIFT = 0.5
 #: Word scores that one Python worker keeps.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 
 #: Evidence outside these bounds changes no decision.
 LEAST_EVIDENCE, MOST_EVIDENCE = -12.0, 24.0
