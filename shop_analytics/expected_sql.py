@@ -13,6 +13,7 @@ from shop_analytics.plans import arrivals_sql as v
 from shop_analytics.plans import audience_sql as d
 from shop_analytics.plans import audits_sql as u
 from shop_analytics.plans import behavior_sql as b
+from shop_analytics.plans import customers_sql as c
 from shop_analytics.plans import purchases_sql as p
 from shop_analytics.plans import reports_sql as r
 from shop_analytics.sources import erasure_sql as e
@@ -57,6 +58,7 @@ def expected_sql() -> dict[str, str]:
         "event_count_rollup": a.EVENT_COUNT_ROLLUP,
         "user_sessions": b.USER_SESSIONS,
         "abandoned_carts": b.ABANDONED_CARTS,
+        "buyer_value_scores": c.BUYER_VALUE_SCORES,
         "return_purchase_matching": p.RETURN_PURCHASE_MATCHING,
         "product_price_periods": p.PRODUCT_PRICE_PERIODS,
         "products_bought_together": p.PRODUCTS_BOUGHT_TOGETHER,

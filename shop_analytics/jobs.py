@@ -19,7 +19,7 @@ from shop_analytics.operators.dated import interval_events, with_event_date
 from shop_analytics.operators.dedup import drop_exact_copies
 from shop_analytics.operators.lookup import with_price
 from shop_analytics.operators.sorts import order_by_key, order_by_revenue
-from shop_analytics.plans import analytics, arrivals, audience, audits, behavior, publish, purchases, reports
+from shop_analytics.plans import analytics, arrivals, audience, audits, behavior, customers, publish, purchases, reports
 from shop_analytics.sources import erasure, ingest, log_lines, warehouse
 from shop_analytics.sources.csv_log import write_daily_logs
 from shop_analytics.sources.storage import run_dir
@@ -38,6 +38,8 @@ CORRECTED_DAYS = (dt.date(2025, 5, 10), dt.date(2025, 5, 11), dt.date(2025, 5, 1
 # Range of days read back from the published history.
 HISTORY_START = dt.date(2025, 5, 8)
 HISTORY_END = dt.date(2025, 5, 14)
+# First day of the week whose purchases are predicted.
+PREDICTED_WEEK = dt.date(2025, 5, 22)
 
 
 def _database() -> str:
@@ -206,6 +208,16 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return behavior.product_recommendations(read_shop_log(spark, data_dir), read_catalog(spark, data_dir))
 
 
+def buyer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers scored by how recently and often they bought and by their net revenue."""
+    return customers.buyer_value_scores(read_shop_log(spark, data_dir))
+
+
+def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each user is to buy something in the coming week."""
+    return customers.purchase_propensity(read_shop_log(spark, data_dir), PREDICTED_WEEK)
+
+
 def return_purchase_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each return with the purchase it undoes, first in, first out."""
     return purchases.return_purchase_matching(read_shop_log(spark, data_dir))
