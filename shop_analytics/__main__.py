@@ -44,10 +44,30 @@ def run_day(argv: list[str]) -> int:
     return 0
 
 
+def run_changes(argv: list[str]) -> int:
+    """Publishes every day whose CSV logs have come, gone or changed since the last run."""
+    parser = argparse.ArgumentParser(prog="python -m shop_analytics run-changes", description=run_changes.__doc__)
+    parser.add_argument("log_folder", help="folder of log_YYYY-MM-DD*.csv files")
+    parser.add_argument("database", help="database of the report tables, created if missing")
+    parser.add_argument("table_folder", help="folder that keeps the tables' files and the record of published logs")
+    args = parser.parse_args(argv)
+
+    from shop_analytics.plans.changes import publish_changed_days
+    from shop_analytics.session import build_session
+
+    spark = build_session("shop-analytics-run-changes")
+    record = f"{args.table_folder.rstrip('/')}/_published_logs"
+    for day in publish_changed_days(spark, args.log_folder, args.database, args.table_folder, record):
+        print(day.isoformat())
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     argv = sys.argv[1:] if argv is None else argv
     if argv[:1] == ["run-day"]:
         return run_day(argv[1:])
+    if argv[:1] == ["run-changes"]:
+        return run_changes(argv[1:])
     parser = argparse.ArgumentParser(prog="python -m shop_analytics", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import urllib.parse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shop_analytics.functions import log_format as lf
@@ -24,6 +24,18 @@ NO_SEPARATOR = "\u0001\u0002\u0001\u0002"
 COPY_BYTES = 1 << 20
 
 
+def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The lines below the header of CSV log files, as ``value``."""
+    options = {"recursiveFileLookup": True, "header": True, "sep": NO_SEPARATOR, "quote": ""}
+    return spark.read.options(**options).csv(paths, schema="value string")
+
+
+def log_name() -> Column:
+    """Name of the log that a scanned row is from: its file, or the ``log_...`` folder around its part file."""
+    name = F.regexp_extract(F.col("_metadata.file_path"), r"(log_[^/]+)(?:/[^/]+)?$", 1)
+    return F.when(name != "", name).otherwise(F.col("_metadata.file_name"))
+
+
 def read_events(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Typed events of CSV log files, with ``source_file``.
 
@@ -32,16 +44,8 @@ def read_events(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     ``source_file`` is the log's name: the file itself, or the ``log_...``
     folder that holds the part files of one written log.
     """
-    raw = spark.read.options(recursiveFileLookup=True, header=True, sep=NO_SEPARATOR, quote="").csv(
-        paths, schema="value string"
-    )
-    line = lf.strip_line("value")
-    body = raw.where(~lf.is_blank("value"))
-    source = F.regexp_extract(F.col("_metadata.file_path"), r"(log_[^/]+)(?:/[^/]+)?$", 1)
-    split = body.select(
-        lf.split_fields(line).alias("fields"),
-        F.when(source != "", source).otherwise(F.col("_metadata.file_name")).alias("source_file"),
-    )
+    body = read_lines(spark, paths).where(~lf.is_blank("value"))
+    split = body.select(lf.split_fields(lf.strip_line("value")).alias("fields"), log_name().alias("source_file"))
     staged = lf.parse_stages(split, "fields", ["source_file"])
     return staged.select(*lf.LOG_FIELDS, "source_file")
 

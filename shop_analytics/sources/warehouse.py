@@ -134,6 +134,13 @@ def replace_partitions(spark: SparkSession, report: DataFrame, table: str) -> No
     spark.catalog.refreshTable(table)
 
 
+def drop_partition(spark: SparkSession, table: str, day: dt.date) -> None:
+    """Takes one day out of the table: its rows first, as an external table keeps the files of a dropped partition."""
+    replace_partition(spark, spark.createDataFrame([], spark.table(table).schema), table, day)
+    spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (dt = DATE'{day.isoformat()}')")
+    spark.catalog.refreshTable(table)
+
+
 def sync_partitions(spark: SparkSession, table: str) -> None:
     """Registers new ``dt=`` folders and drops partitions whose folder is gone."""
     spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")

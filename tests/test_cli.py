@@ -20,3 +20,12 @@ def test_runs_a_job_into_parquet(spark, data_root, scratch):
     assert written.agg({"count_of_event": "sum"}).collect()[0][0] == spark.read.parquet(
         f"{data_root}/sf0.001/shop_log.parquet"
     ).count()
+
+
+def test_publishes_changed_days_once(spark, scratch, capsys):
+    # A log made up for the test.
+    with open(f"{scratch}/log_2024-03-01.csv", "w") as log:
+        log.write("user_id,type_of_event,event_timestamp,product_id,product_revenue\nu1,view,2024-03-01 10:00:00,p1,0\n")
+    command = ["run-changes", scratch, f"cli_{scratch[-8:].lower()}", f"{scratch}/tables"]
+    assert main(command) == 0 and capsys.readouterr().out.split() == ["2024-03-01"]
+    assert main(command) == 0 and capsys.readouterr().out == ""
