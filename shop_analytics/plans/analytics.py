@@ -233,11 +233,15 @@ def event_count_rollup(events: DataFrame) -> DataFrame:
     """Counts and revenue per (date, type), with date subtotals and a grand total.
 
     ``level`` is ``type``, ``date`` or ``all``, which tells a subtotal from a
-    group whose date or type is itself NULL.
+    group whose date or type is itself NULL. Subtotals are made from the totals
+    per date and type, not from the log's rows.
     """
-    rolled = with_event_date(events).rollup("event_date", "type_of_event").agg(
-        _rows().alias("count_of_event"),
-        F.sum("product_revenue").alias("event_revenue"),
+    totals = with_event_date(events).groupBy("event_date", "type_of_event").agg(
+        _rows().alias("n"), F.sum("product_revenue").alias("revenue")
+    )
+    rolled = totals.rollup("event_date", "type_of_event").agg(
+        F.sum("n").alias("count_of_event"),
+        F.sum("revenue").cast("decimal(22,2)").alias("event_revenue"),
         F.grouping_id().alias("gid"),
     )
     level = F.when(F.col("gid") == 0, "type").when(F.col("gid") == 1, "date").otherwise("all")
