@@ -151,13 +151,28 @@ def _word_scores(labelled: DataFrame) -> dict[str, float]:
 
 
 def _fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Intercept and slope of a one-variable logistic regression with a weak prior."""
-    design, weights = np.stack([np.ones_like(x), x], 1), np.array([0.0, 0.5])
+    """Intercept and slope of a one-variable logistic regression with a weak prior.
+
+    A Newton step is halved until it lowers the loss, so the fit doesn't run in
+    circles when nearly all evidence lies at two far ends.
+    """
+    design, prior = np.stack([np.ones_like(x), x], 1), np.array([0.0, 0.5])
+
+    def loss(weights: np.ndarray) -> float:
+        z = design @ weights
+        return float(np.logaddexp(0, z).sum() - y @ z + 0.005 * ((weights - prior) ** 2).sum())
+
+    weights, least = prior, loss(prior)
     for _ in range(200):
         p = 1 / (1 + np.exp(-design @ weights))
-        gradient = design.T @ (p - y) + 0.01 * (weights - [0.0, 0.5])
-        curvature = (design * (p * (1 - p) + 1e-9)[:, None]).T @ design + 0.01 * np.eye(2)
-        weights = weights - np.clip(np.linalg.solve(curvature, gradient), -0.3, 0.3)
+        gradient = design.T @ (p - y) + 0.01 * (weights - prior)
+        curvature = (design * (p * (1 - p))[:, None]).T @ design + 0.01 * np.eye(2)
+        step = np.linalg.solve(curvature, gradient)
+        while (found := loss(weights - step)) > least and np.abs(step).max() > 1e-9:
+            step = step / 2
+        if found >= least:
+            break
+        weights, least = weights - step, found
     return float(weights[0]), max(0.01, float(weights[1]))
 
 

@@ -244,6 +244,19 @@ def test_passages_of_words_said_before_are_found():
     assert (words, segments) == (105, [(0, 0, 2.5), (51, 51, 2.5), (102, 104, 7.5)])
 
 
+def test_calibration_ends_at_the_best_fit():
+    """Most clean texts are near zero; a few of them show as much evidence as nearly all toxic ones."""
+    clean = {
+        -5: 6, -4: 19, -3: 114, -2: 746, -1: 3381, 0: 3961, 1: 1555, 2: 663, 3: 224, 4: 127, 5: 57, 6: 33, 7: 14, 8: 4,
+        9: 5, 10: 9, 11: 2, 12: 3, 13: 5, 14: 3, 15: 1, 16: 1, 17: 1, 18: 1, 21: 1, 22: 1, 23: 1, 24: 21,
+    }
+    evidence = np.repeat([*clean, 22, 24], [*clean.values(), 1, 1222]).astype(float)
+    intercept, slope = toxicity._fit_logistic(evidence, np.repeat([0.0, 1.0], [sum(clean.values()), 1223]))
+    model = toxicity.ToxicityModel({}, intercept=intercept, slope=slope)
+    assert model.score(24.0) == pytest.approx(1222 / 1243, abs=0.01)
+    assert model.score(4.0) < 0.01
+
+
 def test_toxicity_is_learned_for_unseen_documents(spark, odd_documents):
     draw = random.Random(3)
     plain, harsh = [f"word{i}" for i in range(400)], ["nastyish", "nastyful", "vileness", "vilely"]
