@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
+from shop_analytics.operators import matches
 from shop_analytics.plans import arrivals, behavior
 from shop_analytics.sources.tables import ARRIVALS_SCHEMA, CATALOG_SCHEMA
 from tests.helpers import events_df, money, ts
@@ -72,6 +74,25 @@ def test_recommendations_follow_users_of_the_same_taste(spark):
         assert bought not in offered and {o[0] for o in offered} == {user[0]}
 
 
+def test_best_matches_equal_all_scores(spark, monkeypatch):
+    """Random factors made up for the test; blocks are small, so that users finish at different ones."""
+    draw = np.random.default_rng(5)
+    items = draw.normal(size=(300, 4)) * draw.exponential(size=(300, 1))
+    users = draw.normal(size=(40, 4))
+    left_out = [sorted(draw.choice(300, u * 7, replace=False).tolist()) or None for u in range(40)]
+    monkeypatch.setattr(matches, "ITEMS_AT_ONCE", 16)
+    item_rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(items)], "id int, features array<float>")
+    user_rows = [(u, v.tolist(), left_out[u]) for u, v in enumerate(users)]
+    user_rows = spark.createDataFrame(user_rows, "id int, features array<float>, left_out array<int>")
+    got = {(r["user"], r["rank"]): r["item"] for r in matches.best_matches(user_rows, item_rows, 30).collect()}
+    want = {}
+    for u in range(40):
+        scores = items @ users[u]
+        wanted = [i for i in np.argsort(-scores).tolist() if i not in set(left_out[u] or [])]
+        want |= {(u, rank): i for rank, i in enumerate(wanted[:30], 1)}
+    assert got == want
+
+
 def test_arrival_lags_count_from_the_end_of_the_day(spark):
     rows = [
         ("log_2025-05-01.csv", ts("2025-05-02 01:30:00")),
