@@ -7,7 +7,7 @@ import pytest
 
 from shop_analytics.operators import matches
 from shop_analytics.plans import arrivals, behavior
-from shop_analytics.sources.tables import ARRIVALS_SCHEMA, CATALOG_SCHEMA
+from shop_analytics.sources.tables import ARRIVALS_SCHEMA, CATALOG_SCHEMA, read_shop_log
 from tests.helpers import events_df, money, ts
 
 
@@ -34,6 +34,13 @@ def test_visits_end_after_a_pause_of_more_than_half_an_hour(spark):
     ]
 
 
+def test_large_accounts_have_the_same_visits(spark, data_root):
+    log = read_shop_log(spark, f"{data_root}/sf0.001")
+    usual, divided = (behavior.user_sessions(log, large_account=n).collect() for n in (10**9, 0))
+    mixed = behavior.user_sessions(log, large_account=10).collect()
+    assert len(usual) > 100 and set(usual) == set(divided) == set(mixed) and len(usual) == len(divided) == len(mixed)
+
+
 def test_a_purchase_closes_the_carts_up_to_its_time(spark):
     rows = [
         ("a", "cart", "2025-05-01 10:00:00", "p1", "0"),
