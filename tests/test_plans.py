@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shop_analytics.plans import analytics, audits, behavior, reports
+from shop_analytics.plans import analytics, audits, behavior, purchases, reports
 from shop_analytics.sources.log_lines import parse_log_lines, select_day
 from shop_analytics.sources.tables import read_catalog, read_log_lines, read_shop_log
 
@@ -73,3 +73,7 @@ def test_whole_log_profiles_scan_the_log_once(log, build):
 def test_events_are_shuffled_once_to_find_visits(log):
     usual = plan(behavior.user_sessions(log)).split("LeftAnti")[0]
     assert usual.count("Exchange hashpartitioning") == 1
+
+
+def test_events_are_shuffled_once_to_credit_views(log):
+    assert plan(purchases.view_purchase_attribution(log)).count("Exchange hashpartitioning(user_id") == 1
