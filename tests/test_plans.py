@@ -70,6 +70,13 @@ def test_whole_log_profiles_scan_the_log_once(log, build):
     assert plan(build(log)).count("FileScan parquet") == 1
 
 
+@pytest.mark.parametrize("build", [audits.duplicate_event_audit])
+def test_copies_are_combined_after_the_only_shuffle(log, build):
+    """Before it, a task would keep nearly all rows of its input split in memory."""
+    p = plan(build(log))
+    assert p.count("Exchange") == 1 and "Aggregate" not in p[p.index("Exchange") :]
+
+
 def test_events_are_shuffled_once_to_find_visits(log):
     usual = plan(behavior.user_sessions(log)).split("LeftAnti")[0]
     assert usual.count("Exchange hashpartitioning") == 1
