@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 def drop_exact_copies(rows: DataFrame) -> DataFrame:
     """One row per distinct row."""
-    return rows.dropDuplicates()
+    return rows.repartition(*rows.columns).dropDuplicates()
 
 
 def count_copies(rows: DataFrame) -> DataFrame:

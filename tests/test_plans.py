@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from shop_analytics.operators.dedup import drop_exact_copies
 from shop_analytics.plans import analytics, audits, behavior, purchases, reports
 from shop_analytics.sources.log_lines import parse_log_lines, select_day
 from shop_analytics.sources.tables import read_catalog, read_log_lines, read_shop_log
@@ -70,7 +71,7 @@ def test_whole_log_profiles_scan_the_log_once(log, build):
     assert plan(build(log)).count("FileScan parquet") == 1
 
 
-@pytest.mark.parametrize("build", [audits.duplicate_event_audit])
+@pytest.mark.parametrize("build", [audits.duplicate_event_audit, drop_exact_copies])
 def test_copies_are_combined_after_the_only_shuffle(log, build):
     """Before it, a task would keep nearly all rows of its input split in memory."""
     p = plan(build(log))
