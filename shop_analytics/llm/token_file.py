@@ -149,9 +149,10 @@ def _stage_ids(docs: DataFrame, tokenizer_path: str, end_id: int, path: str) ->
             widths = pa.array(np.full(len(found), width), pa.int32())
             none = pa.nulls(len(found), COUNTS)
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "width": widths, "ids": ids, "counts": none})
-        counts = [{"id": int(i), "n": int(total[i])} for i in np.flatnonzero(total)]
+        found = np.flatnonzero(total)
+        counts = pa.StructArray.from_arrays([pa.array(found), pa.array(total[found])], ["id", "n"])
         empty = {"doc_id": pa.nulls(1, pa.int64()), "width": pa.nulls(1, pa.int32()), "ids": pa.nulls(1, pa.binary())}
-        yield pa.record_batch(empty | {"counts": pa.array([counts], COUNTS)})
+        yield pa.record_batch(empty | {"counts": pa.ListArray.from_arrays([0, len(found)], counts)})
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     staged = rows.mapInArrow(encode, STAGED)

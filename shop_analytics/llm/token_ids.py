@@ -2,8 +2,8 @@
 
 The ``tokenizers`` library does the encoding. Its merges stay inside a part of
 a text (a word, a number, a run of punctuation), so a text's ids are its parts'
-ids in a row; words that a task has met before come from a bounded cache
-instead of being merged again.
+ids in a row; parts that a worker has met before, whatever stood beside them,
+come from a bounded cache instead of being merged again.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable
-from itertools import repeat
+from itertools import chain, repeat
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +20,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import SparkSession
 
-#: Distinct words whose ids one Python worker keeps (about 120 MB).
-CACHED_WORDS = 600_000
-#: Parts joined into one text when new ones are encoded.
-PARTS_AT_ONCE = 200
+#: Distinct parts whose ids one Python worker keeps (about 120 MB).
+CACHED_PARTS = 600_000
 
 #: How byte-level BPE vocabularies of this kind divide a text before merging.
 PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -75,11 +74,10 @@ class IdEncoder:
     def __init__(self, definition: str) -> None:
         # Spark's tasks share the machine already; more threads would only compete.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.merger = Tokenizer(self.tokenizer.model)  # takes parts, not texts
-        self.merger.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        self.merge = self.tokenizer.model.tokenize  # takes a part, not a text
         self.to_characters = byte_characters() | {0: " "}
         # Texts with these go whole to the library; a zero byte separates parts below.
         self.apart = ["\0", *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
@@ -87,11 +85,17 @@ class IdEncoder:
         self.id_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, token_id in vocabulary.items():
             self.id_bytes[token_id] = len(token)  # one character stands for each byte
-        self._forget()
+        self.numbers: dict[str, int] = {}  # number of each known part in ``known``, ascending
+        self.known = _Pieces(np.zeros(0, "<u4"), np.zeros(0, np.int64))
+        self.uses = np.zeros(0, np.int64)  # how many calls needed each known part
 
     def _forget(self) -> None:
-        self.words: dict[str, int] = {}  # number of each known word in ``known``
-        self.known = _Pieces(np.zeros(0, "<u4"), np.zeros(0, np.int64))
+        """Keeps only parts that were needed again, the most used ones, and at most half of the cache."""
+        most_used = np.argsort(-self.uses, kind="stable")[: CACHED_PARTS // 2]
+        kept = np.sort(most_used[self.uses[most_used] > 1])
+        parts = list(self.numbers)
+        self.numbers = {parts[i]: number for number, i in enumerate(kept.tolist())}
+        self.known, self.uses = self.known.take(kept), self.uses[kept] // 2
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Ids of each text; a null text has none, like an empty one."""
@@ -113,33 +117,41 @@ class IdEncoder:
 
     def _encode_words(self, words: pa.DictionaryArray) -> _Pieces:
         """Ids of words that each follow a space."""
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()  # faster than to_pylist
-        if len(self.words) > CACHED_WORDS:
+        spaced = pc.binary_join_element_wise("", words.dictionary, " ")
+        letters = pc.utf8_is_alpha(words.dictionary)  # such a word is one part
+        mixed = spaced.filter(pc.invert(letters))
+        split = pa.array(PARTS.findall("".join(mixed.to_numpy(zero_copy_only=False))), pa.string())
+        last = np.searchsorted(_ends(pc.utf8_length(split)), _ends(pc.utf8_length(mixed)))
+        whole = spaced.filter(letters)
+        parts = pa.concat_arrays([whole, split]).dictionary_encode()
+        found = self._encode_parts(parts.dictionary).take(parts.indices.to_numpy())
+        found.ends = found.ends[np.concatenate([np.arange(len(whole)), len(whole) + last])]
+        # Words of letters come first now, the others after them.
+        place = np.argsort(np.argsort(~letters.to_numpy(zero_copy_only=False), kind="stable"))
+        return found.take(place[words.indices.to_numpy()])
+
+    def _encode_parts(self, parts: pa.Array) -> _Pieces:
+        """Ids of distinct parts."""
+        texts = parts.to_numpy(zero_copy_only=False).tolist()  # faster than to_pylist
+        if len(self.numbers) > CACHED_PARTS:
             self._forget()
-        numbers = np.fromiter(map(self.words.get, distinct, repeat(-1)), np.int64, len(distinct))
+        numbers = np.fromiter(map(self.numbers.get, texts, repeat(-1)), np.int64, len(texts))
         new = np.flatnonzero(numbers < 0)
         if len(new):
-            fresh = [distinct[i] for i in new]
-            numbers[new] = np.arange(len(self.words), len(self.words) + len(fresh))
-            self.words.update(zip(fresh, numbers[new].tolist(), strict=True))
-            self.known.add(self._merge_words(fresh))
-        return self.known.take(numbers[words.indices.to_numpy()])
-
-    def _merge_words(self, words: list[str]) -> _Pieces:
-        parts = pa.array(PARTS.findall(" " + " ".join(words)), pa.string())
-        distinct = parts.dictionary_encode()
-        found = self._merge_parts(distinct.dictionary).take(distinct.indices.to_numpy())
-        word_ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
-        last = np.searchsorted(_ends(pc.utf8_length(parts)), word_ends)
-        return _Pieces(found.ids, found.ends[last])
-
-    def _merge_parts(self, parts: pa.Array) -> _Pieces:
-        texts = parts.to_numpy(zero_copy_only=False).tolist()
-        groups = ["\0".join(texts[i : i + PARTS_AT_ONCE]) for i in range(0, len(texts), PARTS_AT_ONCE)]
-        lines = [g.encode().decode("latin1").translate(self.to_characters) for g in groups]
-        found = self.merger.encode_batch_fast(lines, add_special_tokens=False)
-        ids = np.concatenate([np.array(e.ids, "<u4") for e in found])
-        return _Pieces(ids, np.searchsorted(np.cumsum(self.id_bytes[ids]), _ends(pc.binary_length(parts))) + 1)
+            fresh = [texts[i] for i in new.tolist()]
+            numbers[new] = np.arange(len(self.numbers), len(self.numbers) + len(fresh))
+            self.numbers.update(zip(fresh, numbers[new].tolist(), strict=True))
+            self.known.add(self._merge_parts(fresh))
+            self.uses = np.concatenate([self.uses, np.zeros(len(fresh), np.int64)])
+        self.uses[numbers] += 1
+        return self.known.take(numbers)
+
+    def _merge_parts(self, parts: list[str]) -> _Pieces:
+        data = "\0".join(parts).encode()
+        characters = data.decode("latin1").translate(self.to_characters).split(" ")
+        ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(map(self.merge, characters))), "<u4")
+        n_bytes = np.fromiter(map(len, characters), np.int64, len(characters))
+        return _Pieces(ids, np.searchsorted(np.cumsum(self.id_bytes[ids]), np.cumsum(n_bytes)) + 1)
 
 
 _ENCODERS: dict[int, IdEncoder] = {}

@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from shop_analytics.llm import decontamination, packing, queries, shards, simhash, token_counts, token_file, toxicity
+from shop_analytics.llm import decontamination, packing, queries, shards, simhash, token_counts, token_file, token_ids, toxicity
 
 SCHEMA = "doc_id long, text string, ids string, part string"  # the last two clash with the operators' own names
 LONG = " ".join(f"word{i % 997}" for i in range(30_000))
@@ -52,6 +52,32 @@ def _key(row):
     return (row[0] is not None, row[0] or 0, row[1])
 
 
+def _encoder(byte_bpe):
+    with open(byte_bpe, encoding="utf-8") as file:
+        return token_ids.IdEncoder(file.read())
+
+
+def test_known_parts_are_not_merged_again_beside_other_marks(byte_bpe):
+    encoder, merged = _encoder(byte_bpe), []
+    merge = encoder.merge
+    encoder.merge = lambda part: merged.append(part) or merge(part)
+    encoder.encode(["the quiet garden had (seven gates"])
+    merged.clear()
+    found = encoder.encode(["the garden, seven gates.\nA quiet"])
+    assert _ids(found[0]) == encoder.tokenizer.encode("the garden, seven gates.\nA quiet", add_special_tokens=False).ids
+    assert sorted(merged) == sorted([",", "Ġseven", ".", "Ċ", "A"])
+
+
+def test_a_full_cache_keeps_what_is_used_again(byte_bpe, monkeypatch):
+    monkeypatch.setattr(token_ids, "CACHED_PARTS", 100)
+    encoder = _encoder(byte_bpe)
+    for i in range(30):
+        text = f"at noon, word{i} and other{i * i} things it's {ODD[i % len(ODD)]}"
+        assert _ids(encoder.encode([text])[0]) == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    encoder._forget()
+    assert " noon" in encoder.numbers and len(encoder.numbers) <= 50
+
+
 def test_token_table_round_trip(spark, odd_documents, odd_ids, byte_bpe, scratch):
     token_file.write_token_table(odd_documents, byte_bpe, f"{scratch}/tokens")
     decoded = token_file.read_token_table(spark, f"{scratch}/tokens").collect()
