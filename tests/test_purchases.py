@@ -198,6 +198,34 @@ def test_hot_groups_are_dealt_by_time(spark, data_root):
     assert re.search(r"hashpartitioning\(product_id#\d+, _slot#", plan)
 
 
+def test_events_are_shuffled_once_to_find_their_price(spark, data_root):
+    log = read_shop_log(spark, f"{data_root}/sf0.01")
+    priced = purchases.with_price_in_force(log, purchases.price_changes(log))
+    plan = spark._jvm.PythonSQLUtils.explainString(priced._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert sum("user_id#" in columns for columns in shuffled) == 1
+
+
+def test_every_event_keeps_its_fields_beside_its_price(spark):
+    rows = [
+        (None, None, "1969-12-31 23:59:59", "p", None),
+        ("a", "view", "2025-05-01 10:00:00", "p", "0"),
+        ("a", "view", "2025-05-01 10:00:00", "p", "0"),  # repeated rows stay
+        ("a", "purchase", "2025-05-01 12:00:00", "p", "9"),
+        ("a", "purchase", "2025-05-01 12:00:00", "p", "9"),
+        ("", "VIEW", "2025-05-03 12:00:00", "p", None),
+        ("b", "purchase", "2025-05-03 12:00:00", "", None),  # never priced
+        ("b", "purchase", "2025-05-03 12:00:00", None, "5"),
+        ("b", "purchase", None, "p", "5"),
+    ]
+    log = events_df(spark, rows)
+    first = ts("2025-05-01 12:00:00")
+    period = [(None, None, first)] * 3 + [(money("9.00"), first, None)] * 3 + [(None, None, None)]
+    want = [(*tuple(event), *price) for event, price in zip(events_df(spark, rows[:7]).collect(), period, strict=True)]
+    assert rows_of(purchases.with_price_in_force(log, purchases.price_changes(log))) == sorted(want, key=str)
+    assert purchases.with_price_in_force(log.limit(0), purchases.price_changes(log.limit(0))).count() == 0
+
+
 def test_a_purchase_is_shared_by_the_views_before_it(spark):
     rows = [
         ("a", "view", "2025-05-01 10:00:00", "p", "0"),
