@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shop_analytics import jobs
-from shop_analytics.operators.timeline import carry
+from shop_analytics.operators.timeline import carry, sum_between
 from shop_analytics.plans import audience, purchases
 from shop_analytics.sources.tables import read_shop_log
 from tests.compare import duckdb_rows
@@ -114,6 +114,17 @@ def test_values_are_carried_over_slots(spark, inclusive, backwards):
         assert r.found == (max(reached)[1] if reached else None)
 
 
+@pytest.mark.parametrize(("low", "high"), [(0, 10), (-10, 0), (-3, 4)])
+def test_sums_between_equal_a_plain_sum(spark, low, high):
+    draw = random.Random(4)
+    rows = {(draw.choice(["a", "b", None]), draw.randrange(-50, 50)): draw.choice([None, *range(9)]) for _ in range(150)}
+    df = spark.createDataFrame([(k, t, v) for (k, t), v in rows.items()], "key string, second long, value long")
+    got = sum_between(df.withColumn("time", F.timestamp_seconds("second")), ["key"], "time", F.col("value"), "total", low, high)
+    want = {(k, t): sum(v or 0 for (l, u), v in rows.items() if l == k and t + low <= u <= t + high) for k, t in rows}
+    assert {(r.key, r.second): r.total for r in got.collect()} == want and got.count() == len(rows)
+    assert "Generate" not in got._jdf.queryExecution().executedPlan().toString()  # no row is multiplied
+
+
 def test_shared_baskets_equal_a_plain_count(spark):
     """One account buys most products every day; the others buy a few that go together."""
     draw = random.Random(3)
