Land each batch of carts in one pass, without a cache (streaming_open_carts)

Symptom: streaming_open_carts cached every batch and read the cache twice, once to find its dates and once to store it.
Evidence: on 4.0 million events, 330 CPU seconds a GB, 0.53 GB of disk and two scans of cached rows.
Fix: the dates are noted while the batch is stored.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 728 -> 583 s, shuffle 5.60 -> 4.74 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 2.21 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 503 -> 268 MB; at 6 GB of input CPU 2572 -> 2084 s, shuffle 33.69 -> 28.64 GB, spill 0.00 -> 0.00 GB, read 23.92 -> 13.34 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 638 -> 470 MB; with hot keys, at 1 GB of input CPU 706 -> 546 s, shuffle 5.11 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 1.93 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 503 -> 268 MB.

@@ -11,8 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shop_analytics.functions import count_type, utc_date
@@ -51,16 +50,15 @@ def open_carts_sink(spark: SparkSession, landing: str, result: str, open_after:
         placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        moments = cart_moments(batch).withColumn("event_date", utc_date("event_timestamp")).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            # A purchase also concerns carts that lie up to ``open_after`` before it.
-            earliest = utc_date(F.timestamp_seconds(F.unix_seconds("event_timestamp") - open_after))
-            dates = [r[0] for r in moments.select(F.explode(F.sequence(earliest, F.col("event_date")))).distinct().collect()]
-            if not dates:
-                return
-            write(moments.withColumn("batch_id", F.lit(batch_id)), landing, "event_date", "batch_id")
-        finally:
-            moments.unpersist()
+        moments = cart_moments(batch).withColumn("event_date", utc_date("event_timestamp"))
+        # A purchase also concerns carts that lie up to ``open_after`` before it.
+        earliest = utc_date(F.timestamp_seconds(F.unix_seconds("event_timestamp") - open_after))
+        concerned = Observation()
+        moments = moments.observe(concerned, F.collect_set(F.sequence(earliest, F.col("event_date"))).alias("spans"))
+        write(moments.withColumn("batch_id", F.lit(batch_id)), landing, "event_date", "batch_id")
+        dates = {date for days in concerned.get["spans"] for date in days}
+        if not dates:
+            return
         span = range(2 + open_after // 86_400)
         needed = {d + dt.timedelta(days=n) for d in dates for n in span}
         landed = spark.read.schema(LANDED).parquet(landing).where(F.col("event_date").isin(*needed))

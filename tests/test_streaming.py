@@ -229,6 +229,18 @@ def test_open_carts_are_withdrawn_by_late_purchases(spark, scratch):
     assert reported() == []
 
 
+def test_batches_without_carts_change_nothing(spark, scratch, monkeypatch):
+    """Made-up batches; only the second one has a cart. Each is used once, so none is cached."""
+    from tests.helpers import events_df, ts
+
+    sink = carts.open_carts_sink(spark, f"{scratch}/landing", f"{scratch}/carts")
+    monkeypatch.delattr(type(spark.range(0)), "persist")
+    view, cart = (("a", kind, "2025-05-01 08:00:00", "p", "0") for kind in ("view", "cart"))
+    for batch_id, rows in enumerate([[view], [view, cart, cart], [], [view, (None, "cart", "2025-05-01 08:00:00", "p", "0")]]):
+        sink(events_df(spark, rows), batch_id)
+    assert [tuple(r) for r in carts.read_open_carts(spark, scratch).collect()] == [("a", "p", ts("2025-05-01 08:00:00"), 2)]
+
+
 def test_open_carts_do_not_depend_on_arrival(spark, data_root, arrivals, scratch):
     from tests.compare import assert_same_rows
     from shop_analytics.plans.behavior_sql import CARTS_OPEN_AFTER_AN_HOUR
