@@ -38,6 +38,9 @@ FIELD_PATTERN = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'
 QUOTED_PATTERN = r'^"(?:[^"]++|"")*+"\z'
 TIMESTAMP_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z"
 AMOUNT_PATTERN = r"^-?\d+(\.\d{1,2})?\z"
+# White space, where the line may also end in another kind of line break and a
+# carriage return. The possessive repeats give up at a line's first other character.
+BLANK_PATTERN = r"^\s*+[\u0085\u2028\u2029]?+\r?+\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -51,7 +54,7 @@ def strip_line(line: str | Column) -> Column:
 
 def is_blank(line: str | Column) -> Column:
     """True for a line that is empty or only white space once stripped."""
-    return strip_line(line).rlike(r"^\s*$")
+    return _col(line).rlike(BLANK_PATTERN)
 
 
 def split_fields(line: str | Column) -> Column:

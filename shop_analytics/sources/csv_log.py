@@ -32,8 +32,9 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 def log_name() -> Column:
     """Name of the log that a scanned row is from: its file, or the ``log_...`` folder around its part file."""
-    name = F.regexp_extract(F.col("_metadata.file_path"), r"(log_[^/]+)(?:/[^/]+)?$", 1)
-    return F.when(name != "", name).otherwise(F.col("_metadata.file_name"))
+    file_and_folder = F.substring_index(F.col("_metadata.file_path"), "/", -2)
+    name = F.regexp_substr(file_and_folder, F.lit(r"log_[^/]+(?=(?:/[^/]+)?$)"))
+    return F.coalesce(name, F.col("_metadata.file_name"))
 
 
 def read_events(spark: SparkSession, paths: str | list[str]) -> DataFrame:

@@ -107,6 +107,20 @@ def test_one_file_per_source_file_or_parts_for_large_days(spark, scratch):
     )
 
 
+def test_logs_are_named_by_their_file_or_folder(spark, scratch):
+    """Made-up files in folders of all kinds."""
+    names = {
+        "log_1.csv": "log_1.csv", "log_2/part-0.csv": "log_2", "log_3/log_4.csv": "log_3", "log_5/deep/part-0.csv": "part-0.csv",
+        "old_log_6.csv": "log_6.csv", "old_log_7/x.csv": "log_7", "log_/x.csv": "x.csv", "plain.csv": "plain.csv", "log_8 ä.csv": None,
+    }
+    for name in names:
+        os.makedirs(os.path.dirname(f"{scratch}/in/{name}"), exist_ok=True)
+        with open(f"{scratch}/in/{name}", "w", encoding="utf-8") as f:
+            f.write(f"header\n{name}\n")
+    got = {r.user_id: r.source_file for r in read_events(spark, f"{scratch}/in").collect()}
+    assert got.pop("log_8 ä.csv").startswith("log_8") and got == {k: v for k, v in names.items() if v}
+
+
 def test_the_header_is_the_first_line_by_position(spark, scratch):
     """Made-up log: an unusual header first, the usual header text again among the data."""
     line = "u1,view,2025-05-14 10:00:00,prod_1,0"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import itertools
 import re
 
 from hypothesis import HealthCheck, given, settings
@@ -178,3 +179,18 @@ def test_very_long_quoted_field(spark):
     fields = spark.range(1).select(lf.split_fields(line).alias("f"))
     row = fields.select(F.size("f").alias("n"), lf.field_value("f", 1).alias("long"), lf.field_value("f", 3).alias("said")).first()
     assert (row.n, row.long, row.said) == (5, field, 'say "hi"')
+
+
+def test_blank_lines_are_those_of_white_space(spark):
+    """Every short line of white space, line breaks of all kinds and a few other characters."""
+    signs = [" ", "\t", "\r", "\n", "\u0085", "\u2028", "\u00a0", "a", '"']
+    lines = [("".join(line),) for length in range(5) for line in itertools.product(signs, repeat=length)]
+    df = spark.createDataFrame([*lines, (None,)], "line string")
+    stripped_first = lf.strip_line("line").rlike(r"^\s*$")
+    assert df.where(~lf.is_blank("line").eqNullSafe(stripped_first)).count() == 0
+    assert df.where(lf.is_blank("line")).count() > 300
+
+
+def test_lines_are_not_rewritten_to_find_blank_ones(spark):
+    plan = spark.range(1).select(F.uuid().alias("line")).where(~lf.is_blank("line"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_replace" not in plan
